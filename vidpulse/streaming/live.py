@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +68,7 @@ def run_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpo
          .option("checkpointLocation", checkpoint).trigger(**trig).start())
     if trig.get("availableNow"):
         q.awaitTermination()
+        q.stop()
     return q
 
 
@@ -345,3 +347,174 @@ def resume_video_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_video_ingest(spark, *args)
     schema = FRAMES
     return spark.read.schema(schema).parquet(f"{base}/frames").select(*[f.name for f in schema.fields])
+
+
+# ---- live interval metrics -------------------------------------------------------
+
+LIVE_INPUT = StructType([
+    StructField("stream_id", StringType()), StructField("kind", StringType()), StructField("t", TimestampType()),
+    StructField("t_us", LongType()), StructField("offset", LongType()), StructField("partition", IntegerType()),
+    StructField("latency_ms", DoubleType()), StructField("processing_us", LongType()),
+    StructField("frame_bytes", LongType()), StructField("delta", LongType()),
+])
+INTERVAL_SCHEMA = StructType([
+    StructField("stream_id", StringType()), StructField("tick", TimestampType()),
+    StructField("interval_sec", DoubleType()), StructField("frame_count", IntegerType()),
+    StructField("processing_fps", DoubleType()), StructField("average_latency_ms", DoubleType()),
+    StructField("average_processing_time_ms", DoubleType()), StructField("average_frame_kbytes", DoubleType()),
+    StructField("viewer_count", IntegerType()), StructField("kafka_last_offset", LongType()),
+    StructField("kafka_partition", IntegerType()), StructField("latency_stddev_ms", DoubleType()),
+])
+INTERVAL_STATE = StructType([StructField("state", StringType())])
+END_MARKER = "end"
+
+
+def _half_up(x: float, places: int) -> float:
+    scale = 10.0 ** places
+    return float(np.floor(x * scale + 0.5) / scale)
+
+
+def _stdev(values: list[float]) -> float | None:
+    return float(np.std(values, ddof=1)) if len(values) >= 2 else None
+
+
+def _emit_ready(st: dict, sid: str, watermark_us: int, interval_us: int, samples: int) -> list[tuple]:
+    """Close every tick at or before the watermark; counters reset, latencies carry over."""
+    origin = st["origin"] if st["origin"] is not None else st["first_t"]
+    frames = sorted(st["frames"], key=lambda f: (f[0], f[1], f[2]))
+
+    def tick_of(t):
+        tick = (t // interval_us + 1) * interval_us
+        return tick + interval_us if tick - origin <= 100_000 else tick
+
+    out, keep, group, current = [], [], [], None
+
+    def close(tick, fs):
+        lat = st["lat"]
+        for f in fs:
+            lat.append(f[3])
+            del lat[:-samples]
+        n = len(fs)
+        span = (tick - (st["last"] if st["last"] is not None else origin)) / 1e6
+        procs = [f[4] for f in fs if f[4] is not None]
+        viewers = st["base"] + sum(d for t, d in st["views"] if t < tick)
+        sd = _stdev(lat)
+        out.append((sid, pd.Timestamp(tick, unit="us", tz="UTC"), _half_up(span, 3), n, _half_up(n / span, 2),
+                    _half_up(sum(f[3] for f in fs) / n, 2),
+                    _half_up(sum(procs) / len(procs) / 1000.0, 3) if procs else None,
+                    _half_up(sum(f[5] for f in fs) / n / 1024.0, 2), int(viewers), fs[-1][1], fs[-1][2],
+                    _half_up(sd, 2) if sd is not None else None))
+        st["last"] = tick
+        st["origin"] = origin
+
+    for f in frames:
+        tick = tick_of(f[0])
+        if st["last"] is not None and tick <= st["last"]:
+            continue
+        if tick > watermark_us:
+            keep.append(f)
+            continue
+        if current is not None and tick != current:
+            close(current, group)
+            group = []
+        current = tick
+        group.append(f)
+    if group:
+        close(current, group)
+    st["frames"] = keep
+    st["base"] += sum(d for t, d in st["views"] if t < watermark_us)
+    st["views"] = [v for v in st["views"] if v[0] >= watermark_us]
+    st["next"] = min((tick_of(f[0]) for f in keep), default=None)
+    return out
+
+
+def _interval_state(interval_us: int, samples: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        sid = key[0]
+        st = json.loads(state.get[0]) if state.exists else {
+            "origin": None, "first_t": None, "last": None, "lat": [], "frames": [], "views": [], "base": 0}
+        if not state.hasTimedOut:
+            pending = {(f[2], f[1]) for f in st["frames"]}
+            for pdf in pdfs:
+                for r in pdf.itertuples(index=False):
+                    if r.kind == "frame":
+                        if (int(r.partition), int(r.offset)) in pending:
+                            continue
+                        pending.add((int(r.partition), int(r.offset)))
+                        proc = None if pd.isna(r.processing_us) else int(r.processing_us)
+                        st["frames"].append([int(r.t_us), int(r.offset), int(r.partition), float(r.latency_ms),
+                                             proc, int(r.frame_bytes)])
+                    elif r.kind == "viewer":
+                        st["views"].append([int(r.t_us), int(r.delta)])
+                    else:
+                        continue
+                    if r.kind == "frame" or int(r.delta) >= 0:
+                        st["first_t"] = int(r.t_us) if st["first_t"] is None else min(st["first_t"], int(r.t_us))
+        if sid is None:
+            state.remove()
+            yield pd.DataFrame([], columns=[f.name for f in INTERVAL_SCHEMA.fields])
+            return
+        wm_ms = state.getCurrentWatermarkMs()
+        out = _emit_ready(st, sid, wm_ms * 1000 if wm_ms > 0 else -(2 ** 62), interval_us, samples) \
+            if st["frames"] else []
+        if not st["frames"]:
+            st["next"] = None
+        state.update((json.dumps(st),))
+        if st.get("next") is not None:
+            state.setTimeoutTimestamp(max(st["next"] // 1000 - 1, wm_ms + 1))
+        yield pd.DataFrame(out, columns=[f.name for f in INTERVAL_SCHEMA.fields])
+
+    return fn
+
+
+def build_live_intervals(frames_records: DataFrame, deltas: DataFrame, control: DataFrame,
+                         delay: str = "10 seconds", interval_us: int = 5_000_000, samples: int = 30) -> DataFrame:
+    """Per-stream keyed state over frames and viewer deltas; a record per tick as the watermark passes it."""
+    decoded = decode_chunks(frames_records.select("partition", "offset", "value", "log_time", "received_at",
+                                                  "processing_us"), mode="first", with_frame=False)
+    f = fr.frames_from_decoded(decoded).select(
+        "stream_id", F.lit("frame").alias("kind"), F.col("received_at").alias("t"),
+        F.unix_micros("received_at").alias("t_us"), "offset", "partition", "latency_ms", "processing_us",
+        "frame_bytes", F.lit(None).cast("bigint").alias("delta"))
+    v = deltas.select(
+        "stream_id", F.lit("viewer").alias("kind"), F.col("event_time").alias("t"),
+        F.unix_micros("event_time").alias("t_us"), F.col("seq").alias("offset"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("double").alias("latency_ms"),
+        F.lit(None).cast("bigint").alias("processing_us"), F.lit(None).cast("bigint").alias("frame_bytes"), "delta")
+    c = control.select(*[F.col(x.name) for x in LIVE_INPUT.fields])
+    both = f.unionByName(v).unionByName(c).withWatermark("t", delay)
+    return both.groupBy("stream_id").applyInPandasWithState(
+        _interval_state(interval_us, samples), INTERVAL_SCHEMA, INTERVAL_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def close_input(spark: SparkSession, control_dir: str, at_us: int) -> None:
+    """Write the end-of-input marker: an event far past the data moves the watermark over every tick."""
+    row = [(None, END_MARKER, None, at_us, None, None, None, None, None, None)]
+    marker = spark.createDataFrame(row, LIVE_INPUT).withColumn("t", F.timestamp_micros("t_us"))
+    marker.write.mode("append").parquet(control_dir)
+
+
+def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: str, base: str,
+                       close: bool = False, trigger: dict | None = None) -> None:
+    """The consumer's live metrics: session state resolves disconnects, stream state emits ticks."""
+    run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events")),
+              batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions", "append", trigger)
+    control_dir = f"{base}/control"
+    if not table_exists(spark, control_dir):
+        spark.createDataFrame([], LIVE_INPUT).write.parquet(control_dir)
+    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{base}/deltas")
+    control = spark.readStream.schema(LIVE_INPUT).parquet(control_dir)
+    stream = build_live_intervals(read_stream(spark, video_source, "video_records"), deltas, control)
+    run_query(stream, batch_sink(f"{base}/intervals"), f"{base}/checkpoint-intervals", "append", trigger)
+    if close:
+        close_input(spark, control_dir, 2 ** 62 // 1000)
+        run_query(stream, batch_sink(f"{base}/intervals"), f"{base}/checkpoint-intervals", "append", trigger)
+
+
+def live_interval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the video and viewer logs through the live consumer, then close the input."""
+    base = work_dir(spark, "live-intervals")
+    run_live_intervals(spark, table_glob(tables_dir, "video_records"), table_glob(tables_dir, "viewer_events"),
+                       base, close=True)
+    return read_batches(spark, f"{base}/intervals", INTERVAL_SCHEMA).drop(BATCH_COL)
