@@ -20,6 +20,7 @@ from vidpulse.functions.exprs import floor_div, micros, round_half_up
 from vidpulse.operators import frames as fr
 from vidpulse.operators import sequence as seq
 from vidpulse.operators import viewers as vw
+from vidpulse.session import materialize
 
 MIN_INTERVAL_US = 100_000
 DAY_US = 86_400_000_000
@@ -58,6 +59,7 @@ def interval_metrics(frames: DataFrame, presence: DataFrame, interval_us: int =
         F.avg("processing_us").alias("_proc"),
         F.avg("frame_bytes").alias("_bytes"),
         F.max_by(F.struct("offset", "partition", "_sd"), F.struct("received_at", "offset")).alias("_last"))
+    per = materialize(per)
     prev = seq.with_neighbour(per, ["stream_id"], ["_tick"], floor_div(F.col("_tick"), DAY_US), ["_tick"], "prev")
     interval = F.col("_tick") - F.coalesce(F.col("prev__tick"), F.col("_origin"))
     rec = prev.select(

@@ -97,37 +97,40 @@ def rolling_rows(df: DataFrame, keys: Sequence[str], idx: str, rows: int, aggs:
     """Aggregate over each row and the ``rows - 1`` rows before it in its key.
 
     ``idx`` is the 1-based row position from :func:`row_index`.  Rows are
-    cut into blocks of ``block_rows`` positions; each block also receives
-    the last ``rows - 1`` rows of the block before it, so every frame is
-    whole inside one block.
+    cut into blocks of ``block_rows`` positions; the last ``rows - 1`` rows
+    of a block are also copied into the next one (one pass, via explode),
+    so every frame is whole inside one block.
     """
     keys = _names(keys)
     halo = rows - 1
     blk = F.floor(F.col(idx) / F.lit(block_rows)).cast("bigint")
-    own = df.withColumn(_BLK, blk).withColumn("_halo", F.lit(False))
-    tail = (df.filter(F.pmod(F.col(idx), F.lit(block_rows)) >= F.lit(block_rows - halo))
-            .withColumn(_BLK, blk + 1).withColumn("_halo", F.lit(True)))
-    both = own.unionByName(tail)
+    in_tail = F.pmod(F.col(idx), F.lit(block_rows)) >= F.lit(block_rows - halo)
+    both = _with_halo(df, blk, in_tail)
     w = Window.partitionBy(*keys, _BLK).orderBy(idx).rowsBetween(-halo, Window.currentRow)
     for name, agg in aggs.items():
         both = both.withColumn(name, agg.over(w))
     return both.filter(~F.col("_halo")).drop("_halo", _BLK)
 
 
+def _with_halo(df: DataFrame, blk: Column, in_tail: Column) -> DataFrame:
+    """Each row in its own block; rows near a block's end also as halo rows of the next block."""
+    copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    out = df.withColumn("_halo", F.explode(copies))
+    return out.withColumn(_BLK, F.when(F.col("_halo"), blk + 1).otherwise(blk))
+
+
 def trailing_range_count(df: DataFrame, keys: Sequence[str], t_us: str, span_us: int, out: str,
                          block_us: int = 3_600_000_000) -> DataFrame:
     """Count rows of the same key with ``t - span <= time < t``.
 
-    Rows are blocked by ``block_us`` of time; each block also receives the
-    rows from the last ``span_us`` of the block before it.
+    Rows are blocked by ``block_us`` of time; rows from the last
+    ``span_us`` of a block are also copied into the next block.
     """
     keys = _names(keys)
     tcol = F.col(t_us)
     blk = F.floor(tcol / F.lit(block_us)).cast("bigint")
-    own = df.withColumn(_BLK, blk).withColumn("_halo", F.lit(False))
-    tail = (df.filter(F.pmod(tcol, F.lit(block_us)) >= F.lit(block_us - span_us))
-            .withColumn(_BLK, blk + 1).withColumn("_halo", F.lit(True)))
-    both = own.unionByName(tail)
+    in_tail = F.pmod(tcol, F.lit(block_us)) >= F.lit(block_us - span_us)
+    both = _with_halo(df, blk, in_tail)
     w = Window.partitionBy(*keys, _BLK).orderBy(tcol).rangeBetween(-span_us, -1)
     both = both.withColumn(out, F.count(F.lit(1)).over(w))
     return both.filter(~F.col("_halo")).drop("_halo", _BLK)

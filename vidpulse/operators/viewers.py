@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.exprs import bucket_index, floor_div, micros, seconds_between
 from vidpulse.operators import sequence as seq
+from vidpulse.session import materialize
 
 SEQ_BLOCK = 1_000_000
 HOUR_US = 3_600_000_000
@@ -28,7 +29,7 @@ def _events(viewer_events: DataFrame) -> DataFrame:
     """Distinct events with ``_span``: disconnects of the session up to and including this event."""
     ev = viewer_events.dropDuplicates(["seq"])
     is_disc = (F.col("action") == "disconnect").cast("bigint")
-    return seq.running_sum(ev, ["sid"], ["seq"], is_disc, floor_div(F.col("seq"), SEQ_BLOCK), "_span")
+    return materialize(seq.running_sum(ev, ["sid"], ["seq"], is_disc, floor_div(F.col("seq"), SEQ_BLOCK), "_span"), "viewer-events")
 
 
 def _valid_join() -> F.Column:

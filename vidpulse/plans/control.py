@@ -9,6 +9,7 @@ from vidpulse.operators import control as ct
 from vidpulse.operators import frames as fr
 from vidpulse.operators import metrics as mt
 from vidpulse.operators import quality as qa
+from vidpulse.session import materialize
 from vidpulse.sources.tables import read_table
 
 
@@ -22,7 +23,7 @@ def broadcast_control(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_stream_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = _control(spark, tables_dir)
-    return ct.current_stream_status(ev, ct.broadcast_sessions(ev))
+    return ct.current_stream_status(ev, materialize(ct.broadcast_sessions(ev)))
 
 
 def stream_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def concurrent_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = _control(spark, tables_dir)
-    return ct.concurrent_streams(ev, ct.broadcast_sessions(ev))
+    return ct.concurrent_streams(ev, materialize(ct.broadcast_sessions(ev)))
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:

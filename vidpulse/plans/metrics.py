@@ -9,6 +9,7 @@ from vidpulse.operators import frames as fr
 from vidpulse.operators import intervals as iv
 from vidpulse.operators import metrics as mt
 from vidpulse.operators import viewers as vw
+from vidpulse.session import materialize
 from vidpulse.sources.tables import read_table
 
 
@@ -76,8 +77,8 @@ def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interval_metrics_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interval metric records from the video log and viewer presence."""
-    frames = fr.ingest_frames(read_table(spark, tables_dir, "video_records"))
-    presence = vw.viewer_presence(read_table(spark, tables_dir, "viewer_events"))
+    frames = materialize(fr.ingest_frames(read_table(spark, tables_dir, "video_records")))
+    presence = materialize(vw.viewer_presence(read_table(spark, tables_dir, "viewer_events")))
     return iv.interval_metrics(frames, presence)
 
 

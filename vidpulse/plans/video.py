@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import frames as fr
 from vidpulse.operators import viewers as vw
+from vidpulse.session import materialize
 from vidpulse.sources.tables import read_table
 
 
@@ -13,12 +14,14 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "video_records")
 
 
-def frames(spark: SparkSession, tables_dir: str, with_frame: bool = False) -> DataFrame:
-    return fr.ingest_frames(_records(spark, tables_dir), with_frame=with_frame)
+def frames(spark: SparkSession, tables_dir: str, with_frame: bool = False, reuse: bool = False) -> DataFrame:
+    """Decoded frames; ``reuse`` materializes them for jobs that read them several times."""
+    f = fr.ingest_frames(_records(spark, tables_dir), with_frame=with_frame)
+    return materialize(f) if reuse else f
 
 
 def presence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vw.viewer_presence(read_table(spark, tables_dir, "viewer_events"))
+    return materialize(vw.viewer_presence(read_table(spark, tables_dir, "viewer_events")))
 
 
 def video_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,19 +58,19 @@ def trailing_fps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.running_totals(fr.all_chunk_frames(_records(spark, tables_dir)))
+    return fr.running_totals(materialize(fr.all_chunk_frames(_records(spark, tables_dir))))
 
 
 def rolling_latency_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.rolling_latency_stddev(frames(spark, tables_dir))
+    return fr.rolling_latency_stddev(frames(spark, tables_dir, reuse=True))
 
 
 def stream_stalls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.stream_stalls(frames(spark, tables_dir))
+    return fr.stream_stalls(frames(spark, tables_dir, reuse=True))
 
 
 def stall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = frames(spark, tables_dir)
+    f = frames(spark, tables_dir, reuse=True)
     return fr.stall_summary(f, fr.stream_stalls(f))
 
 
@@ -84,12 +87,12 @@ def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def watched_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vw.watched_frames(frames(spark, tables_dir), presence(spark, tables_dir))
+    return vw.watched_frames(frames(spark, tables_dir, reuse=True), presence(spark, tables_dir))
 
 
 def room_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vw.room_deliveries(frames(spark, tables_dir), presence(spark, tables_dir))
+    return vw.room_deliveries(frames(spark, tables_dir, reuse=True), presence(spark, tables_dir))
 
 
 def delivery_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vw.delivery_volume(frames(spark, tables_dir), presence(spark, tables_dir))
+    return vw.delivery_volume(frames(spark, tables_dir, reuse=True), presence(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import metrics as mt
 from vidpulse.operators import viewers as vw
+from vidpulse.session import materialize
 from vidpulse.sources.tables import read_table
 
 
@@ -17,6 +18,10 @@ def viewer_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vw.viewer_presence(_events(spark, tables_dir))
 
 
+def _presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(viewer_presence(spark, tables_dir))
+
+
 def viewer_count_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vw.viewer_count_timeline(_events(spark, tables_dir))
 
@@ -27,11 +32,11 @@ def current_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def viewers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = mt.metric_rows(mt.validated_metrics(read_table(spark, tables_dir, "metric_records")))
-    return vw.viewers_as_of(rows, viewer_presence(spark, tables_dir))
+    return vw.viewers_as_of(rows, _presence(spark, tables_dir))
 
 
 def peak_concurrent_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vw.peak_concurrent_viewers(viewer_presence(spark, tables_dir))
+    return vw.peak_concurrent_viewers(_presence(spark, tables_dir))
 
 
 def watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -32,22 +32,41 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``.  Only a local-mode
-    session without that setting gets one of its own, made under the
-    system temporary folder; a cluster session without it is an error,
-    since executors must all see the same folder.
-    """
+def _checkpoint_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="vidpulse-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
     if base.startswith("file:"):
         base = base[len("file:"):]
+    return base
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a job reads one derived table several times (decoded frames,
+    presence), so the expensive steps run once.  One write job; the read is
+    a plain scan with column pruning, and a lost executor re-reads files
+    instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``.  Only a local-mode
+    session without that setting gets one of its own, made under the
+    system temporary folder; a cluster session without it is an error,
+    since executors must all see the same folder.
+    """
+    base = _checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
