@@ -187,3 +187,35 @@ def approx_distinct_chatters(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct senders per stream and UTC hour (HyperLogLog++)."""
     return rows.groupBy("stream_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
         F.approx_count_distinct("sender_sid", rsd).alias("approx_senders"))
+
+
+# Reference SQL (DuckDB) over the stored chat table, used to check the views.
+CHAT_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY stream_id
+            ORDER BY timestamp DESC NULLS LAST, kafka_partition DESC NULLS LAST,
+                     kafka_offset DESC NULLS LAST, id DESC NULLS LAST) AS rn
+  FROM chat_messages)
+SELECT stream_id,
+       CAST(row_number() OVER (PARTITION BY stream_id ORDER BY rn DESC) AS INTEGER) AS rank,
+       CASE WHEN kafka_partition IS NOT NULL AND kafka_offset IS NOT NULL
+            THEN CAST(kafka_partition AS VARCHAR) || '-' || CAST(kafka_offset AS VARCHAR)
+            ELSE CAST(id AS VARCHAR) END AS id,
+       sender_sid AS sender, message_text AS text, epoch_us(timestamp) / 1e6 AS timestamp
+FROM r WHERE rn <= 100
+"""
+
+STORED_ONCE_SQL = """
+SELECT * FROM chat_messages
+WHERE kafka_partition IS NULL OR kafka_offset IS NULL
+   OR id = (SELECT min(id) FROM chat_messages c
+            WHERE c.kafka_partition = chat_messages.kafka_partition
+              AND c.kafka_offset = chat_messages.kafka_offset)
+"""
+
+TOP_SENDERS_SQL = """
+WITH once AS (""" + STORED_ONCE_SQL + """),
+per AS (SELECT stream_id, sender_sid, count(*) AS messages FROM once GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY messages DESC, sender_sid) AS rank FROM per)
+SELECT stream_id, CAST(rank AS INTEGER) AS rank, sender_sid, messages FROM r WHERE rank <= 10
+"""

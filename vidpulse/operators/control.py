@@ -92,3 +92,35 @@ def concurrent_streams(control_events: DataFrame, sessions: DataFrame) -> DataFr
     counted = seq.running_sum(both, ["_g"], ["_m", F.col("minute_start").isNotNull()], F.col("_net"),
                               floor_div(F.col("_m"), DAY_US), "active_producers")
     return counted.filter(F.col("minute_start").isNotNull()).select("minute_start", "active_producers")
+
+
+# Reference SQL (DuckDB) for broadcast sessions.
+SESSIONS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM control_events),
+l AS (SELECT *, coalesce(lag(action) OVER (PARTITION BY producer_id ORDER BY seq) = 'start', false) AS was_active
+      FROM ev),
+o AS (SELECT *, action = 'start' AND NOT was_active AS opens FROM l),
+n AS (SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END)
+                OVER (PARTITION BY producer_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT producer_id,
+       min(seq) FILTER (WHERE opens) AS started_seq,
+       arg_min(stream_id, seq) FILTER (WHERE opens) AS stream_id,
+       min(event_time) FILTER (WHERE opens) AS started_at,
+       min(event_time) FILTER (WHERE action <> 'start' AND was_active) AS ended_at,
+       arg_min(action, seq) FILTER (WHERE action <> 'start' AND was_active) AS end_action,
+       CASE WHEN arg_min(action, seq) FILTER (WHERE action <> 'start' AND was_active) = 'fail'
+            THEN 'Stream ended unexpectedly' END AS error,
+       CAST(count(*) FILTER (WHERE action = 'start' AND was_active) AS INTEGER) AS refused_starts
+FROM n WHERE session > 0
+GROUP BY producer_id, session
+"""
+
+STREAM_UPTIME_SQL = """
+WITH s AS (""" + SESSIONS_SQL + """)
+SELECT producer_id, stream_id, count(*) AS sessions,
+       count(*) FILTER (WHERE end_action = 'fail') AS failures,
+       count(*) FILTER (WHERE ended_at IS NULL) AS open_sessions,
+       sum((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS broadcast_seconds,
+       CAST(sum(refused_starts) AS BIGINT) AS refused_starts
+FROM s GROUP BY producer_id, stream_id
+"""

@@ -210,3 +210,36 @@ def ingest_stats(metric_validated: DataFrame, chat_validated: DataFrame, period:
         F.count_if(F.col("reject_reason").isNull()).alias("processed"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("errors"))
     return per.select("source", F.col("w.start").alias("window_start"), "processed", "errors")
+
+
+# Reference SQL (DuckDB) over the stored metrics table, used to check the reports.
+STREAM_SUMMARY_SQL = """
+SELECT stream_id,
+       avg(CAST(processing_fps AS DOUBLE)) AS overall_avg_fps,
+       max(viewer_count) AS overall_max_viewers,
+       avg(CAST(average_latency_ms AS DOUBLE)) AS overall_avg_latency,
+       CAST(sum(frame_count) AS BIGINT) AS total_frames_recorded
+FROM stream_metrics
+GROUP BY stream_id
+"""
+
+HOURLY_SUMMARY_SQL = """
+SELECT strftime(metrics_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour, stream_id,
+       avg(CAST(processing_fps AS DOUBLE)) AS hourly_avg_fps,
+       max(viewer_count) AS hourly_max_viewers,
+       avg(CAST(average_latency_ms AS DOUBLE)) AS hourly_avg_latency
+FROM stream_metrics
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+METRICS_GAP_SQL = """
+WITH k AS (SELECT DISTINCT stream_id, metrics_timestamp FROM stream_metrics),
+n AS (SELECT stream_id, metrics_timestamp AS gap_start,
+             lead(metrics_timestamp) OVER (PARTITION BY stream_id ORDER BY metrics_timestamp) AS gap_end
+      FROM k)
+SELECT stream_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM n
+WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 15
+"""

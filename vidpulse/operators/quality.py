@@ -60,3 +60,23 @@ def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
                         F.date_trunc("hour", "log_time").alias("hour_start"))
         out = part if out is None else out.unionByName(part)
     return out.groupBy("source", "reason", "hour_start").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# Reference SQL (DuckDB) for the record-log reports.
+OFFSET_GAPS_SQL = """
+WITH o AS (
+  SELECT DISTINCT 'video' AS source, "partition", "offset" FROM video_records
+  UNION ALL SELECT DISTINCT 'metrics', "partition", "offset" FROM metric_records
+  UNION ALL SELECT DISTINCT 'chat', "partition", "offset" FROM chat_records),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY source, "partition" ORDER BY "offset") AS next_offset FROM o)
+SELECT source, "partition", "offset" AS after_offset, next_offset, next_offset - "offset" - 1 AS missing
+FROM n WHERE next_offset - "offset" > 1
+"""
+
+RETRY_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", key, value FROM video_records),
+g AS (SELECT "partition", key, value, count(*) AS n FROM r GROUP BY ALL)
+SELECT CAST(key AS VARCHAR) AS stream_id, CAST(sum(n) AS BIGINT) AS records, CAST(sum(n - 1) AS BIGINT) AS retried,
+       CAST(sum((n - 1) * coalesce(octet_length(value), 0)) AS BIGINT) AS retried_bytes
+FROM g GROUP BY 1
+"""

@@ -193,3 +193,30 @@ def first_join(presence: DataFrame) -> DataFrame:
 
 def bucket_hour(ts: str) -> F.Column:
     return bucket_index(ts, HOUR_US)
+
+
+# Reference SQL (DuckDB) for presence and the reports built on it.
+PRESENCE_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM viewer_events),
+s AS (SELECT *, sum(CASE WHEN action = 'disconnect' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sid ORDER BY seq ROWS UNBOUNDED PRECEDING) AS span FROM ev),
+j AS (SELECT sid, span, stream_id, min(seq) AS join_seq, arg_min(event_time, seq) AS joined_at
+      FROM s WHERE action = 'join' AND stream_id IS NOT NULL AND stream_id <> ''
+      GROUP BY sid, span, stream_id),
+d AS (SELECT sid, span, event_time FROM s WHERE action = 'disconnect')
+SELECT j.stream_id, j.sid, j.joined_at, d.event_time AS left_at, j.join_seq
+FROM j LEFT JOIN d ON d.sid = j.sid AND d.span = j.span + 1
+"""
+
+CURRENT_VIEWERS_SQL = """
+WITH p AS (""" + PRESENCE_SQL + """)
+SELECT stream_id, count(DISTINCT CASE WHEN left_at IS NULL THEN sid END) AS viewers FROM p GROUP BY stream_id
+"""
+
+WATCH_TIME_SQL = """
+WITH p AS (""" + PRESENCE_SQL + """)
+SELECT stream_id, count(DISTINCT sid) AS sessions, count(*) AS memberships,
+       count(*) FILTER (WHERE left_at IS NULL) AS open_memberships,
+       sum((epoch_us(left_at) - epoch_us(joined_at)) / 1e6) AS watch_seconds
+FROM p GROUP BY stream_id
+"""
