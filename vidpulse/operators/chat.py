@@ -152,11 +152,16 @@ def chat_activity(rows: DataFrame, period: str = "60 seconds") -> DataFrame:
 
 
 def stored_messages_once(messages: DataFrame) -> DataFrame:
-    """The stored table without second copies of one (partition, offset); lowest id wins."""
+    """The stored table without second copies of one (partition, offset); lowest id wins.
+
+    One aggregate per key (the minimum of a struct led by ``id``), combined
+    map-side; rows without a partition or offset are all kept.
+    """
+    cols = messages.columns
     keyed = messages.filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
-    first = keyed.groupBy("kafka_partition", "kafka_offset").agg(F.min("id").alias("_id"))
-    kept = keyed.join(first, (keyed["kafka_partition"] == first["kafka_partition"])
-                      & (keyed["kafka_offset"] == first["kafka_offset"]) & (keyed["id"] == first["_id"]), "left_semi")
+    first = keyed.groupBy("kafka_partition", "kafka_offset").agg(
+        F.min(F.struct("id", *[c for c in cols if c not in ("id", "kafka_partition", "kafka_offset")])).alias("r"))
+    kept = first.select(*[F.col(c) if c in ("kafka_partition", "kafka_offset") else F.col(f"r.{c}") for c in cols])
     loose = messages.filter(F.col("kafka_partition").isNull() | F.col("kafka_offset").isNull())
     return kept.unionByName(loose)
 

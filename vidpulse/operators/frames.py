@@ -27,9 +27,9 @@ SECOND_US = 1_000_000
 OFFSET_BLOCK = 1_000_000
 
 
-def decode_video(records: DataFrame, with_frame: bool = False) -> DataFrame:
+def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bool = True) -> DataFrame:
     """One decoded row per distinct (partition, offset), accepted or rejected."""
-    cols = ["partition", "offset", "value", "log_time", "received_at", "processing_us"]
+    cols = ["partition", "offset", "value", "received_at", "processing_us"] + (["log_time"] if with_log_time else [])
     decoded = decode_chunks(records.select(*cols), mode="first", with_frame=with_frame)
     return decoded.dropDuplicates(["partition", "offset"])
 
@@ -51,7 +51,7 @@ def ingest_frames(records: DataFrame, with_frame: bool = False) -> DataFrame:
     time in milliseconds, never clamped.  Producer retries at other offsets
     stay separate rows; copies of one (partition, offset) count once.
     """
-    return frames_from_decoded(decode_video(records, with_frame), with_frame)
+    return frames_from_decoded(decode_video(records, with_frame, with_log_time=False), with_frame)
 
 
 def video_rejects(records: DataFrame) -> DataFrame:

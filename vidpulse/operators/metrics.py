@@ -19,6 +19,7 @@ MEASURES = ["interval_sec", "frame_count", "processing_fps", "average_latency_ms
 DOUBLE_MEASURES = ["interval_sec", "processing_fps", "average_latency_ms", "average_processing_time_ms",
                    "average_frame_kbytes", "latency_stddev_ms"]
 HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 
 
 def parse_metrics(records: DataFrame) -> DataFrame:
@@ -118,18 +119,18 @@ def sliding_stream_health(parsed: DataFrame, duration: str = "30 seconds", slide
 
 
 def late_metric_report(parsed: DataFrame, delay_us: int = 10_000_000, duration_us: int = 30_000_000,
-                       slide_us: int = 10_000_000) -> DataFrame:
+                       slide_us: int = 10_000_000, block_us: int = MINUTE_US) -> DataFrame:
     """Records behind the lateness bound when they arrive, and the windows they miss.
 
     The bound for a record is the largest event time among records appended
     strictly before it, minus the delay.  The running maximum is blocked by
-    hour of append time: within a block a range window, across blocks the
-    running maximum of block maxima (one row per hour).
+    minute of append time: within a block a range window, across blocks the
+    running maximum of block maxima (one small row per minute).
     """
     rows = parsed.filter(F.col("event_time").isNotNull()).select(
         "partition", "offset", "stream_id", "event_time", "log_time",
         micros("event_time").alias("_et"), micros("log_time").alias("_lt"),
-        bucket_index("log_time", HOUR_US).alias("_b"))
+        bucket_index("log_time", block_us).alias("_b"))
     w_in = Window.partitionBy("_b").orderBy("_lt").rangeBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_prior", F.max("_et").over(w_in))
     blocks = rows.groupBy("_b").agg(F.max("_et").alias("_bmax"))
