@@ -82,3 +82,12 @@ def test_history_keeps_newest_hundred_oldest_first(spark):
     merged = ch.chat_view_merge(hist, feed).orderBy("position").collect()
     assert [r["text"] for r in merged] == [f"m{i}" for i in range(102, 122)]
     assert merged[-1]["origin"] == "live"
+
+
+def test_publish_json_records_keeps_nulls(spark):
+    from vidpulse.sources.sinks import publish_json_records
+
+    df = spark.createDataFrame([("s", None, 1.5)], "stream_id string, sender string, timestamp double")
+    out = publish_json_records(df, key="stream_id").collect()[0]
+    assert out["key"] == b"s"
+    assert json.loads(out["value"]) == {"stream_id": "s", "sender": None, "timestamp": 1.5}

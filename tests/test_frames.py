@@ -101,3 +101,22 @@ def test_frame_payloads_have_no_line_breaks(spark, sf01):
 def test_cap_frame_rate_keeps_one_per_slot(spark, sf01):
     capped = fr.cap_frame_rate(fr.ingest_frames(read_table(spark, sf01, "video_records")), fps=30)
     assert capped.groupBy("stream_id", "slot").count().filter("count > 1").count() == 0
+
+
+def test_default_stream_accepts_legacy_first_elements(spark):
+    legacy = zlib.compress(pickle.dumps([{"frame": b"abc", "timestamp": 1.5}, {"frame": b"d"}], protocol=4))
+    recs = spark.createDataFrame(
+        [(0, 1, None, legacy, ts(0), ts(2_000_000), None)],
+        "partition int, offset bigint, key binary, value binary, log_time timestamp, received_at timestamp, "
+        "processing_us bigint")
+    assert fr.ingest_frames(recs).count() == 0
+    got = fr.ingest_frames(recs, default_stream="solo").collect()
+    assert [(r["stream_id"], r["frame_bytes"], r["latency_ms"]) for r in got] == [("solo", 3, 500.0)]
+
+
+def test_first_snapshot_and_send_time_periods(spark):
+    df = _frames_df(spark, [0, 1, 7])
+    first = fr.frame_snapshots(df, which="first").collect()[0]
+    assert first["offset"] == 0
+    per = sorted((r["period_start"], r["frames"]) for r in rows(fr.frame_throughput(df, time_col="sent_at")))
+    assert per == [(0, 2), (5_000_000, 1)]

@@ -79,9 +79,11 @@ def live_feed_rows(classified: DataFrame) -> DataFrame:
                      "stream_id", "sender", "text", "timestamp", "log_time", "partition", "offset")
 
 
-def live_chat_broadcast(records: DataFrame, with_arrival: bool = False) -> DataFrame:
-    """The live feed: each id once, routed by its exact stream id."""
+def live_chat_broadcast(records: DataFrame, with_arrival: bool = False, stream_id: str | None = None) -> DataFrame:
+    """The live feed: each id once, routed by its exact stream id (optionally one stream's feed)."""
     rows = live_feed_rows(chat_classified(records.select("partition", "offset", "log_time", "value")))
+    if stream_id is not None:
+        rows = rows.filter(F.col("stream_id") == F.lit(stream_id))
     rows = rows.dropDuplicates(["id"])
     return rows if with_arrival else rows.select("id", "stream_id", "sender", "text", "timestamp")
 
@@ -92,12 +94,16 @@ def _history_id() -> F.Column:
                                     F.col("kafka_offset").cast("string"))).otherwise(F.col("id").cast("string"))
 
 
-def chat_history(messages: DataFrame, limit: int = 100) -> DataFrame:
+def chat_history(messages: DataFrame, limit: int = 100, stream_id: str | None = None) -> DataFrame:
     """The newest ``limit`` stored messages of each stream, ranked oldest first.
 
     Order is timestamp, partition, offset, row id (nulls first).  The cut is
-    a per-stream top-k, which Spark applies before the shuffle.
+    a per-stream top-k, which Spark applies before the shuffle.  With
+    ``stream_id`` only that stream is read (exact, case-sensitive match,
+    pushed down to the scan).
     """
+    if stream_id is not None:
+        messages = messages.filter(F.col("stream_id") == F.lit(stream_id))
     order_desc = [F.col("timestamp").desc(), F.col("kafka_partition").desc(), F.col("kafka_offset").desc(),
                   F.col("id").desc()]
     w = Window.partitionBy("stream_id").orderBy(*order_desc)

@@ -27,10 +27,12 @@ SECOND_US = 1_000_000
 OFFSET_BLOCK = 1_000_000
 
 
-def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bool = True) -> DataFrame:
+def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bool = True,
+                 default_stream: str | None = None) -> DataFrame:
     """One decoded row per distinct (partition, offset), accepted or rejected."""
     cols = ["partition", "offset", "value", "received_at", "processing_us"] + (["log_time"] if with_log_time else [])
-    decoded = decode_chunks(records.select(*cols), mode="first", with_frame=with_frame)
+    decoded = decode_chunks(records.select(*cols), mode="first", with_frame=with_frame,
+                            default_stream=default_stream)
     return decoded.dropDuplicates(["partition", "offset"])
 
 
@@ -44,14 +46,16 @@ def frames_from_decoded(decoded: DataFrame, with_frame: bool = False) -> DataFra
     return out if with_frame else out.drop("frame")
 
 
-def ingest_frames(records: DataFrame, with_frame: bool = False) -> DataFrame:
+def ingest_frames(records: DataFrame, with_frame: bool = False, default_stream: str | None = None) -> DataFrame:
     """The video consumer's frames: one typed row per accepted record.
 
     Only a chunk's first element is used.  Latency is receive minus send
     time in milliseconds, never clamped.  Producer retries at other offsets
-    stay separate rows; copies of one (partition, offset) count once.
+    stay separate rows; copies of one (partition, offset) count once.  With
+    ``default_stream``, frames without a stream id belong to that stream.
     """
-    return frames_from_decoded(decode_video(records, with_frame, with_log_time=False), with_frame)
+    decoded = decode_video(records, with_frame, with_log_time=False, default_stream=default_stream)
+    return frames_from_decoded(decoded, with_frame)
 
 
 def video_rejects(records: DataFrame) -> DataFrame:
@@ -104,9 +108,13 @@ def cap_frame_rate(frames: DataFrame, fps: int = 30) -> DataFrame:
                         "stream_id", F.col("k.sent_at").alias("sent_at"), "slot")
 
 
-def frame_throughput(frames: DataFrame, period_us: int = 5 * SECOND_US) -> DataFrame:
-    """Frames, FPS (one decimal) and last latency per stream and receive period."""
-    per = (frames.withColumn("period_start", bucket_start("received_at", period_us))
+def frame_throughput(frames: DataFrame, period_us: int = 5 * SECOND_US, time_col: str = "received_at") -> DataFrame:
+    """Frames, FPS (one decimal) and last latency per stream and period.
+
+    Periods are epoch-aligned on ``time_col``: receive time for the
+    consumer's and viewer's rates, ``sent_at`` for the producer's.
+    """
+    per = (frames.withColumn("period_start", bucket_start(time_col, period_us))
            .groupBy("stream_id", "period_start")
            .agg(F.count(F.lit(1)).alias("frames"),
                 F.max_by("latency_ms", F.struct("received_at", "offset")).alias("last_latency_ms")))
@@ -114,11 +122,12 @@ def frame_throughput(frames: DataFrame, period_us: int = 5 * SECOND_US) -> DataF
     return per.select("stream_id", "period_start", "frames", fps.alias("fps"), "last_latency_ms")
 
 
-def frame_snapshots(frames: DataFrame) -> DataFrame:
-    """Each stream's newest frame by (received_at, offset)."""
+def frame_snapshots(frames: DataFrame, which: str = "latest") -> DataFrame:
+    """Each stream's newest frame by (received_at, offset), or its first with ``which="first"``."""
+    pick = F.max_by if which == "latest" else F.min_by
     last = frames.groupBy("stream_id").agg(
-        F.max_by(F.struct("partition", "offset", "received_at", "latency_ms", "frame_bytes"),
-                 F.struct("received_at", "offset")).alias("f"))
+        pick(F.struct("partition", "offset", "received_at", "latency_ms", "frame_bytes"),
+             F.struct("received_at", "offset")).alias("f"))
     return last.select("stream_id", "f.partition", "f.offset", "f.received_at", "f.latency_ms", "f.frame_bytes")
 
 

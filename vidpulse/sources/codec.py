@@ -127,7 +127,7 @@ _ARROW_DECODED = [
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str], mode: str,
-                    with_frame: bool) -> Iterator[pa.RecordBatch]:
+                    with_frame: bool, default_stream: str | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch.column("value").to_pylist()
         take: list[int] = []
@@ -144,10 +144,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str], mode: st
                 if not isinstance(head, dict):
                     take.append(i)
                     rows.append((NOT_DICT, None, n, None, None, None, None))
-                elif "frame" not in head or "stream_id" not in head:
+                elif "frame" not in head or ("stream_id" not in head and default_stream is None):
                     take.append(i)
                     rows.append((MISSING_FIELD, None, n, None, None, None, None))
                 else:
+                    if "stream_id" not in head:
+                        head = dict(head, stream_id=default_stream)
                     take.append(i)
                     rows.append((None, 0, n, *_element(head, with_frame)))
             else:
@@ -163,7 +165,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str], mode: st
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def decode_chunks(records: DataFrame, mode: str = "first", with_frame: bool = False) -> DataFrame:
+def decode_chunks(records: DataFrame, mode: str = "first", with_frame: bool = False,
+                  default_stream: str | None = None) -> DataFrame:
     """Decode each record's chunk on executors.
 
     ``mode="first"`` gives one row per record: the first element's fields,
@@ -172,12 +175,14 @@ def decode_chunks(records: DataFrame, mode: str = "first", with_frame: bool = Fa
     ``mode="all"`` gives one row per element that is a dict with a
     ``frame``, plus one reject row per undecodable record.  Frame bytes are
     carried only when ``with_frame`` is set, to keep them out of shuffles.
+    ``default_stream`` is the single-stream server's rule: a first element
+    without ``stream_id`` belongs to that stream instead of being rejected.
     """
     keep = [c for c in records.columns if c != "value"]
     schema = StructType([f for f in records.schema.fields if f.name != "value"] + DECODED_FIELDS)
 
     def run(batches):
-        return _decode_batches(batches, keep, mode, with_frame)
+        return _decode_batches(batches, keep, mode, with_frame, default_stream)
 
     return records.mapInArrow(run, schema)
 

@@ -65,6 +65,13 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     writer.parquet(path)
 
 
+def publish_json_records(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows as UTF-8 JSON record values, nulls written explicitly; keyed by ``key`` when given."""
+    value = F.encode(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), "UTF-8")
+    k = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
+    return df.select(k.alias("key"), value.alias("value"))
+
+
 def write_records(records: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a keyed record log (key, value) as Parquet, clustered by key."""
     out = records.repartition(partitions, "key") if partitions else records

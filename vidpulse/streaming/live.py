@@ -109,16 +109,20 @@ def build_live_health(records: DataFrame, delay: str = "10 seconds", duration: s
                       "stream_id", "avg_fps", "max_viewers", "avg_latency", "frames_in_window", "last_ingested_at")
 
 
+LIVE_TRIGGER = {"processingTime": "5 seconds"}
+REPLAY = {"availableNow": True}
+
+
 def run_live_health(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None):
-    """The live health job: emits changed windows each trigger (update mode)."""
+    """The live health job: emits changed windows every 5 s (update mode)."""
     stream = build_live_health(read_stream(spark, source, "metric_records"))
-    return run_query(stream, batch_sink(sink), checkpoint, "update", trigger)
+    return run_query(stream, batch_sink(sink), checkpoint, "update", trigger or LIVE_TRIGGER)
 
 
 def live_stream_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the metrics topic through the live health job; the last version of each window."""
     base = work_dir(spark, "live-health")
-    run_live_health(spark, table_glob(tables_dir, "metric_records"), f"{base}/out", f"{base}/checkpoint")
+    run_live_health(spark, table_glob(tables_dir, "metric_records"), f"{base}/out", f"{base}/checkpoint", REPLAY)
     return latest_versions(spark, f"{base}/out", HEALTH_SCHEMA, ["window_start", "stream_id"])
 
 
