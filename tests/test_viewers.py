@@ -93,3 +93,19 @@ def test_interval_metrics_worked_example(spark):
     assert (t["interval_sec"], t["processing_fps"], t["viewer_count"], t["latency_stddev_ms"]) == \
         (5.05, 0.2, 0, None)
     assert len(got) == 3
+
+
+def test_chat_deliveries_match_brute_force(spark, tables):
+    from vidpulse.operators import chat as ch
+
+    memb = models.presence(load(tables, "viewer_events"))
+    feed = ch.live_chat_broadcast(read_table(spark, tables, "chat_records"), with_arrival=True)
+    pdf = vw.viewer_presence(read_table(spark, tables, "viewer_events"))
+    got = rows(ch.chat_deliveries(feed, pdf))
+    want = []
+    for f in rows(feed):
+        for m in memb:
+            if m["stream_id"] == f["stream_id"] and m["joined_at"] <= f["log_time"] and \
+                    (m["left_at"] is None or f["log_time"] < m["left_at"]):
+                want.append({"id": f["id"], "sid": m["sid"]})
+    assert_same(got, want, ["id", "sid"], columns=["id", "sid"])

@@ -88,6 +88,13 @@ def live_chat_broadcast(records: DataFrame, with_arrival: bool = False, stream_i
     return rows if with_arrival else rows.select("id", "stream_id", "sender", "text", "timestamp")
 
 
+def chat_deliveries(feed: DataFrame, presence: DataFrame) -> DataFrame:
+    """Each live message once per session in its stream's room when it arrives (by append time)."""
+    items = feed.select("id", "stream_id", "sender", "text", "timestamp", "log_time")
+    return vw.deliveries(items, "log_time", presence).select("id", "stream_id", "sid", "sender", "text",
+                                                             "timestamp", "log_time")
+
+
 def _history_id() -> F.Column:
     both = F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
     return F.when(both, F.concat_ws("-", F.col("kafka_partition").cast("string"),

@@ -130,14 +130,21 @@ def delivery_volume(frames: DataFrame, presence: DataFrame) -> DataFrame:
 
 
 def room_deliveries(frames: DataFrame, presence: DataFrame, bucket_us: int = MINUTE_US) -> DataFrame:
-    """One row per frame and per viewer in that stream's room when the frame arrives.
+    """One row per frame and per viewer in that stream's room when the frame arrives."""
+    f = frames.select("partition", "offset", "stream_id", "received_at", "frame_bytes")
+    return deliveries(f, "received_at", presence, bucket_us).select(
+        "partition", "offset", "stream_id", "sid", "received_at", "frame_bytes")
 
-    Memberships are clipped to their stream's frame time range and
-    expanded into ``bucket_us`` time buckets, then equi-joined with frames
-    on (stream, bucket) and range-tested.  Output is frames times viewers.
+
+def deliveries(items: DataFrame, time_col: str, presence: DataFrame, bucket_us: int = MINUTE_US) -> DataFrame:
+    """Pair each item (frame, chat message) with every session in its stream's room at ``time_col``.
+
+    Memberships are clipped to the time range of their stream's items and
+    expanded into ``bucket_us`` time buckets, then equi-joined with items on
+    (stream, bucket) and range-tested (``joined_at <= t < left_at``).  The
+    output is items times viewers, which no plan can avoid.
     """
-    f = frames.select("partition", "offset", "stream_id", "received_at", "frame_bytes",
-                      micros("received_at").alias("_t"))
+    f = items.withColumn("_t", micros(time_col))
     span = f.groupBy("stream_id").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
     m = presence.select("stream_id", "sid", micros("joined_at").alias("_j"),
                         micros("left_at").alias("_l")).join(span, "stream_id")
@@ -149,7 +156,7 @@ def room_deliveries(frames: DataFrame, presence: DataFrame, bucket_us: int = MIN
     m = m.select(F.col("stream_id").alias("_s"), "sid", "_j", "_l", F.col("_b").alias("_mb"))
     j = fb.join(m, (fb["stream_id"] == m["_s"]) & (fb["_b"] == m["_mb"]))
     j = j.filter((F.col("_j") <= F.col("_t")) & (F.col("_l").isNull() | (F.col("_t") < F.col("_l"))))
-    return j.select("partition", "offset", "stream_id", "sid", "received_at", "frame_bytes")
+    return j.drop("_s", "_j", "_l", "_mb", "_b", "_t")
 
 
 def peak_concurrent_viewers(presence: DataFrame) -> DataFrame:

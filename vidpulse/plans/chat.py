@@ -81,3 +81,10 @@ def chat_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_chatters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.approx_distinct_chatters(_rows(spark, tables_dir))
+
+
+def chat_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chat server's fan-out: each live message once per session in its stream's room."""
+    feed = ch.live_chat_broadcast(_records(spark, tables_dir), with_arrival=True)
+    presence = vw.viewer_presence(read_table(spark, tables_dir, "viewer_events"))
+    return ch.chat_deliveries(feed, presence)

@@ -33,6 +33,7 @@ from vidpulse.functions.exprs import ts_from_epoch_seconds
 from vidpulse.functions.jsonrec import chat_classified, lenient_metrics
 from vidpulse.operators import chat as ch
 from vidpulse.operators import frames as fr
+from vidpulse.operators import intervals as iv
 from vidpulse.operators import metrics as mt
 from vidpulse.schemas import FRAMES
 from vidpulse.session import work_dir
@@ -499,9 +500,26 @@ def close_input(spark: SparkSession, control_dir: str, at_us: int) -> None:
     marker.write.mode("append").parquet(control_dir)
 
 
+def intervals_sink(path: str, publish_path: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Write each batch's interval records, and the same records as keyed JSON when asked."""
+    records = batch_sink(path)
+    published = batch_sink(publish_path) if publish_path else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records(batch, batch_id)
+        if published is not None:
+            published(iv.metric_record_json(batch), batch_id)
+
+    return write
+
+
 def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: str, base: str,
-                       close: bool = False, trigger: dict | None = None) -> None:
-    """The consumer's live metrics: session state resolves disconnects, stream state emits ticks."""
+                       close: bool = False, trigger: dict | None = None, publish_path: str | None = None) -> None:
+    """The consumer's live metrics: session state resolves disconnects, stream state emits ticks.
+
+    Records go to ``<base>/intervals``; with ``publish_path`` they are also
+    published as JSON metric records keyed by stream, nulls written.
+    """
     run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events")),
               batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions", "append", trigger)
     control_dir = f"{base}/control"
@@ -510,10 +528,11 @@ def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: st
     deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{base}/deltas")
     control = spark.readStream.schema(LIVE_INPUT).parquet(control_dir)
     stream = build_live_intervals(read_stream(spark, video_source, "video_records"), deltas, control)
-    run_query(stream, batch_sink(f"{base}/intervals"), f"{base}/checkpoint-intervals", "append", trigger)
+    sink = intervals_sink(f"{base}/intervals", publish_path)
+    run_query(stream, sink, f"{base}/checkpoint-intervals", "append", trigger)
     if close:
         close_input(spark, control_dir, 2 ** 62 // 1000)
-        run_query(stream, batch_sink(f"{base}/intervals"), f"{base}/checkpoint-intervals", "append", trigger)
+        run_query(stream, sink, f"{base}/checkpoint-intervals", "append", trigger)
 
 
 def live_interval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
