@@ -31,6 +31,7 @@ def _j(**kw):
 
 
 def test_chat_rules_one_change_each(spark):
+    # Made-up chat records for the test; each case corrupts one thing on purpose.
     base = dict(stream_id="s", sender="User_abcdef", text="hi", timestamp=1744873112.388)
     cases = [
         (b"", "empty"), (None, "empty"), (b"\xff", "bad_utf8"), (b"{bad", "bad_json"),
@@ -53,6 +54,7 @@ def test_chat_rules_one_change_each(spark):
 
 
 def test_submit_strips_and_prefixes(spark):
+    # Made-up browser submissions for the test.
     subs = spark.createDataFrame(
         [("abcdefgh", " s1　", "\t hi \n", ts(1_500_000)), ("abcdefgh", "s1", "  \u001c ", ts(2)),
          ("abcdefgh", None, "x", ts(3))],
@@ -64,6 +66,7 @@ def test_submit_strips_and_prefixes(spark):
 
 
 def test_history_keeps_newest_hundred_oldest_first(spark):
+    # Made-up stored messages for the test.
     msgs = spark.createDataFrame(
         [(i, "s", "u", f"m{i}", ts(i * 1_000_000), i, 0, ts(i)) for i in range(1, 121)],
         "id bigint, stream_id string, sender_sid string, message_text string, timestamp timestamp, "

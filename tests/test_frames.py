@@ -104,6 +104,7 @@ def test_cap_frame_rate_keeps_one_per_slot(spark, sf01):
 
 
 def test_default_stream_accepts_legacy_first_elements(spark):
+    # A made-up single-stream chunk without stream ids.
     legacy = zlib.compress(pickle.dumps([{"frame": b"abc", "timestamp": 1.5}, {"frame": b"d"}], protocol=4))
     recs = spark.createDataFrame(
         [(0, 1, None, legacy, ts(0), ts(2_000_000), None)],

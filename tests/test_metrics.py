@@ -9,6 +9,7 @@ from vidpulse.operators import metrics as mt
 from vidpulse.sources.tables import read_table
 
 RECORD_SCHEMA = "partition int, offset bigint, key binary, value binary, log_time timestamp"
+# A made-up valid metric record; tests change or corrupt one field at a time.
 GOOD = dict(stream_id="s", timestamp=100.0, interval_sec=5.0, frame_count=3, processing_fps=0.6,
             average_latency_ms=200.0, average_processing_time_ms=2.0, average_frame_kbytes=2.0, viewer_count=2,
             kafka_last_offset=2, kafka_partition=0, latency_stddev_ms=100.0)

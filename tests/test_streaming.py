@@ -81,3 +81,16 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf01):
     q = spark.read.parquet(quarantine)
     assert q.count() == fr.video_rejects(read_table(spark, sf01, "video_records")).count()
     assert q.groupBy("partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_live_intervals_publish_keyed_json(spark, sf01):
+    import json as js
+
+    base = work_dir(spark, "live-publish")
+    live.run_live_intervals(spark, live.table_glob(sf01, "video_records"), live.table_glob(sf01, "viewer_events"),
+                            base, close=True, trigger={"availableNow": True}, publish_path=f"{base}/published")
+    pub = spark.read.parquet(f"{base}/published").collect()
+    recs = live.read_batches(spark, f"{base}/intervals", live.INTERVAL_SCHEMA).count()
+    assert len(pub) == recs > 0
+    body = js.loads(pub[0]["value"])
+    assert pub[0]["key"].decode() == body["stream_id"] and "latency_stddev_ms" in body and "timestamp" in body
