@@ -1,8 +1,6 @@
 import json
 import math
 
-import pytest
-
 from tests import models
 from tests.helpers import assert_same, rows, ts
 from vidpulse.operators import metrics as mt
