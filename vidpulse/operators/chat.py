@@ -191,9 +191,8 @@ def chat_top_senders(messages: DataFrame, top: int = 10) -> DataFrame:
 def chat_engagement(rows: DataFrame, presence: DataFrame, as_of: DataFrame) -> DataFrame:
     """Messages per viewer-hour per stream; open memberships end at ``as_of``."""
     msgs = rows.groupBy("stream_id").agg(F.count(F.lit(1)).alias("messages"))
-    one = as_of.withColumn("_one", F.lit(1))
-    p = presence.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one")
-    hours = vw.presence_hours(p)
+    end = as_of.select(F.unix_micros("as_of").alias("v")).first()["v"]
+    hours = vw.presence_hours(presence.withColumn("as_of", F.timestamp_micros(F.lit(end).cast("bigint"))))
     j = msgs.join(hours, "stream_id", "full_outer")
     j = j.select("stream_id", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
                  F.coalesce("viewer_hours", F.lit(0.0)).alias("viewer_hours"))

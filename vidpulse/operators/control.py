@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import bucket_start, floor_div, micros, seconds_between
+from vidpulse.functions.exprs import floor_div, micros, seconds_between
 from vidpulse.operators import sequence as seq
 
 UNEXPECTED_END = "Stream ended unexpectedly"
@@ -75,11 +75,14 @@ def concurrent_streams(control_events: DataFrame, sessions: DataFrame) -> DataFr
     ended by ``m``.  Each start (+1) and end (-1) moves to the first minute
     boundary at or after it; a running sum over minutes gives the count.
     """
-    first = sessions.agg(F.min("started_at").alias("_a")).withColumn("_one", F.lit(1))
-    last = control_events.agg(F.max("event_time").alias("_z")).withColumn("_one", F.lit(1))
-    bounds = first.join(F.broadcast(last), "_one")
-    minutes = bounds.select(F.explode(F.sequence(bucket_start("_a", MINUTE_US), bucket_start("_z", MINUTE_US),
-                                                 F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
+    spark = sessions.sparkSession
+    first = sessions.agg(F.min(micros("started_at")).alias("v")).first()["v"]
+    last = control_events.agg(F.max(micros("event_time")).alias("v")).first()["v"]
+    if first is None or last is None:
+        return spark.createDataFrame([], "minute_start timestamp, active_producers bigint")
+    lo, hi = first - first % MINUTE_US, last - last % MINUTE_US
+    minutes = spark.range(0, (hi - lo) // MINUTE_US + 1).select(
+        F.timestamp_micros(F.lit(lo) + F.col("id") * F.lit(MINUTE_US)).alias("minute_start"))
     starts = sessions.select(_ceil_minute("started_at").alias("_m"), F.lit(1).alias("_d"))
     ends = sessions.filter(F.col("ended_at").isNotNull()).select(_ceil_minute("ended_at").alias("_m"),
                                                                  F.lit(-1).alias("_d"))

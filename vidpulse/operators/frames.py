@@ -201,13 +201,18 @@ def stream_stalls(frames: DataFrame, threshold_ms: float = 5000.0) -> DataFrame:
     return closed.unionByName(open_)
 
 
+def scalar(df: DataFrame, expr: F.Column):
+    """One aggregate value of ``df`` (a single-row result read by the driver)."""
+    return df.agg(expr.alias("v")).first()["v"]
+
+
 def with_global_max(df: DataFrame, source: DataFrame, column: str, out: str) -> DataFrame:
-    """Attach the maximum of ``source[column]`` to every row of ``df``.
+    """Attach the latest ``source[column]`` timestamp to every row of ``df`` as a literal.
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded.
+    The value travels as epoch microseconds, so no time zone is involved.
     """
-    one = source.agg(F.max(column).alias(out)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")
+    latest = scalar(source, F.max(micros(column)))
+    return df.withColumn(out, F.timestamp_micros(F.lit(latest).cast("bigint")))
 
 
 def stall_summary(frames: DataFrame, stalls: DataFrame) -> DataFrame:
