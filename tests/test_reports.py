@@ -183,3 +183,20 @@ def test_scorecard_and_anomalies(spark, tables):
     anomalies = rows(metrics.latency_anomalies(spark, tables))
     for a in anomalies:
         assert a["z"] > 3
+
+
+def test_chat_engagement(spark, tables, memberships):
+    rows_ = rows(chat.chat_writer(spark, tables))
+    as_of = max(models.us(e["event_time"]) for e in load(tables, "viewer_events"))
+    msgs, hours = defaultdict(int), defaultdict(float)
+    for r in rows_:
+        msgs[r["stream_id"]] += 1
+    for m in memberships:
+        end = m["left_at"] if m["left_at"] is not None else as_of
+        hours[m["stream_id"]] += (end - m["joined_at"]) / 3.6e9
+    want = []
+    for sid in set(msgs) | set(hours):
+        h = hours.get(sid, 0.0)
+        want.append({"stream_id": sid, "messages": msgs.get(sid, 0), "viewer_hours": h,
+                     "messages_per_viewer_hour": msgs.get(sid, 0) / h if h else None})
+    assert_same(rows(chat.chat_engagement(spark, tables)), want, ["stream_id"], tol=1e-9)
