@@ -79,3 +79,16 @@ def test_trailing_count_any_block(spark, rows, block, span):
     for g in _groups(rows).values():
         for t, i, _ in g:
             assert got[i] == sum(1 for t2, _, _ in g if t - span <= t2 < t)
+
+
+@SETTINGS
+@given(rows=ROWS, block=st.integers(1, 7))
+def test_running_max_any_block(spark, rows, block):
+    got = seq.running_agg(_df(spark, rows), ["k"], ["t", "i"], F.col("v"), F.floor(F.col("t") / block), "m",
+                          "max", inclusive=False)
+    got = {r["i"]: r["m"] for r in got.collect()}
+    for g in _groups(rows).values():
+        best = None
+        for t, i, v in g:
+            assert got[i] == best
+            best = v if best is None else max(best, v)

@@ -20,6 +20,7 @@ DOUBLE_MEASURES = ["interval_sec", "processing_fps", "average_latency_ms", "aver
                    "average_frame_kbytes", "latency_stddev_ms"]
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
+DAY_US = 86_400_000_000
 
 
 def parse_metrics(records: DataFrame) -> DataFrame:
@@ -124,18 +125,21 @@ def late_metric_report(parsed: DataFrame, delay_us: int = 10_000_000, duration_u
 
     The bound for a record is the largest event time among records appended
     strictly before it, minus the delay.  The running maximum is blocked by
-    minute of append time: within a block a range window, across blocks the
-    running maximum of block maxima (one small row per minute).
+    minute of append time: within a minute a range window, across minutes a
+    running maximum of minute maxima, itself blocked by day.
     """
     rows = parsed.filter(F.col("event_time").isNotNull()).select(
         "partition", "offset", "stream_id", "event_time", "log_time",
         micros("event_time").alias("_et"), micros("log_time").alias("_lt"),
         bucket_index("log_time", block_us).alias("_b"))
+    # Largest event time among rows appended strictly before each row, in its block.
     w_in = Window.partitionBy("_b").orderBy("_lt").rangeBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_prior", F.max("_et").over(w_in))
-    blocks = rows.groupBy("_b").agg(F.max("_et").alias("_bmax"))
-    w_blk = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(F.col("_b").alias("_rb"), F.max("_bmax").over(w_blk).alias("_before"))
+    # Largest event time of all earlier blocks: a blocked running maximum over one row per block.
+    blocks = rows.groupBy("_b").agg(F.max("_et").alias("_bmax")).withColumn("_g", F.lit(0))
+    blocks = seq.running_agg(blocks, ["_g"], ["_b"], F.col("_bmax"), F.floor(F.col("_b") * F.lit(block_us) / DAY_US),
+                             "_before", "max", inclusive=False)
+    blocks = blocks.select(F.col("_b").alias("_rb"), "_before")
     j = local.join(blocks, local["_b"] == blocks["_rb"], "left")
     seen = F.greatest(F.col("_prior"), F.col("_before"))
     j = j.withColumn("_seen", seen).withColumn("_bound", F.col("_seen") - F.lit(delay_us))

@@ -43,17 +43,34 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     ``block`` must not decrease along ``order`` within a key.  With
     ``inclusive=False`` a row's own value is left out.
     """
+    return running_agg(df, keys, order, value, block, out, "sum", inclusive)
+
+
+def running_agg(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str,
+                block: Column, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``, computed per block.
+
+    Each block gets the aggregate of all earlier blocks (a window over one
+    row per block) and combines it with its own running window.
+    """
     keys = _names(keys)
     val = F.col(value) if isinstance(value, str) else value
+    agg = F.sum if how == "sum" else F.max
     base = df.withColumn(_BLK, block).withColumn("_v", val)
     frame_end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = base.withColumn("_local", F.coalesce(F.sum("_v").over(w_local), F.lit(0)))
-    totals = base.groupBy(*keys, _BLK).agg(F.sum("_v").alias("_bsum"))
+    totals = base.groupBy(*keys, _BLK).agg(agg("_v").alias("_btot"))
     w_blk = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*keys, _BLK, F.coalesce(F.sum("_bsum").over(w_blk), F.lit(0)).alias("_base"))
+    if how == "sum":
+        local = base.withColumn("_local", F.coalesce(agg("_v").over(w_local), F.lit(0)))
+        bases = totals.select(*keys, _BLK, F.coalesce(agg("_btot").over(w_blk), F.lit(0)).alias("_base"))
+        combine = F.col("_base") + F.col("_local")
+    else:
+        local = base.withColumn("_local", agg("_v").over(w_local))
+        bases = totals.select(*keys, _BLK, agg("_btot").over(w_blk).alias("_base"))
+        combine = F.greatest(F.col("_base"), F.col("_local"))
     joined = _join_on(local, _renamed(bases, keys + [_BLK]), keys + [_BLK])
-    return joined.withColumn(out, F.col("_base") + F.col("_local")).drop("_v", "_local", "_base", _BLK)
+    return joined.withColumn(out, combine).drop("_v", "_local", "_base", _BLK)
 
 
 def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
