@@ -200,3 +200,39 @@ def test_chat_engagement(spark, tables, memberships):
         want.append({"stream_id": sid, "messages": msgs.get(sid, 0), "viewer_hours": h,
                      "messages_per_viewer_hour": msgs.get(sid, 0) / h if h else None})
     assert_same(rows(chat.chat_engagement(spark, tables)), want, ["stream_id"], tol=1e-9)
+
+
+def _within(approx, exact):
+    return abs(approx - exact) <= max(0.05 * exact, 2)
+
+
+def test_approximate_distinct_counts_within_bounds(spark, tables):
+    events = [e for e in models.distinct_by(load(tables, "viewer_events"), "seq")
+              if e["action"] == "join" and e["stream_id"]]
+    exact = defaultdict(set)
+    for e in events:
+        exact[(e["stream_id"], e["event_time"].date())].add(e["sid"])
+    got = {(r["stream_id"], r["day"]): r["approx_viewers"] for r in rows(viewers.approx_distinct_viewers(spark, tables))}
+    assert set(got) == set(exact)
+    assert all(_within(got[k], len(v)) for k, v in exact.items())
+    chat_rows = rows(chat.chat_writer(spark, tables))
+    senders = defaultdict(set)
+    for r in chat_rows:
+        senders[(r["stream_id"], r["timestamp"] - r["timestamp"] % 3_600_000_000)].add(r["sender_sid"])
+    got = {(r["stream_id"], r["hour_start"]): r["approx_senders"]
+           for r in rows(chat.approx_distinct_chatters(spark, tables))}
+    assert set(got) == set(senders)
+    assert all(_within(got[k], len(v)) for k, v in senders.items())
+
+
+def test_approximate_percentiles_within_bounds(spark, tables, frames):
+    lat = defaultdict(list)
+    for f in frames:
+        lat[f["stream_id"]].append(f["latency_ms"])
+    for r in rows(video.latency_percentiles_approx(spark, tables)):
+        values = sorted(lat[r["stream_id"]])
+        assert r["frames"] == len(values)
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            share = sum(v <= r[col] for v in values) / len(values)
+            rank = values[max(0, math.ceil(q * len(values)) - 1)]
+            assert q - 0.01 <= share <= q + 0.01 or r[col] == rank
