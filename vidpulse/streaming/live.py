@@ -133,7 +133,8 @@ DELTA_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("event_time", TimestampType()),
     StructField("stream_id", StringType()), StructField("delta", LongType()),
 ])
-SESSION_STATE = StructType([StructField("streams", StringType()), StructField("last_seq", LongType())])
+SESSION_STATE = StructType([StructField("streams", StringType()), StructField("last_seq", LongType()),
+                            StructField("last_ms", LongType())])
 COUNT_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("event_time", TimestampType()),
     StructField("stream_id", StringType()), StructField("viewer_count", IntegerType()),
@@ -141,15 +142,29 @@ COUNT_SCHEMA = StructType([
 COUNT_STATE = StructType([StructField("count", LongType())])
 
 
+SESSION_IDLE_MS = 3_600_000
+
+
 def _session_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per session: +1 on a first join, 0 on a repeat, -1 per stream on disconnect."""
-    streams, last_seq = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], None)
+    """Per session: +1 on a first join, 0 on a repeat, -1 per stream on disconnect.
+
+    A session in no room is forgotten after an hour of event time without
+    events, so state stays bounded by the sessions currently watching.
+    """
+    columns = ["seq", "event_time", "stream_id", "delta"]
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame([], columns=columns)
+        return
+    streams, last_seq, last_ms = ((json.loads(state.get[0]), state.get[1], state.get[2]) if state.exists
+                                  else ([], None, None))
     rows = pd.concat(list(pdfs)).sort_values("seq")
     out = []
     for seq, t, action, stream in zip(rows["seq"], rows["event_time"], rows["action"], rows["stream_id"]):
         if last_seq is not None and seq <= last_seq:
             continue
         last_seq = int(seq)
+        last_ms = int(pd.Timestamp(t).value // 1_000_000)
         if action == "join":
             if stream is None or stream == "" or (isinstance(stream, float) and pd.isna(stream)):
                 continue
@@ -160,8 +175,10 @@ def _session_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         elif action == "disconnect":
             out.extend((seq, t, s, -1) for s in streams)
             streams = []
-    state.update((json.dumps(streams), last_seq))
-    yield pd.DataFrame(out, columns=["seq", "event_time", "stream_id", "delta"])
+    state.update((json.dumps(streams), last_seq, last_ms))
+    if not streams and last_ms is not None:
+        state.setTimeoutTimestamp(max(last_ms + SESSION_IDLE_MS, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame(out, columns=columns)
 
 
 def _stream_counts(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -177,9 +194,10 @@ def _stream_counts(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     yield rows[["seq", "event_time", "stream_id", "viewer_count"]]
 
 
-def build_session_deltas(events: DataFrame) -> DataFrame:
-    return events.groupBy("sid").applyInPandasWithState(
-        _session_deltas, DELTA_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+def build_session_deltas(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Resolve joins and disconnects per session into per-stream count deltas."""
+    return events.withWatermark("event_time", delay).groupBy("sid").applyInPandasWithState(
+        _session_deltas, DELTA_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def build_stream_counts(deltas: DataFrame) -> DataFrame:
