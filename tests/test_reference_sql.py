@@ -30,6 +30,10 @@ CASES = [
     (control.stream_uptime, ct.STREAM_UPTIME_SQL, ["producer_id", "stream_id"]),
     (control.offset_gap_report, qa.OFFSET_GAPS_SQL, ["source", "partition", "after_offset"]),
     (control.retry_duplicate_report, qa.RETRY_DUPLICATES_SQL, ["stream_id"]),
+    (viewers.viewer_count_timeline, vw.TIMELINE_SQL, ["seq", "stream_id"]),
+    (viewers.peak_concurrent_viewers, vw.PEAK_VIEWERS_SQL, ["stream_id"]),
+    (control.current_stream_status, ct.CURRENT_STATUS_SQL, ["producer_id"]),
+    (control.concurrent_streams, ct.CONCURRENT_STREAMS_SQL, ["minute_start"]),
 ]
 
 
@@ -57,3 +61,12 @@ def test_query_equals_reference_sql(spark, request, tables, query, sql, key):
     want = [{n: _norm(v) for n, v in zip(names, r)} for r in cur.fetchall()]
     got = rows(query(spark, d))
     assert_same(got, want, key, tol=1e-9, columns=names)
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_chat_submit_equals_reference_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    cur = _duck(d).execute(ch.CHAT_SUBMIT_SQL)
+    want = sorted(tuple(r) for r in cur.fetchall())
+    got = sorted(tuple(r) for r in chat.chat_submit(spark, d).collect())
+    assert got == want

@@ -236,3 +236,15 @@ per AS (SELECT stream_id, sender_sid, count(*) AS messages FROM once GROUP BY 1,
 r AS (SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY messages DESC, sender_sid) AS rank FROM per)
 SELECT stream_id, CAST(rank AS INTEGER) AS rank, sender_sid, messages FROM r WHERE rank <= 10
 """
+
+# White space for SQL engines without Unicode classes: the same set as strip_ws.
+_SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CHAT_SUBMIT_SQL = """
+WITH s AS (
+  SELECT sid, regexp_replace(stream_id, '^WS+|WS+$', '', 'g') AS stream_id,
+         regexp_replace(message, '^WS+|WS+$', '', 'g') AS text, submitted_at
+  FROM chat_submissions)
+SELECT sid, stream_id, 'User_' || substr(sid, 1, 6) AS sender, text, epoch_us(submitted_at) / 1e6 AS timestamp
+FROM s WHERE text IS NOT NULL AND text <> '' AND stream_id IS NOT NULL AND stream_id <> ''
+""".replace("WS", _SQL_WS)

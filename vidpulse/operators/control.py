@@ -127,3 +127,21 @@ SELECT producer_id, stream_id, count(*) AS sessions,
        CAST(sum(refused_starts) AS BIGINT) AS refused_starts
 FROM s GROUP BY producer_id, stream_id
 """
+
+CURRENT_STATUS_SQL = """
+WITH s AS (""" + SESSIONS_SQL + """),
+p AS (SELECT DISTINCT producer_id FROM control_events)
+SELECT p.producer_id, o.producer_id IS NOT NULL AS active, o.stream_id, CAST(NULL AS VARCHAR) AS error
+FROM p LEFT JOIN (SELECT producer_id, stream_id FROM s WHERE ended_at IS NULL) o ON o.producer_id = p.producer_id
+"""
+
+CONCURRENT_STREAMS_SQL = """
+WITH s AS (""" + SESSIONS_SQL + """),
+b AS (SELECT time_bucket(INTERVAL 1 MINUTE, (SELECT min(started_at) FROM s)) AS lo,
+             time_bucket(INTERVAL 1 MINUTE, (SELECT max(event_time) FROM control_events)) AS hi),
+m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute_start FROM b)
+SELECT minute_start,
+       (SELECT count(*) FROM s WHERE s.started_at <= m.minute_start
+                                 AND (s.ended_at IS NULL OR s.ended_at > m.minute_start)) AS active_producers
+FROM m
+"""

@@ -227,3 +227,30 @@ SELECT stream_id, count(DISTINCT sid) AS sessions, count(*) AS memberships,
        sum((epoch_us(left_at) - epoch_us(joined_at)) / 1e6) AS watch_seconds
 FROM p GROUP BY stream_id
 """
+
+TIMELINE_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM viewer_events),
+s AS (SELECT *, sum(CASE WHEN action = 'disconnect' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sid ORDER BY seq ROWS UNBOUNDED PRECEDING) AS span FROM ev),
+j AS (SELECT seq, event_time, stream_id,
+             CASE WHEN seq = min(seq) OVER (PARTITION BY sid, span, stream_id) THEN 1 ELSE 0 END AS d
+      FROM s WHERE action = 'join' AND stream_id IS NOT NULL AND stream_id <> ''),
+o AS (SELECT sid, span, stream_id FROM s WHERE action = 'join' AND stream_id IS NOT NULL AND stream_id <> ''
+      GROUP BY ALL),
+l AS (SELECT d.seq, d.event_time, o.stream_id, -1 AS d
+      FROM o JOIN s d ON d.sid = o.sid AND d.action = 'disconnect' AND d.span = o.span + 1),
+u AS (SELECT * FROM j UNION ALL SELECT * FROM l)
+SELECT seq, event_time, stream_id,
+       CAST(sum(d) OVER (PARTITION BY stream_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS INTEGER) AS viewer_count
+FROM u
+"""
+
+PEAK_VIEWERS_SQL = """
+WITH p AS (""" + PRESENCE_SQL + """),
+d AS (SELECT stream_id, joined_at AS t, 1 AS d FROM p
+      UNION ALL SELECT stream_id, left_at, -1 FROM p WHERE left_at IS NOT NULL),
+n AS (SELECT stream_id, t, sum(d) AS net FROM d GROUP BY ALL),
+a AS (SELECT stream_id, t, sum(net) OVER (PARTITION BY stream_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS aud FROM n)
+SELECT stream_id, CAST(max(aud) AS BIGINT) AS peak_viewers, arg_max(t, (aud, -epoch_us(t))) AS peak_at
+FROM a GROUP BY stream_id
+"""
