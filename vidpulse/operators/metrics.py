@@ -120,13 +120,14 @@ def sliding_stream_health(parsed: DataFrame, duration: str = "30 seconds", slide
 
 
 def late_metric_report(parsed: DataFrame, delay_us: int = 10_000_000, duration_us: int = 30_000_000,
-                       slide_us: int = 10_000_000, block_us: int = MINUTE_US) -> DataFrame:
+                       slide_us: int = 10_000_000, block_us: int = 1_000_000) -> DataFrame:
     """Records behind the lateness bound when they arrive, and the windows they miss.
 
     The bound for a record is the largest event time among records appended
     strictly before it, minus the delay.  The running maximum is blocked by
-    minute of append time: within a minute a range window, across minutes a
-    running maximum of minute maxima, itself blocked by day.
+    second of append time (all streams share one order): within a second a
+    range window, across seconds a running maximum of per-second maxima,
+    itself blocked by day.
     """
     rows = parsed.filter(F.col("event_time").isNotNull()).select(
         "partition", "offset", "stream_id", "event_time", "log_time",
