@@ -18,6 +18,7 @@ MICROS = 1_000_000
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -38,6 +39,7 @@ def micros(c: Column | str) -> Column:
 
 
 def ts_from_micros(c: Column | str) -> Column:
+    """Epoch microseconds to a timestamp."""
     return F.timestamp_micros(col(c))
 
 
@@ -67,6 +69,7 @@ def ms_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Seconds from ``earlier`` to ``later`` (double, may be negative)."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1_000_000.0)
 
 

@@ -93,6 +93,7 @@ def _strict_number(x, kind: str):
 
 
 def strict_metric(value) -> dict:
+    """Classify one metric record by the table writer's rules."""
     row = {"reject_reason": None, "stream_id": None, **{n: None for n, _ in METRIC_NUMERIC}}
     ok, obj = _load(value, "ignore")
     if not ok:
@@ -131,6 +132,7 @@ def _lenient_number(x, kind: str):
 
 
 def lenient_metric(value) -> dict:
+    """Read one metric record leniently: fields of the wrong JSON type are null."""
     row = {"reject_reason": None, "stream_id": None, **{n: None for n, _ in METRIC_NUMERIC}}
     ok, obj = _load(value, "replace")
     if not ok or not isinstance(obj, dict):
@@ -212,6 +214,7 @@ def _store_ts_us(x) -> int | None:
 
 
 def chat_record(value) -> dict:
+    """Classify one chat record by the chat writer's rules and extract its fields."""
     row = {f.name: None for f in CHAT_STRUCT.fields}
     row["is_object"] = False
     if value is None or len(value) == 0:

@@ -48,6 +48,7 @@ def validated_chat(records: DataFrame) -> DataFrame:
 
 
 def validate_chat(records: DataFrame) -> DataFrame:
+    """Every distinct chat record with its ``reject_reason`` (null when valid)."""
     return validated_chat(records).select("partition", "offset", "reject_reason")
 
 
@@ -61,6 +62,7 @@ def chat_rows(validated: DataFrame) -> DataFrame:
 
 
 def chat_rejects(validated: DataFrame) -> DataFrame:
+    """Rejected chat records with their append time and reason."""
     return validated.filter(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "log_time", F.col("reject_reason").alias("reason"))
 

@@ -37,6 +37,7 @@ def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bo
 
 
 def frames_from_decoded(decoded: DataFrame, with_frame: bool = False) -> DataFrame:
+    """Accepted decoded records as typed frame rows."""
     sent_at = F.coalesce(F.timestamp_micros("sent_us"), F.col("received_at"))
     out = decoded.filter(F.col("reject_reason").isNull()).select(
         "partition", "offset", F.col("element_stream_id").alias("stream_id"),

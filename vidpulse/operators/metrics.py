@@ -51,6 +51,7 @@ def validated_metrics(records: DataFrame) -> DataFrame:
 
 
 def validate_metrics(records: DataFrame) -> DataFrame:
+    """Every distinct metric record with its ``reject_reason`` (null when valid)."""
     return validated_metrics(records).select("partition", "offset", "reject_reason")
 
 
@@ -70,6 +71,7 @@ def metric_rows(validated: DataFrame) -> DataFrame:
 
 
 def metric_rejects(validated: DataFrame) -> DataFrame:
+    """Rejected metric records with their append time and reason."""
     return validated.filter(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "log_time", F.col("reject_reason").alias("reason"))
 
@@ -101,6 +103,7 @@ def hourly_summary(stored: DataFrame) -> DataFrame:
 
 
 def sliding_health_agg(parsed: DataFrame, duration: str, slide: str, extra: list | None = None) -> DataFrame:
+    """Health aggregates per sliding window and stream (batch and streaming)."""
     w = F.window("event_time", duration, slide)
     aggs = [F.avg("processing_fps").alias("avg_fps"), F.max("viewer_count").alias("max_viewers"),
             F.avg("average_latency_ms").alias("avg_latency"),

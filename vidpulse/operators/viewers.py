@@ -195,10 +195,12 @@ def presence_hours(presence: DataFrame, as_of_col: str = "as_of") -> DataFrame:
 
 
 def first_join(presence: DataFrame) -> DataFrame:
+    """Each stream's earliest membership start."""
     return presence.groupBy("stream_id").agg(F.min("joined_at").alias("first_join"))
 
 
 def bucket_hour(ts: str) -> F.Column:
+    """Index of the epoch-aligned hour holding ``ts``."""
     return bucket_index(ts, HOUR_US)
 
 

@@ -22,14 +22,17 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid metric records under their stored names, one per natural key."""
     return mt.metric_rows(mt.validated_metrics(_records(spark, tables_dir)))
 
 
 def parse_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics topic read leniently into typed nullable fields plus event time."""
     return mt.parse_metrics(_records(spark, tables_dir))
 
 
 def validate_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct metric record with the first writer rule it breaks, or null."""
     return mt.validate_metrics(_records(spark, tables_dir))
 
 
@@ -39,38 +42,47 @@ def metrics_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-stream overall averages, peak viewers and frame totals of the stored table."""
     return mt.stream_summary(_stored(spark, tables_dir))
 
 
 def hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and stream: mean frame rate, peak viewers and mean latency of the stored table."""
     return mt.hourly_summary(_stored(spark, tables_dir))
 
 
 def sliding_stream_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-stream health over 30-second windows sliding every 10 seconds."""
     return mt.sliding_stream_health(parse_metrics(spark, tables_dir))
 
 
 def late_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric records behind the 10-second lateness bound and the windows they miss."""
     return mt.late_metric_report(parse_metrics(spark, tables_dir))
 
 
 def stream_health_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-stream quality: frame-weighted rate and latency, peak audience, slow share."""
     return mt.stream_health_scorecard(metric_rows(spark, tables_dir))
 
 
 def metrics_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps of more than 15 seconds between a stream's stored metric records."""
     return mt.metrics_gap_report(_stored(spark, tables_dir))
 
 
 def latency_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric records more than three deviations above their stream's mean latency."""
     return mt.latency_anomalies(metric_rows(spark, tables_dir))
 
 
 def metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored metrics plus new valid records whose natural key it lacks."""
     return mt.metrics_upsert(metric_rows(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed and rejected record counts per minute for both table writers."""
     return mt.ingest_stats(mt.validated_metrics(_records(spark, tables_dir)),
                            ch.validated_chat(read_table(spark, tables_dir, "chat_records")))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder or file exists (any Hadoop file system)."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,6 +24,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or an empty one with ``schema`` when it does not exist yet."""
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
@@ -44,6 +46,7 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType,
 
 def read_stored(spark: SparkSession, path: str, schema: StructType,
                 added_defaults: dict[str, object] | None = None) -> DataFrame:
+    """A stored table in the current schema, old rows taking the given defaults."""
     df = spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
     for name, value in (added_defaults or {}).items():
         df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(schema[name].dataType)))
@@ -84,4 +87,5 @@ def write_report(df: DataFrame, rows: int = 20) -> None:
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """The folder a foreachBatch sink writes for one batch."""
     return os.path.join(path, f"batch={batch_id}")

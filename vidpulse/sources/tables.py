@@ -14,6 +14,7 @@ from vidpulse.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -74,6 +74,7 @@ def run_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpo
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every row a batch sink wrote, with its batch id."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
     if not table_exists(spark, path):
         return spark.createDataFrame([], full)
@@ -201,6 +202,7 @@ def build_session_deltas(events: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 
 def build_stream_counts(deltas: DataFrame) -> DataFrame:
+    """Running viewer count per stream from session deltas, in sequence order."""
     return deltas.groupBy("stream_id").applyInPandasWithState(
         _stream_counts, COUNT_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -282,6 +284,7 @@ def build_stall_alerts(records: DataFrame, threshold_us: int = 5_000_000) -> Dat
 
 
 def run_stall_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None) -> None:
+    """The stall alerter over a video log folder, with its checkpoint and sink."""
     run_query(build_stall_alerts(read_stream(spark, source, "video_records")), batch_sink(f"{base}/alerts"),
               f"{base}/checkpoint", "append", trigger)
 
@@ -309,6 +312,7 @@ def build_live_chat(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
 
 
 def live_chat_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the chat topic through the live feed; each delivered row once."""
     base = work_dir(spark, "live-chat")
     stream = build_live_chat(read_stream(spark, table_glob(tables_dir, "chat_records"), "chat_records"))
     run_query(stream, batch_sink(f"{base}/feed"), f"{base}/checkpoint")
@@ -351,6 +355,7 @@ def ingest_sink(spark: SparkSession, frames_path: str, quarantine_path: str) ->
 
 
 def build_video_ingest(records: DataFrame) -> DataFrame:
+    """The video log decoded for the resumable ingest, frame bytes included."""
     return decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
                                         "processing_us"), mode="first", with_frame=True)
 

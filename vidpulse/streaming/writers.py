@@ -66,9 +66,26 @@ QUARANTINE = StructType.fromJson({"type": "struct", "fields": [
     {"name": "reason", "type": "string", "nullable": True, "metadata": {}}]})
 
 
+def _offset_ranges(batch: DataFrame, partition_col: str, offset_col: str) -> F.Column | None:
+    """A filter for stored rows at or above the batch's lowest offset in each of its partitions.
+
+    One row per Kafka partition comes back to the driver; the filter is
+    pushed down to the Parquet scan so older files are skipped.
+    """
+    lows = batch.groupBy("partition").agg(F.min("offset").alias("low")).collect()
+    cond = None
+    for r in lows:
+        c = (F.col(partition_col) == r["partition"]) & (F.col(offset_col) >= r["low"])
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def _new_records(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
     batch = batch.dropDuplicates(["partition", "offset"])
     seen = read_table_files(spark, ledger, LEDGER, before_batch=batch_id)
+    cond = _offset_ranges(batch, "partition", "offset")
+    if cond is not None:
+        seen = seen.filter(cond)
     return batch.join(seen, ["partition", "offset"], "left_anti")
 
 
@@ -79,21 +96,31 @@ def _minute_counts(records: DataFrame) -> DataFrame:
 
 
 def writer_sink(spark: SparkSession, base: str, to_rows: Callable[[DataFrame], DataFrame], table: str,
-                table_schema: StructType, keys: list[str], defaults: dict[str, object] | None = None):
+                table_schema: StructType, keys: list[str], defaults: dict[str, object] | None = None,
+                stored_filter: Callable[[DataFrame], F.Column | None] | None = None):
+    """foreachBatch writer of a table writer: rows, quarantine, counts and ledger.
+
+    ``stored_filter`` narrows the stored rows checked for existing keys to
+    those the batch's rows could collide with.
+    """
     ledger, quarantine, stats = f"{base}/ledger", f"{base}/quarantine", f"{base}/stats"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_records(spark, batch, ledger, batch_id).persist()
+        candidates = to_rows(fresh.filter(F.col("reject_reason").isNull())).persist()
         try:
             stored = read_table_files(spark, table, table_schema, defaults, before_batch=batch_id)
-            rows = to_rows(fresh.filter(F.col("reject_reason").isNull()))
-            rows = rows.join(stored.select(*keys), keys, "left_anti")
+            cond = stored_filter(candidates) if stored_filter else None
+            if cond is not None:
+                stored = stored.filter(cond)
+            rows = candidates.join(stored.select(*keys), keys, "left_anti")
             _overwrite(rows.select(*[f.name for f in table_schema.fields]), table, batch_id)
             _overwrite(fresh.filter(F.col("reject_reason").isNotNull()).select(
                 "partition", "offset", "log_time", F.col("reject_reason").alias("reason")), quarantine, batch_id)
             _overwrite(_minute_counts(fresh), stats, batch_id)
             _overwrite(fresh.select("partition", "offset"), ledger, batch_id)
         finally:
+            candidates.unpersist()
             fresh.unpersist()
 
     return write
@@ -117,6 +144,22 @@ def _chat_table_rows(valid: DataFrame) -> DataFrame:
         F.current_timestamp().alias("created_at"))
 
 
+def _chat_key_range(rows: DataFrame) -> F.Column | None:
+    """Stored chat rows that could share a (partition, offset) with ``rows``."""
+    return _offset_ranges(rows.select(F.col("kafka_partition").alias("partition"),
+                                      F.col("kafka_offset").alias("offset")), "kafka_partition", "kafka_offset")
+
+
+def _metrics_time_range(rows: DataFrame) -> F.Column | None:
+    """Stored metric rows inside the batch's range of metric times."""
+    r = rows.agg(F.min(F.unix_micros("metrics_timestamp")).alias("lo"),
+                 F.max(F.unix_micros("metrics_timestamp")).alias("hi")).first()
+    if r["lo"] is None:
+        return None
+    t = F.unix_micros("metrics_timestamp")
+    return (t >= F.lit(r["lo"])) & (t <= F.lit(r["hi"]))
+
+
 def run_chat_writer(spark: SparkSession, source: str, table: str, base: str, trigger: dict | None = None):
     """Validate the chat topic and store each valid message once in the chat table.
 
@@ -127,7 +170,7 @@ def run_chat_writer(spark: SparkSession, source: str, table: str, base: str, tri
     stream = chat_classified(read_stream(spark, source, "chat_records").select(
         "partition", "offset", "log_time", "value"))
     sink = writer_sink(spark, base, _chat_table_rows, table, CHAT_MESSAGES, ["kafka_partition", "kafka_offset"],
-                       {"stream_id": ""})
+                       {"stream_id": ""}, _chat_key_range)
     return run_query(stream, sink, f"{base}/checkpoint", "append", trigger)
 
 
@@ -144,5 +187,6 @@ def run_metrics_writer(spark: SparkSession, source: str, table: str, base: str,
     ensure_writer_table(spark, table, STREAM_METRICS)
     stream = strict_metrics(read_stream(spark, source, "metric_records").select(
         "partition", "offset", "log_time", "value"))
-    sink = writer_sink(spark, base, _metrics_table_rows, table, STREAM_METRICS, ["stream_id", "metrics_timestamp"])
+    sink = writer_sink(spark, base, _metrics_table_rows, table, STREAM_METRICS, ["stream_id", "metrics_timestamp"],
+                       stored_filter=_metrics_time_range)
     return run_query(stream, sink, f"{base}/checkpoint", "append", trigger)
