@@ -51,6 +51,13 @@ def read_record_stream(spark: SparkSession, bootstrap: str, topic: str, start: s
     return raw.select("partition", "offset", "key", "value", F.col("timestamp").alias("log_time"))
 
 
+def as_video_records(records: DataFrame) -> DataFrame:
+    """Kafka video records in the video log's shape: received now, processing time unmeasured."""
+    return records.select("partition", "offset", "key", "value", "log_time",
+                          F.current_timestamp().alias("received_at"),
+                          F.lit(None).cast("bigint").alias("processing_us"))
+
+
 def replay_records(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
     """Batch read of a Kafka topic from its earliest offset."""
     raw = (
