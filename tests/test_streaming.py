@@ -25,21 +25,27 @@ def _split(src: str, out_dir: str, parts: int) -> list[str]:
     return paths
 
 
-def test_live_health_equals_batch(spark, sf01):
-    got = rows(live.live_stream_health(spark, sf01))
-    want = rows(mt.sliding_stream_health(mt.parse_metrics(read_table(spark, sf01, "metric_records"))))
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_health_equals_batch(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_stream_health(spark, d))
+    want = rows(mt.sliding_stream_health(mt.parse_metrics(read_table(spark, d, "metric_records"))))
     assert_same(got, want, ["window_start", "stream_id"], columns=list(want[0].keys()))
 
 
-def test_live_viewer_counts_equal_timeline(spark, sf01):
-    got = rows(live.live_viewer_counts(spark, sf01))
-    want = rows(vw.viewer_count_timeline(read_table(spark, sf01, "viewer_events")))
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_viewer_counts_equal_timeline(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_viewer_counts(spark, d))
+    want = rows(vw.viewer_count_timeline(read_table(spark, d, "viewer_events")))
     assert_same(got, want, ["seq", "stream_id"])
 
 
-def test_live_stall_alerts_equal_stalls(spark, sf01):
-    got = rows(live.live_stall_alerts(spark, sf01))
-    stalls = rows(fr.stream_stalls(fr.ingest_frames(read_table(spark, sf01, "video_records"))))
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_stall_alerts_equal_stalls(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_stall_alerts(spark, d))
+    stalls = rows(fr.stream_stalls(fr.ingest_frames(read_table(spark, d, "video_records"))))
     want = [{"stream_id": s["stream_id"], "stall_start": s["stall_start"], "cleared_at": s["stall_end"],
              "alert_at": s["stall_start"] + 5_000_000} for s in stalls]
     assert_same(got, want, ["stream_id", "stall_start"])
@@ -94,3 +100,13 @@ def test_live_intervals_publish_keyed_json(spark, sf01):
     assert len(pub) == recs > 0
     body = js.loads(pub[0]["value"])
     assert pub[0]["key"].decode() == body["stream_id"] and "latency_stddev_ms" in body and "timestamp" in body
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_chat_equals_batch(spark, request, tables):
+    from vidpulse.operators import chat as ch
+
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_chat_broadcast(spark, d))
+    want = rows(ch.live_chat_broadcast(read_table(spark, d, "chat_records")))
+    assert_same(got, want, ["id"])
