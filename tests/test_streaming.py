@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,3 +111,20 @@ def test_live_chat_equals_batch(spark, request, tables):
     got = rows(live.live_chat_broadcast(spark, d))
     want = rows(ch.live_chat_broadcast(read_table(spark, d, "chat_records")))
     assert_same(got, want, ["id"])
+
+
+def test_ingest_drops_copies_arriving_in_later_batches(spark, sf01):
+    base = work_dir(spark, "resume-copies")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(sf01, "video_records.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(src, "part-000.parquet"))
+    # The second file repeats the first one's last 50 records before its own.
+    pq.write_table(pa.concat_tables([table.slice(half - 50, 50), table.slice(half)]),
+                   os.path.join(src, "part-001.parquet"))
+    frames_path, quarantine, ck = f"{base}/frames", f"{base}/quarantine", f"{base}/ck"
+    live.run_video_ingest(spark, src, frames_path, quarantine, ck, files_per_trigger=1)
+    got = spark.read.parquet(frames_path)
+    assert got.groupBy("partition", "offset").count().filter("count > 1").count() == 0
+    assert got.count() == fr.ingest_frames(read_table(spark, sf01, "video_records")).count()

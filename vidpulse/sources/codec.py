@@ -29,6 +29,8 @@ from pyspark.sql.types import (
 
 # Largest decompressed chunk accepted (bytes); larger ones are rejected.
 MAX_CHUNK_BYTES = 64 * 1024 * 1024
+# Records decoded at a time: bounds the Python copies of frame payloads per worker.
+SLICE_ROWS = 256
 
 # Reject reasons, in the order they are tested.
 NULL_VALUE = "null_value"
@@ -126,9 +128,15 @@ _ARROW_DECODED = [
 ]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str], mode: str,
                     with_frame: bool, default_stream: str | None = None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         values = batch.column("value").to_pylist()
         take: list[int] = []
         rows: list[tuple] = []
@@ -194,7 +202,7 @@ def _pack(frame: bytes, sent_us: int, stream_id: str, frame_bytes: int) -> bytes
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         frames = batch.column("frame").to_pylist()
         sent = batch.column("sent_us").to_pylist()
         streams = batch.column("stream_id").to_pylist()
