@@ -128,3 +128,24 @@ def test_ingest_drops_copies_arriving_in_later_batches(spark, sf01):
     got = spark.read.parquet(frames_path)
     assert got.groupBy("partition", "offset").count().filter("count > 1").count() == 0
     assert got.count() == fr.ingest_frames(read_table(spark, sf01, "video_records")).count()
+
+
+def test_live_viewer_counts_with_processing_time_triggers(spark, sf01):
+    import time
+
+    base = work_dir(spark, "live-viewers-continuous")
+    want = vw.viewer_count_timeline(read_table(spark, sf01, "viewer_events"))
+    expected = want.count()
+    live.run_live_viewer_counts(spark, live.table_glob(sf01, "viewer_events"), base,
+                                trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            if live.read_batches(spark, f"{base}/counts", live.COUNT_SCHEMA).count() >= expected:
+                break
+            time.sleep(2)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
+    got = rows(live.read_batches(spark, f"{base}/counts", live.COUNT_SCHEMA).drop("_batch"))
+    assert_same(got, rows(want), ["seq", "stream_id"])

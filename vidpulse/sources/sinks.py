@@ -23,6 +23,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (on any Hadoop file system) so a file stream can start on it empty."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, or an empty one with ``schema`` when it does not exist yet."""
     if table_exists(spark, path):

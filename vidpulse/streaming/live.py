@@ -38,7 +38,7 @@ from vidpulse.operators import metrics as mt
 from vidpulse.schemas import FRAMES
 from vidpulse.session import work_dir
 from vidpulse.sources.codec import decode_chunks
-from vidpulse.sources.sinks import table_exists
+from vidpulse.sources.sinks import ensure_folder, table_exists
 from vidpulse.sources.tables import read_stream
 
 BATCH_COL = "_batch"
@@ -73,6 +73,11 @@ def run_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpo
     return q
 
 
+def read_sink_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the rows a batch sink writes, as they land (its batch folders are not a column)."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row a batch sink wrote, with its batch id."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
@@ -210,9 +215,10 @@ def build_stream_counts(deltas: DataFrame) -> DataFrame:
 def run_live_viewer_counts(spark: SparkSession, source: str, base: str, trigger: dict | None = None) -> None:
     """Two queries: session state turns events into per-stream deltas, stream state counts them."""
     events = read_stream(spark, source, "viewer_events")
+    ensure_folder(spark, f"{base}/deltas")
     run_query(build_session_deltas(events), batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions",
               "append", trigger)
-    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{base}/deltas")
+    deltas = read_sink_stream(spark, f"{base}/deltas", DELTA_SCHEMA)
     run_query(build_stream_counts(deltas), batch_sink(f"{base}/counts"), f"{base}/checkpoint-counts",
               "append", trigger)
 
@@ -543,12 +549,13 @@ def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: st
     Records go to ``<base>/intervals``; with ``publish_path`` they are also
     published as JSON metric records keyed by stream, nulls written.
     """
+    ensure_folder(spark, f"{base}/deltas")
     run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events")),
               batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions", "append", trigger)
     control_dir = f"{base}/control"
     if not table_exists(spark, control_dir):
         spark.createDataFrame([], LIVE_INPUT).write.parquet(control_dir)
-    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{base}/deltas")
+    deltas = read_sink_stream(spark, f"{base}/deltas", DELTA_SCHEMA)
     control = spark.readStream.schema(LIVE_INPUT).parquet(control_dir)
     stream = build_live_intervals(read_stream(spark, video_source, "video_records"), deltas, control)
     sink = intervals_sink(f"{base}/intervals", publish_path)
