@@ -239,7 +239,7 @@ ALERT_SCHEMA = StructType([
 ALERT_STATE = StructType([StructField("last_us", LongType()), StructField("alerted", BooleanType())])
 
 
-def _stall_alerts(threshold_us: int):
+def _stall_alerts(threshold_us: int, clock: str = "event"):
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         sid = key[0]
         out = []
@@ -258,6 +258,10 @@ def _stall_alerts(threshold_us: int):
             last_us = t
             alerted = False
         state.update((last_us, alerted))
+        if clock == "processing":
+            state.setTimeoutDuration(threshold_us // 1000)
+            yield _alert_frame(out)
+            return
         deadline_ms = (last_us + threshold_us) // 1000
         watermark = state.getCurrentWatermarkMs()
         if watermark > 0 and deadline_ms < watermark:
@@ -278,21 +282,33 @@ def _alert_frame(out: list[tuple]) -> pd.DataFrame:
                         columns=["stream_id", "stall_start", "alert_at", "cleared_at"])
 
 
-def build_stall_alerts(records: DataFrame, threshold_us: int = 5_000_000) -> DataFrame:
-    """Alert when a stream has been silent past the threshold; clear on its next frame."""
+def build_stall_alerts(records: DataFrame, threshold_us: int = 5_000_000, clock: str = "event") -> DataFrame:
+    """Alert when a stream has been silent past the threshold; clear on its next frame.
+
+    ``clock="event"`` raises an alert once the receive-time watermark (the
+    newest frame of any stream) passes the deadline, which is exact on
+    replays.  ``clock="processing"`` raises it after the threshold of wall
+    clock without a frame, so a platform where every stream is silent is
+    still alerted; the alert row carries the same event-time fields.
+    """
     decoded = decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
                                            "processing_us"), mode="first", with_frame=False)
     frames = fr.frames_from_decoded(decoded).select("stream_id", "received_at",
                                                     F.unix_micros("received_at").alias("_t"))
-    frames = frames.withWatermark("received_at", "0 seconds")
+    if clock == "event":
+        frames = frames.withWatermark("received_at", "0 seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    else:
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
     return frames.groupBy("stream_id").applyInPandasWithState(
-        _stall_alerts(threshold_us), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _stall_alerts(threshold_us, clock), ALERT_SCHEMA, ALERT_STATE, "append", timeout)
 
 
-def run_stall_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None) -> None:
+def run_stall_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
+                     clock: str = "event"):
     """The stall alerter over a video log folder, with its checkpoint and sink."""
-    run_query(build_stall_alerts(read_stream(spark, source, "video_records")), batch_sink(f"{base}/alerts"),
-              f"{base}/checkpoint", "append", trigger)
+    return run_query(build_stall_alerts(read_stream(spark, source, "video_records"), clock=clock),
+                     batch_sink(f"{base}/alerts"), f"{base}/checkpoint", "append", trigger)
 
 
 def live_stall_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
