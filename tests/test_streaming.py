@@ -149,3 +149,11 @@ def test_live_viewer_counts_with_processing_time_triggers(spark, sf01):
             q.stop()
     got = rows(live.read_batches(spark, f"{base}/counts", live.COUNT_SCHEMA).drop("_batch"))
     assert_same(got, rows(want), ["seq", "stream_id"])
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_throughput_equals_batch(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_frame_throughput(spark, d))
+    want = rows(fr.frame_throughput(fr.ingest_frames(read_table(spark, d, "video_records"))))
+    assert_same(got, want, ["stream_id", "period_start"])

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from vidpulse.functions.exprs import ts_from_epoch_seconds
+from vidpulse.functions.exprs import round_half_up, ts_from_epoch_seconds
 from vidpulse.functions.jsonrec import chat_classified, lenient_metrics
 from vidpulse.operators import chat as ch
 from vidpulse.operators import frames as fr
@@ -318,6 +318,37 @@ def live_stall_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(spark, f"{base}/alerts", ALERT_SCHEMA, ["stream_id", "stall_start"])
 
 
+# ---- live frame throughput -------------------------------------------------------
+
+THROUGHPUT_SCHEMA = StructType([
+    StructField("stream_id", StringType()), StructField("period_start", TimestampType()),
+    StructField("frames", LongType()), StructField("fps", DoubleType()), StructField("last_latency_ms", DoubleType()),
+])
+
+
+def build_live_throughput(records: DataFrame, delay: str = "10 seconds", period: str = "5 seconds",
+                          period_seconds: float = 5.0) -> DataFrame:
+    """Frames, rate and last latency per stream and receive period, re-emitted as each period changes."""
+    decoded = decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
+                                           "processing_us"), mode="first", with_frame=False)
+    frames = (fr.frames_from_decoded(decoded).withWatermark("received_at", delay)
+              .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    per = frames.groupBy(F.window("received_at", period).alias("w"), "stream_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.max_by("latency_ms", F.struct("received_at", "offset")).alias("last_latency_ms"))
+    return per.select("stream_id", F.col("w.start").alias("period_start"), "frames",
+                      round_half_up(F.col("frames") / F.lit(period_seconds), 1).alias("fps"),
+                      "last_latency_ms")
+
+
+def live_frame_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the video log through the live rate readout; the last version of each period."""
+    base = work_dir(spark, "live-throughput")
+    stream = build_live_throughput(read_stream(spark, table_glob(tables_dir, "video_records"), "video_records"))
+    run_query(stream, batch_sink(f"{base}/out"), f"{base}/checkpoint", "update", REPLAY)
+    return latest_versions(spark, f"{base}/out", THROUGHPUT_SCHEMA, ["stream_id", "period_start"])
+
+
 # ---- live chat feed -------------------------------------------------------------
 
 FEED_SCHEMA = StructType([
