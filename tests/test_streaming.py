@@ -157,3 +157,11 @@ def test_live_throughput_equals_batch(spark, request, tables):
     got = rows(live.live_frame_throughput(spark, d))
     want = rows(fr.frame_throughput(fr.ingest_frames(read_table(spark, d, "video_records"))))
     assert_same(got, want, ["stream_id", "period_start"])
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_live_presence_equals_batch(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = rows(live.live_viewer_presence(spark, d))
+    want = rows(vw.viewer_presence(read_table(spark, d, "viewer_events")))
+    assert_same(got, want, ["stream_id", "sid", "join_seq"])

@@ -230,6 +230,75 @@ def live_viewer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{base}/counts", COUNT_SCHEMA).drop(BATCH_COL)
 
 
+# ---- live presence table ---------------------------------------------------------
+
+PRESENCE_SCHEMA = StructType([
+    StructField("stream_id", StringType()), StructField("sid", StringType()),
+    StructField("joined_at", TimestampType()), StructField("left_at", TimestampType()),
+    StructField("join_seq", LongType()), StructField("version", LongType()),
+])
+PRESENCE_STATE = StructType([StructField("open", StringType()), StructField("last_seq", LongType()),
+                             StructField("last_ms", LongType())])
+
+
+def _session_presence(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per session: a membership row when it opens, and again with ``left_at`` when it closes."""
+    columns = [f.name for f in PRESENCE_SCHEMA.fields]
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame([], columns=columns)
+        return
+    sid = key[0]
+    members, last_seq, last_ms = ((json.loads(state.get[0]), state.get[1], state.get[2]) if state.exists
+                                  else ({}, None, None))
+    rows = pd.concat(list(pdfs)).sort_values("seq")
+    out = []
+    for seq, t, action, stream in zip(rows["seq"], rows["event_time"], rows["action"], rows["stream_id"]):
+        if last_seq is not None and seq <= last_seq:
+            continue
+        last_seq = int(seq)
+        t_us = int(pd.Timestamp(t).value // 1000)
+        last_ms = t_us // 1000
+        if action == "join":
+            if stream is None or stream == "" or (isinstance(stream, float) and pd.isna(stream)):
+                continue
+            if stream not in members:
+                members[stream] = [int(seq), t_us]
+                out.append((stream, sid, t_us, None, int(seq), int(seq)))
+        elif action == "disconnect":
+            out.extend((s, sid, j[1], t_us, j[0], int(seq)) for s, j in members.items())
+            members = {}
+    state.update((json.dumps(members), last_seq, last_ms))
+    if not members and last_ms is not None:
+        state.setTimeoutTimestamp(max(last_ms + SESSION_IDLE_MS, state.getCurrentWatermarkMs() + 1))
+
+    def to_ts(us):
+        return None if us is None else pd.Timestamp(us, unit="us", tz="UTC")
+
+    yield pd.DataFrame([(a, b, to_ts(c), to_ts(d), e, f) for a, b, c, d, e, f in out], columns=columns)
+
+
+def build_live_presence(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Membership rows as sessions join and disconnect; ``version`` orders a membership's rows."""
+    return events.withWatermark("event_time", delay).groupBy("sid").applyInPandasWithState(
+        _session_presence, PRESENCE_SCHEMA, PRESENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def latest_memberships(rows: DataFrame) -> DataFrame:
+    """The presence table: each membership's latest row."""
+    w = Window.partitionBy("stream_id", "sid", "join_seq").orderBy(F.col("version").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
+        "stream_id", "sid", "joined_at", "left_at", "join_seq")
+
+
+def live_viewer_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the viewer log through the live presence table."""
+    base = work_dir(spark, "live-presence")
+    stream = build_live_presence(read_stream(spark, table_glob(tables_dir, "viewer_events"), "viewer_events"))
+    run_query(stream, batch_sink(f"{base}/out"), f"{base}/checkpoint", "append", REPLAY)
+    return latest_memberships(read_batches(spark, f"{base}/out", PRESENCE_SCHEMA))
+
+
 # ---- live stall alerts ----------------------------------------------------------
 
 ALERT_SCHEMA = StructType([
