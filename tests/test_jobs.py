@@ -37,3 +37,26 @@ def test_publish_and_rewrite(spark, sf01):
     jobs.rewrite_chat_table(spark, sf01, f"{base}/chat")
     assert spark.read.parquet(f"{base}/chat").count() == \
         ch.stored_messages_once(read_table(spark, sf01, "chat_messages")).count()
+
+
+def test_print_batch_report(spark, sf01, capsys):
+    jobs.print_batch_report(spark, sf01)
+    out = capsys.readouterr().out
+    assert "stream_metrics rows: 404" in out and "overall_avg_fps" in out and "hourly_avg_fps" in out
+
+
+def test_write_presence_twice_and_published_chat_validates(spark, sf01):
+    from pyspark.sql import functions as F
+
+    base = work_dir(spark, "jobs-more")
+    jobs.write_presence(spark, sf01, f"{base}/presence")
+    jobs.write_presence(spark, sf01, f"{base}/presence")
+    stored = spark.read.parquet(f"{base}/presence")
+    assert stored.groupBy("stream_id", "sid", "join_seq").count().filter("count > 1").count() == 0
+    jobs.publish_chat_submissions(spark, sf01, f"{base}/chat")
+    published = spark.read.parquet(f"{base}/chat").select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "key", "value",
+        F.current_timestamp().alias("log_time"))
+    v = ch.validated_chat(published)
+    assert v.filter("reject_reason IS NOT NULL").count() == 0
+    assert v.count() == ch.chat_submit(read_table(spark, sf01, "chat_submissions")).count()
