@@ -10,24 +10,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse.session import materialize
+
 DEPTH = 3
 REGIONS = 5
 REGION_TOKENS = 2
 FIELD = "<*>"
 
-#: A token with a digit in it (a number, date, id or address) is a variable field.
-_FIELDS = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d").search
 
 
 def line_templates(line: str) -> list[int]:
     """The templates a line belongs to, as hashes; none for a blank line.
 
     The tree has a fixed depth: the number of tokens, then the first three.
-    Tokens with digits are fields everywhere.  Below that path a template is
+    Tokens with digits (numbers, dates, ids, addresses) are fields everywhere.  Below that path a template is
     the rest of the line, or the rest with one fifth of the line left open:
     lines of ten or more tokens that differ within one such region share it.
     """
-    tokens = _FIELDS.sub(FIELD, line).split()
+    tokens = line.split()
+    if _DIGIT(line):
+        tokens = [FIELD if _DIGIT(token) else token for token in tokens]
     if not tokens:
         return []
     path = f"{len(tokens)}\n{' '.join(tokens[:DEPTH])}\n"
@@ -43,16 +46,20 @@ def line_templates(line: str) -> list[int]:
 
 def _template_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = [(doc_id, at, template) for doc_id, text in zip(frame["doc_id"], frame["text"]) if text
-                for at, line in enumerate(text.split("\n")) for template in line_templates(line)]
-        ids, places, templates = zip(*rows) if rows else ((), (), ())
+        ids, places, templates = [], [], []
+        for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for at, line in enumerate((text or "").split("\n")):
+                found = line_templates(line)
+                templates += found
+                places += [at] * len(found)
+                ids += [doc_id] * len(found)
         yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "line": places, "template": pd.Series(templates, dtype="int64")})
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: the places of lines whose template a document with a smaller id has."""
     ids = docs.select(F.col("doc_id").cast("long"), "text")
-    found = ids.mapInPandas(_template_rows, "doc_id long, line int, template long")
+    found = materialize(ids.mapInPandas(_template_rows, "doc_id long, line int, template long"), "line-templates")
     first = found.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                           F.count_if(F.col("doc_id").isNull()).alias("without_id"))
     repeated = first.where("first_id < last_id or without_id > 0 and first_id is not null").select("template", "first_id")
