@@ -5,19 +5,20 @@ from __future__ import annotations
 import json
 import math
 import os
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from vidpulse.llm.batches import each_worker
 
 #: How byte-level vocabularies split a text into words, contractions and white space.
 WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-TABLE_ROWS = 500_000
+TABLE_ROWS = 250_000
+ROWS_AT_ONCE = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -173,16 +174,15 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     ids.  Repeated rows give repeated rows.
     """
     described = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    made = partial(_tokenizer, described)
 
-    @F.pandas_udf("ids binary, decoded string")
-    def round_trip(texts: pd.Series) -> pd.DataFrame:
-        tokens = made()
-        ids = [tokens.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [tokens.decode(i) for i in ids]})
-
-    return docs.select("doc_id", round_trip("text").alias("made")).select("doc_id", "made.ids", "made.decoded")
-
-
-def _tokenizer(described) -> Tokenizer:
-    return each_worker(Tokenizer, described.value)
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = each_worker(Tokenizer, described.value)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = [tokens.encode(text or "") for text in rows.column("text").to_pylist()]
+                decoded = pa.array(map(tokens.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+
+    made = StructType([docs.schema["doc_id"], StructField("ids", BinaryType()), StructField("decoded", StringType())])
+    return docs.select("doc_id", "text").mapInArrow(round_trip, made)

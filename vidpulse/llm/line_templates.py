@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,22 +45,23 @@ def line_templates(line: str) -> list[int]:
     return [xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) - (1 << 63) for t in found]
 
 
-def _template_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         ids, places, templates = [], [], []
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             for at, line in enumerate((text or "").split("\n")):
                 found = line_templates(line)
                 templates += found
                 places += [at] * len(found)
                 ids += [doc_id] * len(found)
-        yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "line": places, "template": pd.Series(templates, dtype="int64")})
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(templates, pa.int64())],
+                                         ["doc_id", "line", "template"])
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: the places of lines whose template a document with a smaller id has."""
     ids = docs.select(F.col("doc_id").cast("long"), "text")
-    found = materialize(ids.mapInPandas(_template_rows, "doc_id long, line int, template long"), "line-templates")
+    found = materialize(ids.mapInArrow(_template_rows, "doc_id long, line int, template long"), "line-templates")
     first = found.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                           F.count_if(F.col("doc_id").isNull()).alias("without_id"))
     repeated = first.where("first_id < last_id or without_id > 0 and first_id is not null").select("template", "first_id")
