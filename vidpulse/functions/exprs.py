@@ -76,7 +76,17 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 def floor_div(x: Column, d: int) -> Column:
     """Exact integer floor division of a long column by a positive constant."""
     dl = F.lit(d).cast("bigint")
-    return ((x - F.pmod(x, dl)).cast("decimal(38,0)") / dl).cast("bigint")
+    return F.call_function("div", x - F.pmod(x, dl), dl)
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour that holds ``ts``, whatever the session's time zone."""
+    return bucket_start(ts, 3_600_000_000)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros(col(ts)), 86_400_000_000).cast("int"))
 
 
 def bucket_start(ts: Column | str, width_us: int) -> Column:

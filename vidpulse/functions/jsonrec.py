@@ -30,6 +30,8 @@ _DECIMAL_TEXT = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 INT32 = (-(2 ** 31), 2 ** 31 - 1)
 INT64 = (-(2 ** 63), 2 ** 63 - 1)
+# Times of record lie within this many seconds of 1970: half of what a timestamp holds.
+LATEST_SECONDS = 2 ** 62 / 1_000_000
 
 METRIC_NUMERIC = [
     ("timestamp", "float"), ("interval_sec", "float"), ("frame_count", "int32"),
@@ -52,6 +54,26 @@ def _is_number(x) -> bool:
     return isinstance(x, (int, float)) and not isinstance(x, bool)
 
 
+def text_of(x) -> str | None:
+    """``x`` as text that every encoder accepts: half a surrogate pair becomes U+FFFD."""
+    if x is None:
+        return None
+    try:
+        text = x if isinstance(x, str) else str(x)
+    except (ValueError, RecursionError):  # a whole number too long to print
+        return "\ufffd"
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _float(x) -> float | None:
+    """A number or numeric text as a finite float."""
+    try:
+        v = float(x)
+    except (ValueError, OverflowError):
+        return None
+    return v if math.isfinite(v) else None
+
+
 def _in(v: int, bounds: tuple[int, int]) -> bool:
     return bounds[0] <= v <= bounds[1]
 
@@ -71,21 +93,13 @@ def _load(value, errors: str):
 def _strict_number(x, kind: str):
     """Convert a field the way the writer does; ``(ok, value)``."""
     if kind == "float":
-        if _is_number(x):
-            v = float(x)
-        elif isinstance(x, str):
-            try:
-                v = float(x)
-            except ValueError:
-                return False, None
-        else:
-            return False, None
-        return (True, v) if math.isfinite(v) else (False, None)
+        v = _float(x) if _is_number(x) or isinstance(x, str) else None
+        return v is not None, v
     if _is_number(x):
         if isinstance(x, float) and not math.isfinite(x):
             return False, None
         v = int(x)
-    elif isinstance(x, str) and _INT_TEXT.match(x):
+    elif isinstance(x, str) and _INT_TEXT.match(x) and len(x) < 1000:
         v = int(x)
     else:
         return False, None
@@ -106,14 +120,14 @@ def strict_metric(value) -> dict:
         row["reject_reason"] = "missing_field"
         return row
     sid = obj["stream_id"]
-    out = {"stream_id": sid if isinstance(sid, str) else str(sid)}
+    out = {"stream_id": text_of(sid)}
     for name, kind in METRIC_NUMERIC:
         x = obj.get(name)
         if x is None:
             out[name] = None
             continue
         good, v = _strict_number(x, kind)
-        if not good:
+        if not good or name == "timestamp" and abs(v) >= LATEST_SECONDS:
             row["reject_reason"] = "bad_type"
             return row
         out[name] = v
@@ -138,7 +152,7 @@ def lenient_metric(value) -> dict:
     if not ok or not isinstance(obj, dict):
         return row
     sid = obj.get("stream_id")
-    row["stream_id"] = sid if isinstance(sid, str) else None
+    row["stream_id"] = text_of(sid) if isinstance(sid, str) else None
     for name, kind in METRIC_NUMERIC:
         row[name] = _lenient_number(obj.get(name), kind)
     return row
@@ -201,16 +215,8 @@ CHAT_STRUCT = StructType([
 
 
 def _store_ts_us(x) -> int | None:
-    if _is_number(x):
-        v = float(x) if not isinstance(x, int) or abs(x) < 2 ** 1023 else math.inf
-    elif isinstance(x, str) and _DECIMAL_TEXT.match(x):
-        v = float(x)
-    else:
-        return None
-    if not math.isfinite(v):
-        return None
-    us = round(v * 1_000_000)
-    return us if abs(us) < 2 ** 62 else None
+    v = _float(x) if _is_number(x) or isinstance(x, str) and _DECIMAL_TEXT.match(x) else None
+    return round(v * 1_000_000) if v is not None and abs(v) < LATEST_SECONDS else None
 
 
 def chat_record(value) -> dict:
@@ -236,7 +242,7 @@ def chat_record(value) -> dict:
     row["is_object"] = True
     for k in ("stream_id", "sender", "text"):
         v = obj.get(k)
-        row[k] = v if isinstance(v, str) else None
+        row[k] = text_of(v) if isinstance(v, str) else None
     ts = obj.get("timestamp")
     if _is_number(ts):
         row["timestamp"] = float(ts) if not isinstance(ts, int) or abs(ts) < 2 ** 1023 else None
@@ -247,7 +253,7 @@ def chat_record(value) -> dict:
     if any(k not in obj for k in ("sender", "text", "timestamp")):
         row["reject_reason"] = "missing_field"
         return row
-    stripped = str(sid).strip()
+    stripped = text_of(sid).strip()
     if not stripped:
         row["reject_reason"] = "blank_stream_id"
         return row
@@ -256,8 +262,8 @@ def chat_record(value) -> dict:
         row["reject_reason"] = "bad_timestamp"
         return row
     row["store_stream_id"] = stripped
-    row["store_sender"] = str(obj["sender"])[:40]
-    row["store_text"] = str(obj["text"])
+    row["store_sender"] = text_of(str(obj["sender"])[:40])
+    row["store_text"] = text_of(str(obj["text"]))
     row["store_ts_us"] = us
     return row
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import epoch_decimal_text, epoch_seconds, strip_ws
+from vidpulse.functions.exprs import epoch_decimal_text, epoch_seconds, strip_ws, utc_hour
 from vidpulse.functions.jsonrec import chat_classified
 from vidpulse.operators import viewers as vw
 from vidpulse.sources.tables import distinct_records
@@ -204,7 +204,7 @@ def chat_engagement(rows: DataFrame, presence: DataFrame, as_of: DataFrame) -> D
 
 def approx_distinct_chatters(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct senders per stream and UTC hour (HyperLogLog++)."""
-    return rows.groupBy("stream_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    return rows.groupBy("stream_id", utc_hour("timestamp").alias("hour_start")).agg(
         F.approx_count_distinct("sender_sid", rsd).alias("approx_senders"))
 
 

@@ -31,9 +31,27 @@ def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bo
                  default_stream: str | None = None) -> DataFrame:
     """One decoded row per distinct (partition, offset), accepted or rejected."""
     cols = ["partition", "offset", "value", "received_at", "processing_us"] + (["log_time"] if with_log_time else [])
-    decoded = decode_chunks(records.select(*cols), mode="first", with_frame=with_frame,
-                            default_stream=default_stream)
-    return decoded.dropDuplicates(["partition", "offset"])
+    once = records_once(records.select(*cols)) if with_frame else records.select(*cols)
+    decoded = decode_chunks(once, mode="first", with_frame=with_frame, default_stream=default_stream)
+    return decoded if with_frame else decoded.dropDuplicates(["partition", "offset"])
+
+
+def records_once(records: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:
+    """One record per (partition, offset), without shuffling the values of records that have no copy.
+
+    Copies are found on the two numbers alone.  While their list is short it
+    is broadcast and only copies are shuffled; a longer one means that most
+    of the log is repeated, and all of it is.
+    """
+    keys = ["partition", "offset"]
+    repeated = records.groupBy(*keys).count().where("count > 1").select(*keys)
+    found = repeated.count()
+    if found == 0:
+        return records
+    if found > most_broadcast:
+        return records.dropDuplicates(keys)
+    listed = F.broadcast(repeated)
+    return records.join(listed, keys, "left_anti").unionByName(records.join(listed, keys, "left_semi").dropDuplicates(keys))
 
 
 def frames_from_decoded(decoded: DataFrame, with_frame: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import bucket_index, micros, seconds_between, ts_from_epoch_seconds
+from vidpulse.functions.exprs import bucket_index, micros, seconds_between, ts_from_epoch_seconds, utc_day
 from vidpulse.functions.jsonrec import lenient_metrics, strict_metrics
 from vidpulse.operators import sequence as seq
 from vidpulse.sources.tables import distinct_records
@@ -94,7 +94,9 @@ def stream_summary(stored: DataFrame) -> DataFrame:
 
 def hourly_summary(stored: DataFrame) -> DataFrame:
     """Per UTC hour (``yyyy-MM-dd HH``) and stream: mean FPS, peak viewers, mean latency."""
-    m = widen(stored).withColumn("hour", F.date_format("metrics_timestamp", "yyyy-MM-dd HH"))
+    m = widen(stored).withColumn("hour", F.concat_ws(
+        " ", utc_day("metrics_timestamp").cast("string"),
+        F.lpad(F.pmod(bucket_index("metrics_timestamp", HOUR_US), F.lit(24)).cast("string"), 2, "0")))
     return (m.groupBy("hour", "stream_id").agg(
         F.avg("processing_fps").alias("hourly_avg_fps"),
         F.max("viewer_count").alias("hourly_max_viewers"),
@@ -158,7 +160,7 @@ def late_metric_report(parsed: DataFrame, delay_us: int = 10_000_000, duration_u
 
 def stream_health_scorecard(rows: DataFrame, slow_ms: float = 200.0) -> DataFrame:
     """Daily per-stream quality: frame-weighted rate and latency, peak viewers, slow share."""
-    per = rows.withColumn("day", F.to_date("metrics_timestamp")).groupBy("stream_id", "day").agg(
+    per = rows.withColumn("day", utc_day("metrics_timestamp")).groupBy("stream_id", "day").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("frame_count").cast("bigint").alias("total_frames"),
         F.sum("interval_sec").alias("total_seconds"),

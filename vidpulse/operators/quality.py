@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import floor_div
+from vidpulse.functions.exprs import floor_div, utc_hour
 from vidpulse.operators import sequence as seq
 
 OFFSET_BLOCK = 1_000_000
@@ -36,9 +36,9 @@ def retry_duplicate_report(records: DataFrame) -> DataFrame:
     Values are compared through their SHA-256 digest and length, so the
     grouping shuffles 40 bytes per record instead of the frame payload.
     """
-    recs = records.dropDuplicates(["partition", "offset"]).select(
+    recs = records.select(
         "partition", "offset", "key", F.octet_length("value").alias("_len"),
-        F.sha2("value", 256).alias("_h"), F.col("value").isNull().alias("_null"))
+        F.sha2("value", 256).alias("_h"), F.col("value").isNull().alias("_null")).dropDuplicates(["partition", "offset"])
     groups = recs.groupBy("partition", "key", "_h", "_len", "_null").agg(
         F.count(F.lit(1)).alias("_n"))
     per = groups.select(F.col("key").cast("string").alias("stream_id"), "_n",
@@ -57,7 +57,7 @@ def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
     out = None
     for source, r in rejects.items():
         part = r.select(F.lit(source).alias("source"), "reason",
-                        F.date_trunc("hour", "log_time").alias("hour_start"))
+                        utc_hour("log_time").alias("hour_start"))
         out = part if out is None else out.unionByName(part)
     return out.groupBy("source", "reason", "hour_start").agg(F.count(F.lit(1)).alias("rejects"))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import bucket_index, floor_div, micros, seconds_between
+from vidpulse.functions.exprs import bucket_index, floor_div, micros, seconds_between, utc_day, utc_hour
 from vidpulse.operators import sequence as seq
 from vidpulse.session import materialize
 
@@ -111,18 +111,20 @@ def viewers_as_of(rows: DataFrame, presence: DataFrame) -> DataFrame:
     return counted.select("stream_id", "metrics_timestamp", "reported", F.col("viewers").cast("bigint"))
 
 
-def watched_frames(frames: DataFrame, presence: DataFrame) -> DataFrame:
-    """Frames that arrive while their stream has at least one viewer."""
-    probes = frames.select("stream_id", "partition", "offset", "received_at")
+def watched_frames(frames: DataFrame, presence: DataFrame, scope: str = "stream") -> DataFrame:
+    """Frames that arrive while their stream, or with ``scope="any"`` any stream, has a viewer."""
+    probes = frames.select("stream_id", "partition", "offset", "received_at", F.col("stream_id").alias("_stream"))
+    if scope == "any":
+        probes, presence = (df.withColumn("stream_id", F.lit("")) for df in (probes, presence))
     counted = active_at(probes, "received_at", presence, "_viewers")
-    return counted.filter(F.col("_viewers") > 0).select("partition", "offset", "stream_id", "received_at")
+    return counted.filter(F.col("_viewers") > 0).select("partition", "offset", F.col("_stream").alias("stream_id"), "received_at")
 
 
 def delivery_volume(frames: DataFrame, presence: DataFrame) -> DataFrame:
     """Deliveries, frames and bytes per stream and hour, from viewer counts at each frame."""
     probes = frames.select("stream_id", "partition", "offset", "received_at", "frame_bytes")
     counted = active_at(probes, "received_at", presence, "_viewers").filter(F.col("_viewers") > 0)
-    per = counted.groupBy("stream_id", F.date_trunc("hour", "received_at").alias("hour_start")).agg(
+    per = counted.groupBy("stream_id", utc_hour("received_at").alias("hour_start")).agg(
         F.sum("_viewers").cast("bigint").alias("deliveries"),
         F.count(F.lit(1)).alias("frames"),
         F.sum(F.col("frame_bytes") * F.col("_viewers")).cast("bigint").alias("bytes"))
@@ -183,7 +185,7 @@ def watch_time(presence: DataFrame) -> DataFrame:
 def approx_distinct_viewers(viewer_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct joining sessions per stream and UTC day (HyperLogLog++)."""
     joins = viewer_events.filter(_valid_join())
-    return joins.groupBy("stream_id", F.to_date("event_time").alias("day")).agg(
+    return joins.groupBy("stream_id", utc_day("event_time").alias("day")).agg(
         F.approx_count_distinct("sid", rsd).alias("approx_viewers"))
 
 

@@ -40,6 +40,8 @@ def _checkpoint_base(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="vidpulse-")
+    if base.startswith("file:") and not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} names a folder of one machine: {base}")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     if base.startswith("file:"):
@@ -67,7 +69,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The folder comes from ``spark.checkpoint.dir``.  Only a local-mode
     session without that setting gets one of its own, made under the
     system temporary folder; a cluster session without it is an error,
-    since executors must all see the same folder.
+    or with a ``file:`` folder is an error, since executors must all see
+    the same folder.
     """
     base = _checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

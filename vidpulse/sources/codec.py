@@ -3,15 +3,13 @@
 A producer sends each frame as a zlib-compressed pickle of a list of
 dicts (``frame``, ``timestamp``, ``stream_id``, ``frame_bytes``).  Decoding
 here is data-only: the unpickler refuses every global, so a record that
-names a class or function is rejected without running anything, and the
-decompressed size is capped.  Nothing else of the job runs in Python: the
+names a class or function is rejected without running anything.  Nothing else of the job runs in Python: the
 decoded rows go back to Spark for deduplication, joins and windows.
 """
 
 from __future__ import annotations
 
 import io
-import math
 import pickle
 import zlib
 from collections.abc import Iterator
@@ -27,8 +25,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# Largest decompressed chunk accepted (bytes); larger ones are rejected.
-MAX_CHUNK_BYTES = 64 * 1024 * 1024
+from vidpulse.functions.jsonrec import LATEST_SECONDS, text_of
+
 # Records decoded at a time: bounds the Python copies of frame payloads per worker.
 SLICE_ROWS = 256
 
@@ -54,12 +52,10 @@ class _DataOnlyUnpickler(pickle.Unpickler):
 def _inflate(value: bytes) -> bytes | None:
     d = zlib.decompressobj()
     try:
-        out = d.decompress(value, MAX_CHUNK_BYTES)
+        out = d.decompress(value)
     except zlib.error:
         return None
-    if d.unconsumed_tail or not d.eof:
-        return None
-    return out
+    return out if d.eof else None
 
 
 def load_chunk(value: bytes | None) -> tuple[str | None, object]:
@@ -82,25 +78,20 @@ def _as_bytes(x) -> bytes | None:
     if isinstance(x, (bytes, bytearray, memoryview)):
         return bytes(x)
     if isinstance(x, str):
-        return x.encode("utf-8")
+        return text_of(x).encode("utf-8")
     return None
 
 
 def _as_text(x) -> str | None:
-    if x is None or isinstance(x, str):
-        return x
     if isinstance(x, (bytes, bytearray)):
         return bytes(x).decode("utf-8", "replace")
-    return str(x)
+    return text_of(x)
 
 
 def _sent_micros(x) -> int | None:
     if isinstance(x, bool) or not isinstance(x, (int, float)):
         return None
-    if isinstance(x, float) and not math.isfinite(x):
-        return None
-    us = round(x * 1_000_000)
-    return us if -(2 ** 62) < us < 2 ** 62 else None
+    return round(x * 1_000_000) if abs(x) < LATEST_SECONDS else None
 
 
 def _element(e: dict, with_frame: bool) -> tuple:

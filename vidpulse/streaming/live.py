@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from vidpulse.functions.exprs import round_half_up, ts_from_epoch_seconds
-from vidpulse.functions.jsonrec import chat_classified, lenient_metrics
+from vidpulse.functions.jsonrec import METRIC_STRUCT, chat_classified, lenient_metrics
 from vidpulse.operators import chat as ch
 from vidpulse.operators import frames as fr
 from vidpulse.operators import intervals as iv
@@ -42,6 +42,7 @@ from vidpulse.sources.sinks import ensure_folder, table_exists
 from vidpulse.sources.tables import read_stream
 
 BATCH_COL = "_batch"
+RUN_COL = "_run"
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -50,13 +51,57 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 
 def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: one folder per batch id; a committed batch is not written again."""
+    """foreachBatch writer: one folder per query and batch id; a committed batch is not written again.
+
+    A batch repeated after a stop still runs, without output: its state is
+    saved only by running it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+        target = batch_folder(batch, path, batch_id)
         if table_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            batch.write.mode("overwrite").parquet(target)
+
+    return write
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the running query, which stays with its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def batch_folder(batch: DataFrame, path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{RUN_COL}={query_id(batch)}/{BATCH_COL}={batch_id}"
+
+
+def record_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Like ``batch_sink``, for rows with ``partition`` and ``offset`` that are to be written once.
+
+    Redelivered rows are recognised by what earlier batches wrote, at or
+    above the batch's lowest offsets.  So a row may come at any time, and no
+    watermark drops it.
+    """
+    keys = ["partition", "offset"]
+    write_batch = batch_sink(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, batch_folder(batch, path, batch_id)
+        rows = batch.dropDuplicates(keys).persist()
+        try:
+            lows = rows.groupBy("partition").agg(F.min("offset").alias("low")).collect()
+            if lows and table_exists(spark, path):
+                later = F.lit(False)
+                for r in lows:
+                    later = later | (F.col("partition") == r["partition"]) & (F.col("offset") >= r["low"])
+                seen = (spark.read.schema("partition int, offset long").option("recursiveFileLookup", "true").parquet(path)
+                        .where(later & ~F.col("_metadata.file_path").contains(own.rpartition("/" + RUN_COL)[2] + "/")))
+                write_batch(rows.join(seen.select(*keys), keys, "left_anti"), batch_id)
+            else:
+                write_batch(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     return write
 
@@ -80,17 +125,22 @@ def read_sink_stream(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row a batch sink wrote, with its batch id."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
+    return _written_rows(spark, path, schema).drop("_written")
+
+
+def _written_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    batch = StructField(BATCH_COL, LongType())
     if not table_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+        return spark.createDataFrame([], StructType([*schema.fields, batch, StructField("_written", TimestampType())]))
+    rows = spark.read.schema(StructType([*schema.fields, StructField(RUN_COL, StringType()), batch])).parquet(path)
+    return rows.withColumn("_written", F.col("_metadata.file_modification_time")).drop(RUN_COL)
 
 
 def latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Each key's row from the latest batch of an update-mode sink."""
-    rows = read_batches(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", BATCH_COL)
+    rows = _written_rows(spark, path, schema)
+    w = Window.partitionBy(*keys).orderBy(F.col("_written").desc(), F.col(BATCH_COL).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_written", BATCH_COL)
 
 
 # ---- live stream health --------------------------------------------------------
@@ -103,15 +153,23 @@ HEALTH_SCHEMA = StructType([
 ])
 
 
-def build_live_health(records: DataFrame, delay: str = "10 seconds", duration: str = "30 seconds",
-                      slide: str = "10 seconds") -> DataFrame:
-    """Lenient parse, lateness bound on event time, sliding windows per stream."""
+METRIC_LOG = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()), *METRIC_STRUCT.fields[1:],
+    StructField("event_time", TimestampType()), StructField("ingestion_time", TimestampType()),
+])
+
+
+def build_metric_log(records: DataFrame) -> DataFrame:
+    """Metric records as typed rows, to be written once each by ``record_sink``."""
     parsed = lenient_metrics(records.select("partition", "offset", "log_time", "value"))
-    parsed = parsed.withColumn("event_time", ts_from_epoch_seconds(F.col("timestamp")))
-    parsed = (parsed.withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark(["partition", "offset"])
-              .withColumn("ingestion_time", F.current_timestamp()))
-    agg = mt.sliding_health_agg(parsed, duration, slide, [F.max("ingestion_time").alias("last_ingested_at")])
+    return (parsed.withColumn("event_time", ts_from_epoch_seconds(F.col("timestamp")))
+            .withColumn("ingestion_time", F.current_timestamp()).select(*METRIC_LOG.names))
+
+
+def build_live_health(metrics: DataFrame, delay: str = "10 seconds", duration: str = "30 seconds",
+                      slide: str = "10 seconds") -> DataFrame:
+    """Sliding windows per stream over the metric log; a late row still counts in windows that are open."""
+    agg = mt.sliding_health_agg(metrics.withWatermark("event_time", delay), duration, slide, [F.max("ingestion_time").alias("last_ingested_at")])
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "stream_id", "avg_fps", "max_viewers", "avg_latency", "frames_in_window", "last_ingested_at")
 
@@ -121,8 +179,16 @@ REPLAY = {"availableNow": True}
 
 
 def run_live_health(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None):
-    """The live health job: emits changed windows every 5 s (update mode)."""
-    stream = build_live_health(read_stream(spark, source, "metric_records"))
+    """The live health job: emits changed windows every 5 s (update mode).
+
+    One query writes each metric record once to a log beside the checkpoint,
+    the other, which is returned, windows that log.
+    """
+    log = f"{checkpoint}-log"
+    ensure_folder(spark, log)
+    run_query(build_metric_log(read_stream(spark, source, "metric_records")), record_sink(log),
+              f"{checkpoint}-records", "append", trigger or LIVE_TRIGGER)
+    stream = build_live_health(read_sink_stream(spark, log, METRIC_LOG))
     return run_query(stream, batch_sink(sink), checkpoint, "update", trigger or LIVE_TRIGGER)
 
 
@@ -426,18 +492,17 @@ FEED_SCHEMA = StructType([
 ])
 
 
-def build_live_chat(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Decodable chat objects with their ``partition-offset`` id, redeliveries within ``delay`` dropped."""
+def build_live_chat(records: DataFrame) -> DataFrame:
+    """Decodable chat objects with their ``partition-offset`` id; ``record_sink`` writes each once."""
     rows = ch.live_feed_rows(chat_classified(records.select("partition", "offset", "log_time", "value")))
-    rows = rows.withWatermark("log_time", delay).dropDuplicatesWithinWatermark(["id"])
-    return rows.select("id", "stream_id", "sender", "text", "timestamp")
+    return rows.select("partition", "offset", "id", "stream_id", "sender", "text", "timestamp")
 
 
 def live_chat_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the chat topic through the live feed; each delivered row once."""
     base = work_dir(spark, "live-chat")
     stream = build_live_chat(read_stream(spark, table_glob(tables_dir, "chat_records"), "chat_records"))
-    run_query(stream, batch_sink(f"{base}/feed"), f"{base}/checkpoint")
+    run_query(stream, record_sink(f"{base}/feed"), f"{base}/checkpoint")
     return read_batches(spark, f"{base}/feed", FEED_SCHEMA).drop(BATCH_COL)
 
 

@@ -1,6 +1,7 @@
 """The two table writers: validate a topic and store each valid record once.
 
-Each micro-batch writes four outputs into folders named by its batch id:
+Each micro-batch writes four outputs into folders named by its query and
+batch id, so a query with a new checkpoint adds to what earlier ones stored:
 
 * the stored table's new rows (keys the table does not hold yet),
 * the quarantine (rejected records with their reason),
@@ -27,20 +28,20 @@ from vidpulse.operators import metrics as mt
 from vidpulse.schemas import CHAT_MESSAGES, STREAM_METRICS
 from vidpulse.sources.sinks import table_exists
 from vidpulse.sources.tables import read_stream
-from vidpulse.streaming.live import run_query
+from vidpulse.streaming.live import query_id, run_query
 
 BATCH = "_batch"
 
 
 def read_table_files(spark: SparkSession, path: str, schema: StructType,
-                     defaults: dict[str, object] | None = None, before_batch: int | None = None) -> DataFrame:
+                     defaults: dict[str, object] | None = None, without_batch: str | None = None) -> DataFrame:
     """All rows of a writer's table, old flat files and batch folders alike."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
           .withColumn("_file", F.col("_metadata.file_path")))
-    if before_batch is not None:
-        df = df.filter(~F.col("_file").contains(f"/{BATCH}={before_batch}/"))
+    if without_batch is not None:
+        df = df.filter(~F.col("_file").contains(f"/{BATCH}={without_batch}/"))
     for name, value in (defaults or {}).items():
         df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(schema[name].dataType)))
     return df.drop("_file")
@@ -52,7 +53,7 @@ def ensure_writer_table(spark: SparkSession, path: str, schema: StructType) -> N
         spark.createDataFrame([], schema).write.parquet(f"{path}/{BATCH}=init")
 
 
-def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
+def _overwrite(df: DataFrame, path: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
@@ -80,9 +81,9 @@ def _offset_ranges(batch: DataFrame, partition_col: str, offset_col: str) -> F.C
     return cond
 
 
-def _new_records(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+def _new_records(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: str) -> DataFrame:
     batch = batch.dropDuplicates(["partition", "offset"])
-    seen = read_table_files(spark, ledger, LEDGER, before_batch=batch_id)
+    seen = read_table_files(spark, ledger, LEDGER, without_batch=batch_id)
     cond = _offset_ranges(batch, "partition", "offset")
     if cond is not None:
         seen = seen.filter(cond)
@@ -105,11 +106,12 @@ def writer_sink(spark: SparkSession, base: str, to_rows: Callable[[DataFrame], D
     """
     ledger, quarantine, stats = f"{base}/ledger", f"{base}/quarantine", f"{base}/stats"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
+        batch_id = f"{query_id(batch)}-{number}"
         fresh = _new_records(spark, batch, ledger, batch_id).persist()
         candidates = to_rows(fresh.filter(F.col("reject_reason").isNull())).persist()
         try:
-            stored = read_table_files(spark, table, table_schema, defaults, before_batch=batch_id)
+            stored = read_table_files(spark, table, table_schema, defaults, without_batch=batch_id)
             cond = stored_filter(candidates) if stored_filter else None
             if cond is not None:
                 stored = stored.filter(cond)
@@ -156,8 +158,7 @@ def _metrics_time_range(rows: DataFrame) -> F.Column | None:
                  F.max(F.unix_micros("metrics_timestamp")).alias("hi")).first()
     if r["lo"] is None:
         return None
-    t = F.unix_micros("metrics_timestamp")
-    return (t >= F.lit(r["lo"])) & (t <= F.lit(r["hi"]))
+    return F.col("metrics_timestamp").between(*(F.timestamp_micros(F.lit(t)) for t in (r["lo"], r["hi"])))
 
 
 def run_chat_writer(spark: SparkSession, source: str, table: str, base: str, trigger: dict | None = None):
