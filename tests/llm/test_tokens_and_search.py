@@ -77,14 +77,12 @@ def test_skipping_blocks_loses_nothing():
     for _ in range(200):
         lists = []
         for _ in range(draw.randrange(1, 5)):
-            postings = search.Postings()
-            postings.docs = sorted(draw.sample(range(600), draw.randrange(1, 300)))
-            postings.scores = [draw.random() ** 4 for _ in postings.docs]
-            postings.close()
+            docs = sorted(draw.sample(range(2000), draw.randrange(1, 900)))
+            postings = search.Postings(docs, [draw.random() ** 4 for _ in docs])
             lists.append((postings, draw.random() * 3))
         scores = defaultdict(float)
         for postings, weight in lists:
             for doc, score in zip(postings.docs, postings.scores):
                 scores[doc] += weight * score
-        best = sorted(((s, -d) for d, s in scores.items()), reverse=True)[:7]
-        assert [d for _, d in search.block_max_wand(lists, 7)] == [d for _, d in best]
+        best = sorted(((-s, d) for d, s in scores.items()))[:7]
+        assert [d for _, d in search.block_max_wand(lists, 7, 2000)] == [d for _, d in best]

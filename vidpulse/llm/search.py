@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,9 @@ from vidpulse.session import materialize
 K1, B = 1.2, 0.75
 SHARD_ROWS = 8192
 BLOCK = 64
+FIRST_BLOCKS = 8
 QUERIES_AT_ONCE = 50_000
 WORDS_AT_ONCE = 300_000
-END = 1 << 62
 
 _WORDS = re.compile(r"\w+").findall
 
@@ -65,62 +64,39 @@ def distinctive_queries(docs: DataFrame, frequencies: DataFrame, documents: int,
 
 
 class Postings:
-    """One word's documents in a shard, by number, with the most that a block of them can score."""
+    """One word's documents in a shard, by number, and the most that each block of documents can score."""
 
-    def __init__(self):
-        self.docs: list[int] = []
-        self.scores: list[float] = []
+    def __init__(self, docs: list[int], scores: list[float]):
+        self.docs, self.scores = np.array(docs), np.array(scores)
+        self.block = self.docs // BLOCK
+        starts = np.flatnonzero(np.diff(self.block, prepend=-1))
+        self.blocks, self.tops = self.block[starts], np.maximum.reduceat(self.scores, starts)
 
-    def close(self) -> None:
-        self.tops = [max(self.scores[i:i + BLOCK]) for i in range(0, len(self.scores), BLOCK)]
-        self.top = max(self.tops)
 
+def block_max_wand(lists: list[tuple[Postings, float]], k: int, documents: int) -> list[tuple[float, int]]:
+    """The ``k`` best ``(score, document)`` of a shard; equal scores prefer lower numbers.
 
-def block_max_wand(lists: list[tuple[Postings, float]], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best ``(score, -document)`` of a shard; equal scores prefer lower numbers.
-
-    Lists stand at their next document, in that order.  The pivot is the
-    first document at which the lists' highest scores could beat the k-th
-    best; if its blocks cannot, the lists skip to the nearest block's end.
+    The words' highest scores in a block add up to the most that any of its
+    documents can reach.  The most promising blocks are scored first.  Of the
+    others only those are scored that can reach the k-th best so far.
     """
-    best: list[tuple[float, int]] = []
-    cursors = [[p.docs[0], 0, p, weight] for p, weight in lists]
-    while cursors:
-        cursors.sort(key=lambda c: c[0])
-        least = best[0][0] if len(best) == k else -1.0
-        bound = 0.0
-        for at, (pivot, _, postings, weight) in enumerate(cursors):
-            bound += weight * postings.top
-            if bound > least:
-                break
-        else:
-            break
-        while at + 1 < len(cursors) and cursors[at + 1][0] == pivot:
-            at += 1
-        reach, blocks = 0.0, []
-        for cursor in cursors[:at + 1]:
-            block = (cursor[1] if cursor[0] == pivot else bisect_left(cursor[2].docs, pivot, cursor[1])) // BLOCK
-            if block < len(cursor[2].tops):
-                reach += cursor[3] * cursor[2].tops[block]
-                blocks.append(cursor[2].docs[min((block + 1) * BLOCK, len(cursor[2].docs)) - 1] + 1)
-        if reach > least:
-            target = pivot
-            if cursors[0][0] == pivot:
-                score = math.fsum(c[3] * c[2].scores[c[1]] for c in cursors[:at + 1])
-                if len(best) < k:
-                    heapq.heappush(best, (score, -pivot))
-                else:
-                    heapq.heappushpop(best, (score, -pivot))
-                target = pivot + 1
-        else:
-            following = cursors[at + 1][0] if at + 1 < len(cursors) else END
-            target = max(pivot + 1, min(*blocks, following)) if blocks else pivot + 1
-        for cursor in cursors[:at + 1]:
-            if cursor[0] < target:
-                cursor[1] = bisect_left(cursor[2].docs, target, cursor[1])
-                cursor[0] = cursor[2].docs[cursor[1]] if cursor[1] < len(cursor[2].docs) else END
-        cursors = [c for c in cursors if c[0] != END]
-    return sorted(best, reverse=True)
+    reach = np.zeros(-(-documents // BLOCK))
+    for postings, weight in lists:
+        reach[postings.blocks] += weight * postings.tops
+    reach *= 1 + 1e-9  # sums may be rounded differently
+    scores = np.zeros(documents)
+    left, least = reach > 0, 0.0
+    promising = np.sort(reach)[-FIRST_BLOCKS:][0]
+    for bound in (promising, None):
+        chosen = left & (reach >= (least if bound is None else bound))
+        for postings, weight in lists:
+            at = chosen[postings.block]
+            scores[postings.docs[at]] += weight * postings.scores[at]
+        left &= ~chosen
+        least = np.partition(scores, -k)[-k] if documents > k else 0.0
+    found = np.flatnonzero((scores >= least) & (scores > 0))
+    best = found[np.argsort(-scores[found], kind="stable")[:k]]
+    return list(zip(scores[best].tolist(), best.tolist()))
 
 
 def _search_shards(queries, average: float, k: int):
@@ -129,21 +105,20 @@ def _search_shards(queries, average: float, k: int):
         wanted = {word for _, words, _ in asked for word in words}
         for shard in _shards(frames):
             shard = shard.sort_values("doc_id")
-            index: dict[str, Postings] = {}
+            found: dict[str, tuple[list, list]] = {}
             for number, text in enumerate(shard["text"]):
                 words = words_of(text)
                 norm = K1 * (1 - B + B * len(words) / average)
                 for word, tf in Counter(filter(wanted.__contains__, words)).items():
-                    postings = index.setdefault(word, Postings())
-                    postings.docs.append(number)
-                    postings.scores.append(tf * (K1 + 1) / (tf + norm))
-            for postings in index.values():
-                postings.close()
+                    numbers, scores = found.setdefault(word, ([], []))
+                    numbers.append(number)
+                    scores.append(tf * (K1 + 1) / (tf + norm))
+            index = {word: Postings(*lists) for word, lists in found.items()}
             ids = shard["doc_id"].tolist()
             rows = []
             for query, words, weights in asked:
                 if lists := [(index[w], x) for w, x in zip(words, weights) if w in index]:
-                    rows += [(query, ids[-number], score) for score, number in block_max_wand(lists, k)]
+                    rows += [(query, ids[number], score) for score, number in block_max_wand(lists, k, len(ids))]
             yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
 
     return search
