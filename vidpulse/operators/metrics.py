@@ -199,6 +199,28 @@ def latency_anomalies(rows: DataFrame, min_rows: int = 10, sigmas: float = 3.0)
                       ((F.col("average_latency_ms") - F.col("stream_mean")) / F.col("stream_sd")).alias("z"))
 
 
+def replay_consistency(topic: DataFrame, replay: DataFrame) -> DataFrame:
+    """Metric rows of two runs over one video topic, paired by stream and tick, with the measures that differ.
+
+    Both sides are rows of :func:`metric_rows`.  ``status`` is ``same``,
+    ``drift``, ``topic_only`` or ``replay_only``; differences are replay
+    minus topic, and null where a side has no such row.
+    """
+    keys = ["stream_id", "metrics_timestamp"]
+    both = (topic.select(*keys, F.struct(*MEASURES).alias("t"))
+            .join(replay.select(*keys, F.struct(*MEASURES).alias("r")), keys, "full"))
+    paired = F.col("t").isNotNull() & F.col("r").isNotNull()
+    differing = F.array(*(F.when(~F.col(f"t.{m}").eqNullSafe(F.col(f"r.{m}")), F.lit(m)) for m in MEASURES))
+    drifted = F.when(paired, F.array_join(differing, ","))
+    diff = lambda m, kind: F.col(f"r.{m}").cast(kind) - F.col(f"t.{m}").cast(kind)
+    return both.select(
+        *keys,
+        F.when(F.col("r").isNull(), "topic_only").when(F.col("t").isNull(), "replay_only")
+        .when(drifted == "", "same").otherwise("drift").alias("status"),
+        drifted.alias("drifted"), diff("frame_count", "bigint").alias("frame_count_diff"),
+        diff("viewer_count", "bigint").alias("viewer_count_diff"), diff("average_latency_ms", "double").alias("latency_diff_ms"))
+
+
 UPSERT_COLUMNS = ["origin", "stored_id", "stream_id", "metrics_timestamp", *MEASURES]
 
 

@@ -73,6 +73,20 @@ def running_agg(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return joined.withColumn(out, combine).drop("_v", "_local", "_base", _BLK)
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column],
+                 block: Column) -> DataFrame:
+    """Add a running sum per ``keys`` in ``order`` for each of ``values``, all from one window."""
+    keys = _names(keys)
+    base = df.withColumn(_BLK, block)
+    w_local = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_blk = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = base.groupBy(*keys, _BLK).agg(*(F.sum(v).alias(f"_{n}") for n, v in values.items()))
+    bases = totals.select(*keys, _BLK, *(F.coalesce(F.sum(f"_{n}").over(w_blk), F.lit(0)).alias(f"_base_{n}") for n in values))
+    local = base.select("*", *(F.coalesce(F.sum(v).over(w_local), F.lit(0)).alias(f"_local_{n}") for n, v in values.items()))
+    joined = _join_on(local, _renamed(bases, keys + [_BLK]), keys + [_BLK])
+    return joined.select(*df.columns, *((F.col(f"_base_{n}") + F.col(f"_local_{n}")).alias(n) for n in values))
+
+
 def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
               out: str = "_idx") -> DataFrame:
     """Add ``out`` = 1-based position of each row within its key in ``order``."""

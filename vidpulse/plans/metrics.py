@@ -76,6 +76,12 @@ def latency_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.latency_anomalies(metric_rows(spark, tables_dir))
 
 
+def metrics_replay_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interval metrics of a replay against those first published, to catch consumer drift."""
+    replay = mt.metric_rows(mt.validated_metrics(read_table(spark, tables_dir, "replay_metric_records")))
+    return mt.replay_consistency(metric_rows(spark, tables_dir), replay)
+
+
 def metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored metrics plus new valid records whose natural key it lacks."""
     return mt.metrics_upsert(metric_rows(spark, tables_dir), _stored(spark, tables_dir))

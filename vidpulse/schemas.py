@@ -75,6 +75,7 @@ CONTROL_EVENTS = _s(
 TABLES: dict[str, StructType] = {
     "video_records": VIDEO_RECORDS,
     "metric_records": JSON_RECORDS,
+    "replay_metric_records": JSON_RECORDS,
     "chat_records": JSON_RECORDS,
     "stream_metrics": STREAM_METRICS,
     "chat_messages": CHAT_MESSAGES,
