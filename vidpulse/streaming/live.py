@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -371,40 +370,61 @@ ALERT_SCHEMA = StructType([
     StructField("stream_id", StringType()), StructField("stall_start", TimestampType()),
     StructField("alert_at", TimestampType()), StructField("cleared_at", TimestampType()),
 ])
-ALERT_STATE = StructType([StructField("last_us", LongType()), StructField("alerted", BooleanType())])
+ALERT_STATE = StructType([StructField("spans", StringType())])
+MARK_SCHEMA = StructType([StructField("log", StringType()), StructField("t", TimestampType())])
+
+
+def mark_read(spark: SparkSession, marks: str, at_us: int, *logs: str) -> None:
+    """Note in the folder ``marks`` that ``logs`` hold nothing more from before ``at_us``.
+
+    A live job waits for the slowest of its logs.  A mark moves on a log that
+    is quiet, or has ended.
+    """
+    rows = spark.createDataFrame([(log, at_us) for log in logs], "log string, us long")
+    rows.select("log", F.timestamp_micros("us").alias("t")).write.mode("append").parquet(marks)
 
 
 def _stall_alerts(threshold_us: int, clock: str = "event"):
+    """Per stream: spans of frames without a stall, as ``[first, last, told]``, until no late frame can change them.
+
+    ``told`` is what was last reported of the stall after the span: 0 nothing,
+    -1 that it began, else when it ended.
+    """
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        sid = key[0]
-        out = []
-        if state.hasTimedOut:
-            last_us, _ = state.get
-            out.append((sid, last_us, last_us + threshold_us, None))
-            state.update((last_us, True))
-            yield _alert_frame(out)
+        times = [[int(t), int(t), 0] for pdf in pdfs for t in pdf["_t"]]
+        if key[0] is None:
             return
-        last_us, alerted = state.get if state.exists else (None, False)
-        rows = pd.concat(list(pdfs))
-        times = sorted(int(t) for t in rows["_t"])
-        for t in times:
-            if last_us is not None and t - last_us > threshold_us:
-                out.append((sid, last_us, last_us + threshold_us, t))
-            last_us = t
-            alerted = False
-        state.update((last_us, alerted))
+        spans: list[list[int]] = []
+        for first, last, told in sorted((json.loads(state.get[0]) if state.exists else []) + times):
+            if not spans or first - spans[-1][1] > threshold_us:
+                spans.append([first, last, told])
+            elif last > spans[-1][1]:
+                spans[-1][1:] = [last, told]
+        if clock == "event":
+            read_to = state.getCurrentWatermarkMs() * 1000
+        else:
+            read_to = spans[-1][1] + threshold_us + 2000 if state.hasTimedOut else spans[-1][0]
+        out, due = [], []
+        for span, following in zip(spans, [*spans[1:], None]):
+            ended = following[0] if following else -1
+            deadline = span[1] + threshold_us + (0 if following else 1001)  # watermarks are whole milliseconds
+            if span[2] == ended:
+                continue
+            if deadline <= read_to:
+                out.append((key[0], span[1], span[1] + threshold_us, ended if following else None))
+                span[2] = ended
+            else:
+                due.append(deadline)
+        while len(spans) > 1 and spans[1][0] <= read_to:
+            del spans[0]
+        state.update((json.dumps(spans),))
         if clock == "processing":
-            state.setTimeoutDuration(threshold_us // 1000)
+            if not state.hasTimedOut:
+                state.setTimeoutDuration(threshold_us // 1000)
+        elif due:
+            state.setTimeoutTimestamp(max(min(due), read_to) // 1000 + 1)
+        if out:
             yield _alert_frame(out)
-            return
-        deadline_ms = (last_us + threshold_us) // 1000
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0 and deadline_ms < watermark:
-            out.append((sid, last_us, last_us + threshold_us, None))
-            state.update((last_us, True))
-        else:
-            state.setTimeoutTimestamp(deadline_ms)
-        yield _alert_frame(out)
 
     return fn
 
@@ -417,39 +437,63 @@ def _alert_frame(out: list[tuple]) -> pd.DataFrame:
                         columns=["stream_id", "stall_start", "alert_at", "cleared_at"])
 
 
-def build_stall_alerts(records: DataFrame, threshold_us: int = 5_000_000, clock: str = "event") -> DataFrame:
+def build_stall_alerts(records: DataFrame, marks: DataFrame | None = None, threshold_us: int = 5_000_000,
+                       clock: str = "event", delay: str = "10 seconds") -> DataFrame:
     """Alert when a stream has been silent past the threshold; clear on its next frame.
 
-    ``clock="event"`` raises an alert once the receive-time watermark (the
-    newest frame of any stream) passes the deadline, which is exact on
-    replays.  ``clock="processing"`` raises it after the threshold of wall
-    clock without a frame, so a platform where every stream is silent is
-    still alerted; the alert row carries the same event-time fields.
+    ``clock="event"`` raises an alert once frames ``delay`` after the deadline
+    have been read, of any stream, or ``marks`` say so: a frame that comes up
+    to ``delay`` behind others raises no false alert.  An alert is reported
+    again when it is cleared.  ``clock="processing"`` raises it after the
+    threshold of wall clock without a frame, so a platform where every stream
+    is silent is still alerted; the alert row carries the same event-time fields.
     """
     decoded = decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
                                            "processing_us"), mode="first", with_frame=False)
-    frames = fr.frames_from_decoded(decoded).select("stream_id", "received_at",
-                                                    F.unix_micros("received_at").alias("_t"))
+    frames = fr.frames_from_decoded(decoded).select("stream_id", "received_at")
+    if marks is not None:
+        frames = frames.unionByName(marks.select(F.col("t").alias("received_at")), allowMissingColumns=True)
     if clock == "event":
-        frames = frames.withWatermark("received_at", "0 seconds")
+        frames = frames.withWatermark("received_at", delay)
         timeout = GroupStateTimeout.EventTimeTimeout
     else:
         timeout = GroupStateTimeout.ProcessingTimeTimeout
-    return frames.groupBy("stream_id").applyInPandasWithState(
+    return frames.withColumn("_t", F.unix_micros("received_at")).groupBy("stream_id").applyInPandasWithState(
         _stall_alerts(threshold_us, clock), ALERT_SCHEMA, ALERT_STATE, "append", timeout)
 
 
+def _newest_event_us(query, delay_s: int) -> int | None:
+    """The newest event time that a stopped query has read, in whole milliseconds rounded up."""
+    times = [p["eventTime"] for p in query.recentProgress if p["eventTime"]]
+    newest = [pd.Timestamp(t["max"]) for t in times if "max" in t]
+    newest += [pd.Timestamp(t["watermark"]) + pd.Timedelta(seconds=delay_s) for t in times if not t["watermark"].startswith("1970")]
+    return max(newest).value // 1000 + 1000 if newest else None
+
+
 def run_stall_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
-                     clock: str = "event"):
-    """The stall alerter over a video log folder, with its checkpoint and sink."""
-    return run_query(build_stall_alerts(read_stream(spark, source, "video_records"), clock=clock),
-                     batch_sink(f"{base}/alerts"), f"{base}/checkpoint", "append", trigger)
+                     clock: str = "event", close: bool = False, files_per_trigger: int | None = None):
+    """The stall alerter over a video log folder, with its checkpoint and sink.
+
+    With ``close`` the log has ended: its last ten seconds are judged too.
+    """
+    ensure_folder(spark, f"{base}/marks")
+
+    def run():
+        marks = read_sink_stream(spark, f"{base}/marks", MARK_SCHEMA)
+        stream = build_stall_alerts(read_stream(spark, source, "video_records", files_per_trigger), marks, clock=clock)
+        return run_query(stream, batch_sink(f"{base}/alerts"), f"{base}/checkpoint", "append", trigger)
+
+    query = run()
+    if close and (newest := _newest_event_us(query, 10)):
+        mark_read(spark, f"{base}/marks", newest + 10_000_000, "frames")
+        query = run()
+    return query
 
 
 def live_stall_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the video log through the stall alerter; the last state of each alert."""
     base = work_dir(spark, "live-stalls")
-    run_stall_alerts(spark, table_glob(tables_dir, "video_records"), base)
+    run_stall_alerts(spark, table_glob(tables_dir, "video_records"), base, close=True)
     return latest_versions(spark, f"{base}/alerts", ALERT_SCHEMA, ["stream_id", "stall_start"])
 
 
@@ -581,7 +625,6 @@ INTERVAL_SCHEMA = StructType([
     StructField("kafka_partition", IntegerType()), StructField("latency_stddev_ms", DoubleType()),
 ])
 INTERVAL_STATE = StructType([StructField("state", StringType())])
-END_MARKER = "end"
 
 
 def _half_up(x: float, places: int) -> float:
@@ -646,6 +689,8 @@ def _emit_ready(st: dict, sid: str, watermark_us: int, interval_us: int, samples
 def _interval_state(interval_us: int, samples: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         sid = key[0]
+        if sid is None:
+            return
         st = json.loads(state.get[0]) if state.exists else {
             "origin": None, "first_t": None, "last": None, "lat": [], "frames": [], "views": [], "base": 0}
         if not state.hasTimedOut:
@@ -659,32 +704,28 @@ def _interval_state(interval_us: int, samples: int):
                         proc = None if pd.isna(r.processing_us) else int(r.processing_us)
                         st["frames"].append([int(r.t_us), int(r.offset), int(r.partition), float(r.latency_ms),
                                              proc, int(r.frame_bytes)])
-                    elif r.kind == "viewer":
-                        st["views"].append([int(r.t_us), int(r.delta)])
                     else:
-                        continue
+                        st["views"].append([int(r.t_us), int(r.delta)])
                     if r.kind == "frame" or int(r.delta) >= 0:
                         st["first_t"] = int(r.t_us) if st["first_t"] is None else min(st["first_t"], int(r.t_us))
-        if sid is None:
-            state.remove()
-            yield pd.DataFrame([], columns=[f.name for f in INTERVAL_SCHEMA.fields])
-            return
         wm_ms = state.getCurrentWatermarkMs()
-        out = _emit_ready(st, sid, wm_ms * 1000 if wm_ms > 0 else -(2 ** 62), interval_us, samples) \
-            if st["frames"] else []
-        if not st["frames"]:
-            st["next"] = None
+        out = _emit_ready(st, sid, wm_ms * 1000 if wm_ms > 0 else -(2 ** 62), interval_us, samples)
         state.update((json.dumps(st),))
-        if st.get("next") is not None:
+        if st["next"] is not None:
             state.setTimeoutTimestamp(max(st["next"] // 1000 - 1, wm_ms + 1))
-        yield pd.DataFrame(out, columns=[f.name for f in INTERVAL_SCHEMA.fields])
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in INTERVAL_SCHEMA.fields])
 
     return fn
 
 
-def build_live_intervals(frames_records: DataFrame, deltas: DataFrame, control: DataFrame,
+def build_live_intervals(frames_records: DataFrame, deltas: DataFrame, marks: DataFrame,
                          delay: str = "10 seconds", interval_us: int = 5_000_000, samples: int = 30) -> DataFrame:
-    """Per-stream keyed state over frames and viewer deltas; a record per tick as the watermark passes it."""
+    """Per-stream keyed state over frames and viewer deltas; a record per tick once both logs have passed it.
+
+    Each log has a watermark of its own and the lower one counts, so either
+    may be read ahead.  ``marks`` move on a log that is quiet (``mark_read``).
+    """
     decoded = decode_chunks(frames_records.select("partition", "offset", "value", "log_time", "received_at",
                                                   "processing_us"), mode="first", with_frame=False)
     f = fr.frames_from_decoded(decoded).select(
@@ -696,20 +737,13 @@ def build_live_intervals(frames_records: DataFrame, deltas: DataFrame, control:
         F.unix_micros("event_time").alias("t_us"), F.col("seq").alias("offset"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("double").alias("latency_ms"),
         F.lit(None).cast("bigint").alias("processing_us"), F.lit(None).cast("bigint").alias("frame_bytes"), "delta")
-    c = control.select(*[F.col(x.name) for x in LIVE_INPUT.fields])
-    both = f.unionByName(v).unionByName(c).withWatermark("t", delay)
-    return both.groupBy("stream_id").applyInPandasWithState(
+    read = lambda log: marks.where(F.col("log") == log).select("t")
+    both = [rows.unionByName(read(log), allowMissingColumns=True).withWatermark("t", delay) for rows, log in ((f, "frames"), (v, "viewers"))]
+    return both[0].unionByName(both[1]).groupBy("stream_id").applyInPandasWithState(
         _interval_state(interval_us, samples), INTERVAL_SCHEMA, INTERVAL_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
-def close_input(spark: SparkSession, control_dir: str, at_us: int) -> None:
-    """Write the end-of-input marker: an event far past the data moves the watermark over every tick."""
-    row = [(None, END_MARKER, None, at_us, None, None, None, None, None, None)]
-    marker = spark.createDataFrame(row, LIVE_INPUT).withColumn("t", F.timestamp_micros("t_us"))
-    marker.write.mode("append").parquet(control_dir)
-
-
 def intervals_sink(path: str, publish_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """Write each batch's interval records, and the same records as keyed JSON when asked."""
     records = batch_sink(path)
@@ -723,27 +757,29 @@ def intervals_sink(path: str, publish_path: str | None = None) -> Callable[[Data
     return write
 
 
-def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: str, base: str,
-                       close: bool = False, trigger: dict | None = None, publish_path: str | None = None) -> None:
+def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: str, base: str, close: bool = False,
+                       trigger: dict | None = None, publish_path: str | None = None, files_per_trigger: int | None = None) -> None:
     """The consumer's live metrics: session state resolves disconnects, stream state emits ticks.
 
     Records go to ``<base>/intervals``; with ``publish_path`` they are also
-    published as JSON metric records keyed by stream, nulls written.
+    published as JSON metric records keyed by stream, nulls written.  With
+    ``close`` both logs have ended and every remaining tick is emitted.
     """
-    ensure_folder(spark, f"{base}/deltas")
-    run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events")),
+    for folder in ("deltas", "marks", "intervals"):
+        ensure_folder(spark, f"{base}/{folder}")
+    run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events", files_per_trigger)),
               batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions", "append", trigger)
-    control_dir = f"{base}/control"
-    if not table_exists(spark, control_dir):
-        spark.createDataFrame([], LIVE_INPUT).write.parquet(control_dir)
-    deltas = read_sink_stream(spark, f"{base}/deltas", DELTA_SCHEMA)
-    control = spark.readStream.schema(LIVE_INPUT).parquet(control_dir)
-    stream = build_live_intervals(read_stream(spark, video_source, "video_records"), deltas, control)
-    sink = intervals_sink(f"{base}/intervals", publish_path)
-    run_query(stream, sink, f"{base}/checkpoint-intervals", "append", trigger)
+
+    def run():
+        stream = build_live_intervals(read_stream(spark, video_source, "video_records", files_per_trigger),
+                                      read_sink_stream(spark, f"{base}/deltas", DELTA_SCHEMA),
+                                      read_sink_stream(spark, f"{base}/marks", MARK_SCHEMA))
+        run_query(stream, intervals_sink(f"{base}/intervals", publish_path), f"{base}/checkpoint-intervals", "append", trigger)
+
+    run()
     if close:
-        close_input(spark, control_dir, 2 ** 62 // 1000)
-        run_query(stream, sink, f"{base}/checkpoint-intervals", "append", trigger)
+        mark_read(spark, f"{base}/marks", 2 ** 62 // 1000, "frames", "viewers")
+        run()
 
 
 def live_interval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -752,3 +788,28 @@ def live_interval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_live_intervals(spark, table_glob(tables_dir, "video_records"), table_glob(tables_dir, "viewer_events"),
                        base, close=True)
     return read_batches(spark, f"{base}/intervals", INTERVAL_SCHEMA).drop(BATCH_COL)
+
+
+# ---- live video health -----------------------------------------------------------
+
+VIDEO_HEALTH_SCHEMA = StructType(HEALTH_SCHEMA.fields[:-1])
+
+
+def run_live_video_health(spark: SparkSession, video_source: str, viewer_source: str, base: str, close: bool = False,
+                          trigger: dict | None = None, files_per_trigger: int | None = None) -> None:
+    """The whole monitoring path: logs to interval metrics, published as JSON, to sliding windows in ``<base>/health``.
+
+    Ticks are emitted in order of event time, give or take a batch, so the
+    windows lose none.
+    """
+    run_live_intervals(spark, video_source, viewer_source, base, close, trigger, f"{base}/published", files_per_trigger)
+    ticks = read_sink_stream(spark, f"{base}/intervals", INTERVAL_SCHEMA).withColumnRenamed("tick", "event_time")
+    windows = build_live_health(ticks.withColumn("ingestion_time", F.current_timestamp())).drop("last_ingested_at")
+    run_query(windows, batch_sink(f"{base}/health"), f"{base}/checkpoint-health", "update", trigger)
+
+
+def live_video_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the video and viewer logs through the monitoring path; the last version of each window."""
+    base = work_dir(spark, "live-video-health")
+    run_live_video_health(spark, table_glob(tables_dir, "video_records"), table_glob(tables_dir, "viewer_events"), base, close=True)
+    return latest_versions(spark, f"{base}/health", VIDEO_HEALTH_SCHEMA, ["window_start", "stream_id"])
