@@ -55,7 +55,9 @@ def brute_force(docs, k, terms):
         yield query, sorted(scores.values(), reverse=True)[:k]
 
 
-def test_search_is_exact(spark):
+@pytest.mark.parametrize("shard_rows", [search.SHARD_ROWS, 20])
+def test_search_is_exact(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(search, "SHARD_ROWS", shard_rows)
     draw = random.Random(8)
     vocabulary = PROSE.split() + [f"w{i}" for i in range(150)]
     docs = {i: " ".join(draw.choices(vocabulary, k=draw.randrange(1, 60))) for i in range(700)}

@@ -17,6 +17,7 @@ from vidpulse.session import materialize
 
 K1, B = 1.2, 0.75
 SHARD_ROWS = 8192
+ROUND_GROWTH = 4
 BLOCK = 64
 FIRST_BLOCKS = 8
 QUERIES_AT_ONCE = 50_000
@@ -71,21 +72,24 @@ class Postings:
         self.block = self.docs // BLOCK
         starts = np.flatnonzero(np.diff(self.block, prepend=-1))
         self.blocks, self.tops = self.block[starts], np.maximum.reduceat(self.scores, starts)
+        self.top = float(self.tops.max())
 
 
-def block_max_wand(lists: list[tuple[Postings, float]], k: int, documents: int) -> list[tuple[float, int]]:
-    """The ``k`` best ``(score, document)`` of a shard; equal scores prefer lower numbers.
+def block_max_wand(lists: list[tuple[Postings, float]], k: int, documents: int, least: float = 0.0) -> list[tuple[float, int]]:
+    """The ``k`` best ``(score, document)`` of a shard that reach ``least``; equal scores prefer lower numbers.
 
     The words' highest scores in a block add up to the most that any of its
     documents can reach.  The most promising blocks are scored first.  Of the
     others only those are scored that can reach the k-th best so far.
     """
+    if sum(weight * postings.top for postings, weight in lists) * (1 + 1e-9) < least:
+        return []
     reach = np.zeros(-(-documents // BLOCK))
     for postings, weight in lists:
         reach[postings.blocks] += weight * postings.tops
     reach *= 1 + 1e-9  # sums may be rounded differently
     scores = np.zeros(documents)
-    left, least = reach > 0, 0.0
+    left = (reach > 0) & (reach >= least)
     promising = np.sort(reach)[-FIRST_BLOCKS:][0]
     for bound in (promising, None):
         chosen = left & (reach >= (least if bound is None else bound))
@@ -93,7 +97,7 @@ def block_max_wand(lists: list[tuple[Postings, float]], k: int, documents: int)
             at = chosen[postings.block]
             scores[postings.docs[at]] += weight * postings.scores[at]
         left &= ~chosen
-        least = np.partition(scores, -k)[-k] if documents > k else 0.0
+        least = max(least, np.partition(scores, -k)[-k] if documents > k else 0.0)
     found = np.flatnonzero((scores >= least) & (scores > 0))
     best = found[np.argsort(-scores[found], kind="stable")[:k]]
     return list(zip(scores[best].tolist(), best.tolist()))
@@ -102,7 +106,7 @@ def block_max_wand(lists: list[tuple[Postings, float]], k: int, documents: int)
 def _search_shards(queries, average: float, k: int):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = queries.value
-        wanted = {word for _, words, _ in asked for word in words}
+        wanted = {word for _, words, _, _ in asked for word in words}
         for shard in _shards(frames):
             shard = shard.sort_values("doc_id")
             found: dict[str, tuple[list, list]] = {}
@@ -116,9 +120,9 @@ def _search_shards(queries, average: float, k: int):
             index = {word: Postings(*lists) for word, lists in found.items()}
             ids = shard["doc_id"].tolist()
             rows = []
-            for query, words, weights in asked:
+            for query, words, weights, least in asked:
                 if lists := [(index[w], x) for w, x in zip(words, weights) if w in index]:
-                    rows += [(query, ids[number], score) for score, number in block_max_wand(lists, k, len(ids))]
+                    rows += [(query, ids[number], score) for score, number in block_max_wand(lists, k, len(ids), least)]
             yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
 
     return search
@@ -135,16 +139,34 @@ def _shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held)
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _rounds(docs: DataFrame, documents: int) -> list[DataFrame]:
+    """``docs`` in parts by a hash of their id: one shard, then each time three times all before."""
+    place = F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(1 << 30))
+    rounds, start, size = [], 0, SHARD_ROWS
+    while size * 2 < documents:
+        end = int((1 << 30) * size / documents)
+        rounds.append(docs.where((place >= start) & (place < end)).repartition(max(1, round((end - start) / (1 << 30) * documents / SHARD_ROWS))))
+        start, size = end, size * ROUND_GROWTH
+    return [*rounds, docs.where(place >= start)]
+
+
 def similar_documents(docs: DataFrame, asking: DataFrame, k: int = 10, terms: int = 8) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best documents for each one of ``asking``, by BM25.
 
     A query is the ``terms`` most distinctive words of a document's whole
     text.  Each shard of ``docs`` is indexed for the queries' words and
     searched for its own ``k`` best; as scores use the statistics of all
-    documents, the best of those are the best of all.  Ties go to the smaller
-    id.  Queries go to the shards 50,000 at a time, whatever their number.
-    Rows without an id are neither asked for nor found; a document whose
-    words nobody else has, or none, finds nothing.
+    documents, the best of those are the best of all.  Shards are searched in
+    rounds that grow: each returns only what reaches a query's k-th best score
+    of the rounds before, so a query's results don't multiply with the shards.
+    Ties go to the smaller id.  Queries go to the shards 50,000 at a time,
+    whatever their number.  Rows without an id are neither asked for nor
+    found; a document whose words nobody else has, or none, finds nothing.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -155,13 +177,21 @@ def similar_documents(docs: DataFrame, asking: DataFrame, k: int = 10, terms: in
     queries = materialize(distinctive_queries(asking.where("doc_id is not null"), frequencies.where("word <> ''"), documents, terms)
                           .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(1 << 20))), "queries")
     parts = max(1, math.ceil(queries.count() / QUERIES_AT_ONCE * 1.1))
-    found = []
+    results = []
     for part in range(parts):
-        asked = [tuple(q) for q in queries.where(F.col("part") % parts == part).select("query_id", "words", "weights").toLocalIterator()]
-        search = _search_shards(spark.sparkContext.broadcast(asked), average, k)
-        found.append(materialize(docs.mapInPandas(search, "query_id long, doc_id long, score double"), "shard-results"))
-    merged = found[0]
-    for more in found[1:]:
+        asked = queries.where(F.col("part") % parts == part).select("query_id", "words", "weights")
+        best = None
+        for shards in _rounds(docs, documents):
+            if best is None:
+                known = asked.withColumn("least", F.lit(0.0))
+            else:
+                least = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+                known = asked.join(least, "query_id", "left").fillna(0.0, ["least"])
+            sent = spark.sparkContext.broadcast([tuple(q) for q in known.toLocalIterator()])
+            found = shards.mapInPandas(_search_shards(sent, average, k), "query_id long, doc_id long, score double")
+            best = materialize(_best(found if best is None else found.union(best.drop("rank")), k), "best-found")
+        results.append(best)
+    merged = results[0]
+    for more in results[1:]:
         merged = merged.union(more)
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return merged.select("query_id", "rank", "doc_id", "score")
