@@ -32,7 +32,7 @@ def _j(**kw):
 
 def test_chat_rules_one_change_each(spark):
     # Made-up chat records for the test; each case corrupts one thing on purpose.
-    base = dict(stream_id="s", sender="User_abcdef", text="hi", timestamp=1744873112.388)
+    base = dict(stream_id="s", sender="User_abcdef", text="a made-up line", timestamp=52.25)
     cases = [
         (b"", "empty"), (None, "empty"), (b"\xff", "bad_utf8"), (b"{bad", "bad_json"),
         (_j(sender="User_made01", text="no room named", timestamp=12.5), "no_stream_id"),

@@ -45,6 +45,14 @@ def test_print_batch_report(spark, sf01, capsys):
     assert "stream_metrics rows: 404" in out and "overall_avg_fps" in out and "hourly_avg_fps" in out
 
 
+def test_batch_report_is_written_whole(spark, sf01):
+    base = work_dir(spark, "report")
+    jobs.print_batch_report(spark, sf01, rows=1, target=base)
+    stored = read_table(spark, sf01, "stream_metrics")
+    assert spark.read.parquet(f"{base}/streams").count() == mt.stream_summary(stored).count() > 1
+    assert spark.read.parquet(f"{base}/hours").count() == mt.hourly_summary(stored).count() > 1
+
+
 def test_write_presence_twice_and_published_chat_validates(spark, sf01):
     from pyspark.sql import functions as F
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions.exprs import bucket_index, floor_div, micros, seconds_between, utc_day, utc_hour
+from vidpulse.functions.exprs import floor_div, micros, seconds_between, utc_day, utc_hour
 from vidpulse.operators import sequence as seq
 from vidpulse.session import materialize
 
@@ -201,11 +201,6 @@ def first_join(presence: DataFrame) -> DataFrame:
     return presence.groupBy("stream_id").agg(F.min("joined_at").alias("first_join"))
 
 
-def bucket_hour(ts: str) -> F.Column:
-    """Index of the epoch-aligned hour holding ``ts``."""
-    return bucket_index(ts, HOUR_US)
-
-
 # Reference SQL (DuckDB) for presence and the reports built on it.
 PRESENCE_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM viewer_events),

@@ -19,13 +19,16 @@ from vidpulse.sources.sinks import append_new, write_records, write_report
 from vidpulse.sources.tables import read_table
 
 
-def print_batch_report(spark: SparkSession, tables_dir: str, rows: int = 20) -> None:
-    """The batch report job: the stored table's size and schema, then both reports, untruncated."""
+def print_batch_report(spark: SparkSession, tables_dir: str, rows: int = 20, target: str | None = None) -> None:
+    """The batch report job: the stored table's size and schema, then the first rows of both reports.
+
+    The whole reports go to ``<target>/streams`` and ``<target>/hours``.
+    """
     stored = read_table(spark, tables_dir, "stream_metrics")
     print(f"stream_metrics rows: {stored.count()}")
     stored.printSchema()
-    write_report(mt.stream_summary(stored), rows)
-    write_report(mt.hourly_summary(stored), rows)
+    for name, report in (("streams", mt.stream_summary(stored)), ("hours", mt.hourly_summary(stored))):
+        write_report(report, rows, f"{target}/{name}" if target else None)
 
 
 def write_frames(spark: SparkSession, tables_dir: str, frames_path: str, quarantine_path: str) -> None:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -90,15 +89,3 @@ FRAMES = _s(
     ("sent_at", TimestampType()), ("received_at", TimestampType()), ("latency_ms", DoubleType()),
     ("frame_bytes", LongType()), ("processing_us", LongType()), ("frame", BinaryType()),
 )
-
-# The 12 fields of an interval metrics record, under their wire names.
-METRIC_FIELDS: list[tuple[str, object]] = [
-    ("stream_id", StringType()), ("timestamp", DoubleType()), ("interval_sec", DoubleType()),
-    ("frame_count", IntegerType()), ("processing_fps", DoubleType()),
-    ("average_latency_ms", DoubleType()), ("average_processing_time_ms", DoubleType()),
-    ("average_frame_kbytes", DoubleType()), ("viewer_count", IntegerType()),
-    ("kafka_last_offset", LongType()), ("kafka_partition", IntegerType()),
-    ("latency_stddev_ms", DoubleType()),
-]
-
-BOOLEAN = BooleanType()

@@ -8,8 +8,6 @@ files by batch id so a retried batch overwrites its own output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,29 +35,6 @@ def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType,
-                 added_defaults: dict[str, object] | None = None) -> DataFrame:
-    """Create the table if absent and read it in the current schema.
-
-    A table written before a column existed keeps its files: reading with
-    the declared schema adds the column, and old rows take the value in
-    ``added_defaults`` (``''`` for the chat table's ``stream_id``).  Safe to
-    repeat; nothing stored is rewritten.
-    """
-    if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-    return read_stored(spark, path, schema, added_defaults)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType,
-                added_defaults: dict[str, object] | None = None) -> DataFrame:
-    """A stored table in the current schema, old rows taking the given defaults."""
-    df = spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
-    for name, value in (added_defaults or {}).items():
-        df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(schema[name].dataType)))
-    return df
-
-
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> None:
     """Append ``rows`` whose ``keys`` the table at ``path`` lacks.
@@ -88,11 +63,24 @@ def write_records(records: DataFrame, path: str, partitions: int | None = None)
     out.write.mode("append").parquet(path)
 
 
-def write_report(df: DataFrame, rows: int = 20) -> None:
-    """Print a report untruncated."""
-    df.show(rows, truncate=False)
+def write_topic(records: DataFrame, bootstrap: str, topic: str) -> None:
+    """Write ``key`` and ``value`` of each record to a Kafka topic.  Needs the Kafka connector on the classpath."""
+    records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
+
+
+def append_to_database(rows: DataFrame, url: str, table: str, properties: dict[str, str], connections: int = 8) -> None:
+    """Append rows to a database table over JDBC, through at most ``connections`` connections at once.
+
+    A repeated append is not recognised here: leave out stored keys first, or
+    let the table's unique key refuse them.
+    """
+    rows.write.option("numPartitions", connections).jdbc(url, table, mode="append", properties=properties)
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """The folder a foreachBatch sink writes for one batch."""
-    return os.path.join(path, f"batch={batch_id}")
+def write_report(df: DataFrame, rows: int = 20, target: str | None = None) -> None:
+    """Print the first ``rows`` of a report untruncated, and write all of it to the folder ``target`` if given."""
+    if target:
+        df.write.mode("errorifexists").parquet(target)
+        df = df.sparkSession.read.parquet(target)
+        print(f"first {rows} rows; all are in {target}")
+    df.show(rows, truncate=False)
