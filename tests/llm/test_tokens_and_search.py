@@ -40,13 +40,13 @@ def test_documents_round_trip(spark):
     assert bpe.encode_and_decode(docs.limit(0)).count() == 0
 
 
-def brute_force(docs, k, terms):
+def brute_force(docs, k):
     words = {i: Counter(search.words_of(t)) for i, t in docs.items()}
     df = Counter(w for c in words.values() for w in c)
     average = sum(sum(c.values()) for c in words.values()) / len(words)
     idf = lambda w: math.log(1 + (len(docs) - df[w] + 0.5) / (df[w] + 0.5))
     for query, own in words.items():
-        asked = sorted((w for w in own if df[w] > 1), key=lambda w: (-own[w] * idf(w), w))[:terms]
+        asked = [w for w in own if df[w] > 1]
         scores = defaultdict(float)
         for i, c in words.items():
             for w in asked:
@@ -66,25 +66,30 @@ def test_search_is_exact(spark, monkeypatch, shard_rows):
     docs[-1] = ""  # a document without an id is not searched, so it does not count
     del docs[-1]
     found = defaultdict(list)
-    for row in search.similar_documents(table, table, k=5, terms=6).orderBy("query_id", "rank").collect():
+    for row in search.similar_documents(table, table, k=5).orderBy("query_id", "rank").collect():
         found[row.query_id].append(row)
-    for query, scores in brute_force(docs, 5, 6):
+    for query, scores in brute_force(docs, 5):
         assert [r.score for r in found[query]] == pytest.approx(scores)
         assert [r.rank for r in found[query]] == list(range(1, len(scores) + 1))
     assert search.similar_documents(table.limit(0), table.limit(0)).count() == 0
 
 
-def test_skipping_blocks_loses_nothing():
-    draw = random.Random(3)
+def test_near_copies_whose_rarest_words_differ(spark):
+    shared = [f"shared{i}" for i in range(200)]
+    rare = [f"rare{i}" for i in range(20)]
+    rows = [(1, " ".join(shared + rare[:10] * 3)), (2, " ".join(shared + rare[10:] * 3)), (3, " ".join(rare[:10])), (4, " ".join(rare[10:]))]
+    rows += [(10 + i, " ".join(shared[i::20])) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = search.similar_documents(table, table.where("doc_id = 1"), k=2).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [1, 2]
+
+
+def test_equal_scores_prefer_lower_numbers():
+    draw = np.random.default_rng(3)
     for _ in range(200):
-        lists = []
-        for _ in range(draw.randrange(1, 5)):
-            docs = sorted(draw.sample(range(2000), draw.randrange(1, 900)))
-            postings = search.Postings(docs, [draw.random() ** 4 for _ in docs])
-            lists.append((postings, draw.random() * 3))
-        scores = defaultdict(float)
-        for postings, weight in lists:
-            for doc, score in zip(postings.docs, postings.scores):
-                scores[doc] += weight * score
-        best = sorted(((-s, d) for d, s in scores.items()))[:7]
-        assert [d for _, d in search.block_max_wand(lists, 7, 2000)] == [d for _, d in best]
+        scores = draw.integers(0, 40, 300) / 7
+        noisy = scores + draw.uniform(-1e-13, 1e-13, 300) * (scores > 0)
+        for least in (0.0, float(np.round(scores.max() - 1, 9))):
+            expected = sorted((-s, d) for d, s in enumerate(scores.round(9)) if s > 0 and s >= least)[:7]
+            best, found = search.best_documents(noisy, 7, least)
+            assert list(zip((-found).tolist(), best.tolist())) == expected
