@@ -111,6 +111,17 @@ def test_vectors_against_brute_force(spark):
         assert found[550 + i].component_id == found[i].component_id == i
 
 
+def test_links_in_a_cloud_of_a_third_of_all_vectors(spark):
+    draw = np.random.default_rng(6)
+    cloud = draw.normal(size=64) + draw.normal(size=(3000, 64)) * 0.2
+    x = np.vstack([cloud, draw.normal(size=(6000, 64))]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = sum(r.n_links for r in vector_dups.near_duplicate_vectors(table).select("n_links").collect())
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = np.count_nonzero(unit @ unit.T >= 0.95) - len(x)
+    assert links > 1_000_000 and found >= 0.97 * links
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_usable_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

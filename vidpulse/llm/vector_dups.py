@@ -36,16 +36,28 @@ def distinct_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
 
 
-def pivot_lists(vectors: DataFrame, width: int, count: int) -> DataFrame:
+def _apart(unit: np.ndarray, most: float) -> np.ndarray:
+    """``unit`` without the rows whose cosine with an earlier row left is ``most`` or above."""
+    left, chosen = np.ones(len(unit), bool), []
+    for i, row in enumerate(unit):
+        if left[i]:
+            chosen.append(i)
+            left &= unit @ row < most
+    return unit[chosen]
+
+
+def pivot_lists(vectors: DataFrame, width: int, count: int, threshold: float) -> DataFrame:
     """The inverted index: a row ``pivot, nearest, node, copies, embedding`` for each vector's nearest pivots.
 
     Pivots are a sample of the vectors, chosen by hash: one for every 48, and
     at most 4,096, so the driver and each task hold a bounded table of them.
+    They lie at least twice as far apart as linked vectors may.  A crowd of
+    near vectors, however large, so has few pivots, and its members share them.
     ``nearest`` lists a vector's pivots, the nearest first.
     """
     wanted = int(min(MOST_PIVOTS, max(NEAREST, count // VECTORS_PER_PIVOT)))
     chosen = vectors.orderBy(F.xxhash64("embedding"), "node").limit(wanted).select("embedding").toPandas()
-    pivots = _unit(chosen["embedding"], width)
+    pivots = _apart(_unit(chosen["embedding"], width), np.cos(2 * np.arccos(threshold)))
 
     @F.pandas_udf("array<int>")
     def nearest(embedding: pd.Series) -> pd.Series:
@@ -99,7 +111,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = materialize(pivot_lists(vectors, width, count), "pivot-lists")
+    lists = materialize(pivot_lists(vectors, width, count, threshold), "pivot-lists")
     # One row per pivot, at most 4,096: small enough to broadcast.
     tiles = lists.groupBy("pivot").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
     tiled = (lists.join(F.broadcast(tiles), "pivot").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
