@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.llm.batches import partition_sums
+from vidpulse.session import materialize
 
 #: ``verdict, rule``: a rule is a host, with all its subdomains, and the start of a path.
 RULES = [
@@ -49,8 +50,8 @@ def matching_rule(host: str, path: str, rules: list[tuple[str, str]]) -> tuple[s
 class Words:
     """Splits concatenated names into the most probable words of a unigram model."""
 
-    def __init__(self, counts: dict[str, float]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, float], total: float | None = None):
+        total = (total or sum(counts.values())) + 1
         self.cost = {word: -math.log(n / total) for word, n in counts.items()}
         self.unknown = math.log(total) + math.log(10)
         self.split = lru_cache(100_000)(self._split)
@@ -80,10 +81,26 @@ def _restored(cost: dict[str, float], unknown: float) -> Words:
     return words
 
 
-def fit_words(pages: DataFrame, most: int = 50_000) -> Words:
-    """Word counts from the text of all pages and the parts of their hosts; the ``most`` frequent make the model.
+def host_substrings(pages: DataFrame) -> DataFrame:
+    """``word`` for every different piece of 2 to 24 letters of the pages' hosts."""
+    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"part": list({p for url in frame["url"].unique() for p in _PARTS.findall(split_url(url)[0])})}, dtype=object)
+
+    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            met = {p[i:j] for p in frame["part"] for i in range(len(p)) for j in range(i + 2, min(i + LONGEST, len(p)) + 1)}
+            yield pd.DataFrame({"word": list(met)}, dtype=object)
+
+    return pages.select("url").mapInPandas(parts, "part string").distinct().mapInPandas(pieces, "word string").distinct()
+
+
+def fit_words(pages: DataFrame) -> Words:
+    """Word counts from the text of all pages, for the words that a host can be made of.
 
-    Unwanted words are always known, so that names made of them come apart.
+    All words are counted; those found in no host cannot be part of a split,
+    so only their sum is kept.  Unwanted words are always known, so that names
+    made of them come apart.
     """
     def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -91,10 +108,11 @@ def fit_words(pages: DataFrame, most: int = 50_000) -> Words:
             yield met.value_counts().rename_axis("word").reset_index(name="seen")
 
     counts = pages.select("html").mapInPandas(words, "word string, seen long").where(F.length("word").between(2, LONGEST))
-    common = counts.groupBy("word").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "word").limit(most).toPandas()
-    known = dict(zip(common["word"], common["seen"].astype(float)))
-    usual = max(1.0, float(np.median(list(known.values()) or [1.0])))
-    return Words(known | {w: max(known.get(w, 0), usual) for w in UNWANTED})
+    counts = materialize(counts.groupBy("word").agg(F.sum("seen").alias("seen")), "word-counts")
+    total, usual = counts.agg(F.sum("seen"), F.median("seen")).first()
+    used = counts.join(host_substrings(pages), "word", "left_semi").toPandas()
+    known = dict(zip(used["word"], used["seen"].astype(float)))
+    return Words(known | {w: max(known.get(w, 0), usual or 1.0) for w in UNWANTED}, total)
 
 
 def _buckets(tokens: list[str]) -> list[int]:
