@@ -67,6 +67,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    words = PROSE.split()
+    texts = [" ".join(words[i::3]) for i in range(3)]
+    docs = documents(spark, [(None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1], "a"), (4, texts[2], "a"), (4, PROSE, "a"), (None, PROSE, "a")])
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, PROSE)], key=str)
+
+
 def test_templates_generalise_fields():
     first = set(line_templates.line_templates("user 17 logged in at 12:30"))
     assert first == set(line_templates.line_templates("user 99 logged in at 08:01"))

@@ -42,12 +42,12 @@ def fingerprint_text(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fp`` (signed 64-bit) for every row."""
+    """``doc_id, key, fp`` for every row: a hash of id and text, and the fingerprint (signed 64-bit)."""
     @F.pandas_udf("long")
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_text(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fp("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), fp("text").alias("fp"))
 
 
 def _quarter_bits(fp: Column) -> list[Column]:
@@ -118,6 +118,17 @@ def _all(conditions) -> Column:
     return result
 
 
+def _rooted(prints: DataFrame, radius: int) -> DataFrame:
+    """``fp, first, root`` per fingerprint: its first row, and the fingerprint that its group is known by.
+
+    Rows are ordered by id, those without one last, then by their hash.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = materialize(prints.groupBy("fp").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(first.select("fp"), radius)).toDF("fp", "root")
+    return first.join(groups, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id, fp, component_id`` per row: the smallest ``doc_id`` reachable over links.
 
@@ -127,10 +138,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     with rows_per_batch(docs.sparkSession, 512):  # a row may hold a long text, or two full tiles
         prints = materialize(fingerprints(docs, shingle), "fingerprints")
-        first = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-        groups = connected_components(fingerprint_links(first.select("fp"), radius)).toDF("fp", "root")
-    rooted = first.join(groups, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        rooted = _rooted(prints, radius)
+    smallest = rooted.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
     named = rooted.join(smallest, "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
@@ -138,9 +147,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document left of each group: the one with the smallest id.
 
-    Of repeated rows of that document one stays.  Rows without an id stay
-    only if their group has no id at all, one row of all such groups.
+    Of equal rows one stays.  Each row is in the group of its own text, also
+    if it has no id or shares it; a row without an id stays only if its group
+    has no id at all.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), shingle, radius)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    with rows_per_batch(docs.sparkSession, 512):  # as in near_duplicates
+        rooted = _rooted(materialize(fingerprints(docs, shingle), "fingerprints"), radius)
+        kept = materialize(rooted.groupBy("root").agg(F.min("first")["key"].alias("_kept")).select("_kept"), "kept")
+    return docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == kept["_kept"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -184,13 +184,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
     work without any labels.  Scores depend on the whole text alone: repeated rows score alike,
     null and empty texts as texts in which no voter finds anything.
     """
+    return _scores(docs, labels, threshold).drop("key")
+
+
+def _scores(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """The scores with ``key``, a hash of each row's id and text."""
     voters = Voters(learned_words(docs, labels))
 
     @F.pandas_udf("array<float>")
     def count(texts: pd.Series) -> pd.Series:
         return pd.Series([voters.counts(t) for t in texts], dtype=object)
 
-    counted = materialize(docs.select("doc_id", count("text").alias("counts"), fold(F.col("doc_id")).alias("fold")), "voters")
+    counted = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), count("text").alias("counts"), fold(F.col("doc_id")).alias("fold")), "voters")
     known = labels.select("doc_id", "toxic").where("toxic is not null").where(fold(F.col("doc_id")) == RATES_FOLD)
     learned = materialize(counted.where("fold <> 0").join(known.dropDuplicates(["doc_id"]), "doc_id", "left").select("counts", "toxic"), "votes")
     model = LabelModel().fit(learned)
@@ -200,12 +205,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
     def score(counts: pd.Series) -> pd.Series:
         return pd.Series(_logistic(_inputs(counts) @ weights))
 
-    scored = counted.select("doc_id", (F.col("fold") == 0).alias("held_out"), score("counts").alias("score"))
+    scored = counted.select("doc_id", "key", (F.col("fold") == 0).alias("held_out"), score("counts").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents predicted toxic; rows without an id are judged together."""
-    toxic = (score_toxicity(docs.select("doc_id", "text"), labels, threshold)
-             .where("predicted = 1").select(F.col("doc_id").alias("_toxic")).distinct())
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "left_anti")
+    """``docs`` without the rows predicted toxic; each is judged by its own text, whether or not it has an id of its own."""
+    toxic = _scores(docs.select("doc_id", "text"), labels, threshold).where("predicted = 1").select(F.col("key").alias("_toxic")).distinct()
+    return docs.join(toxic, F.xxhash64(docs["doc_id"], docs["text"]) == toxic["_toxic"], "left_anti")
