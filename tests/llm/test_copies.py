@@ -100,6 +100,16 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_recurring_lines_of_rows_without_an_id_of_their_own(spark):
+    rows = [(1, "seen before\nfirst text"), (None, "seen before\nsecond text"), (None, "only in here\nthird text"), (None, "fourth text\nthird text"),
+            (5, "seen before\nfifth text"), (5, "also only here\nsixth text")]
+    left = line_templates.drop_recurring_lines(documents(spark, [(*row, "a") for row in rows])).collect()
+    texts = [r.text for r in left]
+    assert {"seen before\nfirst text", "second text", "fifth text", "also only here\nsixth text"} < set(texts)
+    lines = [line for text in texts for line in text.split("\n")]
+    assert sorted(lines) == sorted({line for _, text in rows for line in text.split("\n")})
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(400, 24))

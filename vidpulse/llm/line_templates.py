@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.session import materialize
@@ -47,26 +47,34 @@ def line_templates(line: str) -> list[int]:
 
 def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, places, templates = [], [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+        ids, versions, places, templates = [], [], [], []
+        for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text"))):
             for at, line in enumerate((text or "").split("\n")):
                 found = line_templates(line)
                 templates += found
                 places += [at] * len(found)
                 ids += [doc_id] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(templates, pa.int64())],
-                                         ["doc_id", "line", "template"])
+                versions += [version] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(places, pa.int32()), pa.array(templates, pa.int64())],
+                                         ["doc_id", "version", "line", "template"])
+
+
+def _version(docs: DataFrame) -> Column:
+    """Tells texts with the same id apart; the few with one id need only a short hash, those without any a long one."""
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"])).otherwise(F.hash(docs["text"]).cast("long"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, lines``: the places of lines whose template a document with a smaller id has."""
-    ids = docs.select(F.col("doc_id").cast("long"), "text")
-    found = materialize(ids.mapInArrow(_template_rows, "doc_id long, line int, template long"), "line-templates")
+    """``doc_id, version, lines``: the places of lines whose template an earlier document has."""
+    ids = docs.select(F.col("doc_id").cast("long"), _version(docs).alias("version"), "text")
+    found = materialize(ids.mapInArrow(_template_rows, "doc_id long, version long, line int, template long"), "line-templates")
+    without_id = F.when(F.col("doc_id").isNull(), F.col("version"))
     first = found.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                          F.count_if(F.col("doc_id").isNull()).alias("without_id"))
-    repeated = first.where("first_id < last_id or without_id > 0 and first_id is not null").select("template", "first_id")
-    return (found.join(repeated, "template").where("doc_id is null or doc_id > first_id")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+                                          F.min(without_id).alias("first_version"), F.max(without_id).alias("last_version"))
+    repeated = first.where("first_id < last_id or first_version < last_version or first_id is not null and first_version is not null")
+    later = "doc_id > first_id or doc_id is null and (first_id is not null or version > first_version)"
+    return (found.join(repeated.select("template", "first_id", "first_version"), "template").where(later)
+            .groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines")))
 
 
 def _without(text: str | None, dropped) -> str | None:
@@ -81,14 +89,15 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay; only ``text`` changes, and is empty if every
     line was met elsewhere.  Within a document repeated lines stay.  Rows that
-    repeat an id are one document.  Rows without an id count after all
-    others, and keep what only they have.  Null and empty texts stay as they
-    are.
+    repeat an id are one document, each with lines of its own.  Rows without
+    an id count after all others, each different text as a document.  Null
+    and empty texts stay as they are.
     """
     @F.pandas_udf("string")
     def kept(texts: pd.Series, dropped: pd.Series) -> pd.Series:
         return pd.Series([_without(*row) for row in zip(texts, dropped)], dtype=object)
 
-    dropped = recurring_lines(docs).toDF("_id", "_lines")
-    joined = docs.join(dropped, docs["doc_id"].cast("long").eqNullSafe(dropped["_id"]), "left")
+    dropped = recurring_lines(docs).toDF("_id", "_version", "_lines")
+    same = docs["doc_id"].cast("long").eqNullSafe(dropped["_id"]) & (_version(docs) == dropped["_version"])
+    joined = docs.join(dropped, same, "left")
     return joined.select(*(kept(docs["text"], dropped["_lines"]).alias(c) if c == "text" else docs[c] for c in docs.columns))
