@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import (bpe, line_templates, mixing, quality, search, secret_scan, simhash, toxicity, url_filter,
-                          vector_dups)
+from vidpulse.llm import (bpe, line_templates, mixing, quality, search, secret_scan, simhash, token_alignment,
+                          toxicity, url_filter, vector_dups)
 from vidpulse.llm.secret_scan import KINDS
 from vidpulse.sources.tables import table_path
 
@@ -75,3 +75,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
