@@ -505,13 +505,30 @@ THROUGHPUT_SCHEMA = StructType([
 ])
 
 
-def build_live_throughput(records: DataFrame, delay: str = "10 seconds", period: str = "5 seconds",
+FRAME_LOG = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("received_at", TimestampType()),
+    StructField("is_frame", IntegerType()), StructField("stream_id", StringType()), StructField("latency_ms", DoubleType()),
+])
+
+
+def build_frame_log(records: DataFrame) -> DataFrame:
+    """Every video record with its receive time, without pictures; ``is_frame`` is 0 for those the ingest cannot use."""
+    columns = ["partition", "offset", "value", "received_at", "processing_us"]
+    decoded = decode_chunks(records.select(*columns), mode="first", with_frame=False)
+    sent_at = F.coalesce(F.timestamp_micros("sent_us"), F.col("received_at"))
+    return decoded.select("partition", "offset", "received_at", F.col("reject_reason").isNull().cast("int").alias("is_frame"),
+                          F.col("element_stream_id").alias("stream_id"),
+                          ((F.unix_micros("received_at") - F.unix_micros(sent_at)) / 1000.0).alias("latency_ms"))
+
+
+def build_live_throughput(frame_log: DataFrame, delay: str = "10 seconds", period: str = "5 seconds",
                           period_seconds: float = 5.0) -> DataFrame:
-    """Frames, rate and last latency per stream and receive period, re-emitted as each period changes."""
-    decoded = decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
-                                           "processing_us"), mode="first", with_frame=False)
-    frames = (fr.frames_from_decoded(decoded).withWatermark("received_at", delay)
-              .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    """Frames, rate and last latency per stream and receive period, re-emitted as each period changes.
+
+    The frame log holds each record once, so a late frame still counts while
+    its period is open.
+    """
+    frames = frame_log.where("is_frame = 1").withWatermark("received_at", delay)
     per = frames.groupBy(F.window("received_at", period).alias("w"), "stream_id").agg(
         F.count(F.lit(1)).alias("frames"),
         F.max_by("latency_ms", F.struct("received_at", "offset")).alias("last_latency_ms"))
@@ -520,11 +537,19 @@ def build_live_throughput(records: DataFrame, delay: str = "10 seconds", period:
                       "last_latency_ms")
 
 
+def run_live_throughput(spark: SparkSession, source: str, base: str, trigger: dict | None = None, files_per_trigger: int | None = None) -> list:
+    """The rate readout in ``<base>/out``: one query logs each frame once, the other windows that log."""
+    ensure_folder(spark, f"{base}/frames")
+    log = run_query(build_frame_log(read_stream(spark, source, "video_records", files_per_trigger)), record_sink(f"{base}/frames"),
+                    f"{base}/checkpoint-frames", "append", trigger)
+    periods = build_live_throughput(read_sink_stream(spark, f"{base}/frames", FRAME_LOG))
+    return [log, run_query(periods, batch_sink(f"{base}/out"), f"{base}/checkpoint", "update", trigger)]
+
+
 def live_frame_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the video log through the live rate readout; the last version of each period."""
     base = work_dir(spark, "live-throughput")
-    stream = build_live_throughput(read_stream(spark, table_glob(tables_dir, "video_records"), "video_records"))
-    run_query(stream, batch_sink(f"{base}/out"), f"{base}/checkpoint", "update", REPLAY)
+    run_live_throughput(spark, table_glob(tables_dir, "video_records"), base)
     return latest_versions(spark, f"{base}/out", THROUGHPUT_SCHEMA, ["stream_id", "period_start"])
 
 
@@ -576,7 +601,7 @@ def ingest_sink(spark: SparkSession, frames_path: str, quarantine_path: str) ->
                     for r in lows:
                         c = (F.col("partition") == r["partition"]) & (F.col("offset") >= r["_low"])
                         cond = c if cond is None else cond | c
-                    seen = spark.read.parquet(target).filter(cond).select("partition", "offset")
+                    seen = spark.read.schema("partition int, offset long").parquet(target).filter(cond)
                     part = part.join(seen, ["partition", "offset"], "left_anti")
                 part.write.mode("append").partitionBy("partition").parquet(target)
         finally:
