@@ -121,3 +121,18 @@ def test_first_snapshot_and_send_time_periods(spark):
     assert first["offset"] == 0
     per = sorted((r["period_start"], r["frames"]) for r in rows(fr.frame_throughput(df, time_col="sent_at")))
     assert per == [(0, 2), (5_000_000, 1)]
+
+
+def test_copies_are_left_out_without_moving_pictures(spark, sf01, tmp_path):
+    """Every third record of the log stands in a second file too, and some stand twice in one file."""
+    records = read_table(spark, sf01, "video_records")
+    again = records.where("offset % 3 = 0")
+    records.unionByName(again.limit(20)).coalesce(1).write.parquet(f"{tmp_path}/log")
+    again.write.mode("append").parquet(f"{tmp_path}/log")
+    doubled = spark.read.schema(records.schema).parquet(f"{tmp_path}/log")
+    once = fr.records_once(doubled)
+    keys = ["partition", "offset"]
+    assert once.count() == records.select(*keys).distinct().count() < doubled.count()
+    assert once.select(*keys).distinct().count() == once.count()
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and plan.count("FileScan parquet") == 2

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests import models
@@ -109,3 +111,15 @@ def test_chat_deliveries_match_brute_force(spark, tables):
                     (m["left_at"] is None or f["log_time"] < m["left_at"]):
                 want.append({"id": f["id"], "sid": m["sid"]})
     assert_same(got, want, ["id", "sid"], columns=["id", "sid"])
+
+
+def test_frames_watched_by_anyone(spark):
+    """Made-up memberships that overlap, touch, hold nothing or never end, against every frame time around them."""
+    at = lambda s: None if s is None else dt.datetime.fromtimestamp(1_773_000_000 + s, dt.timezone.utc)
+    for spans in ([(10, 20), (15, 18), (20, 30), (40, 40), (50, 7300), (60, 70)], [(5, 6), (9000, None), (9500, 9600)], [(4, 4)], []):
+        presence = spark.createDataFrame([(f"s{i}", at(a), at(b)) for i, (a, b) in enumerate(spans)],
+                                         "stream_id string, joined_at timestamp, left_at timestamp")
+        times = [0, 4, 5, 6, 9, 10, 19, 20, 29, 30, 39, 40, 49, 50, 3700, 7299, 7300, 9000, 20_000]
+        frames = spark.createDataFrame([(0, t, None, at(t)) for t in times], "partition int, offset long, stream_id string, received_at timestamp")
+        got = {r.offset for r in vw.watched_frames(frames, presence, scope="any").collect()}
+        assert got == {t for t in times if any(a <= t and (b is None or t < b) for a, b in spans)}

@@ -7,6 +7,7 @@ busiest stream is spread over many tasks instead of one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from vidpulse.functions.exprs import (
     round_half_up,
 )
 from vidpulse.operators import sequence as seq
+from vidpulse.session import materialize
 from vidpulse.sources.codec import decode_chunks, encode_frames
 
 HOUR_US = 3_600_000_000
@@ -37,21 +39,27 @@ def decode_video(records: DataFrame, with_frame: bool = False, with_log_time: bo
 
 
 def records_once(records: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:
-    """One record per (partition, offset), without shuffling the values of records that have no copy.
+    """One record per (partition, offset), reading the values once and leaving them where they are.
 
-    Copies are found on the two numbers alone.  While their list is short it
-    is broadcast and only copies are shuffled; a longer one means that most
-    of the log is repeated, and all of it is.
+    Copies are found on the two numbers alone, and of each repeated record
+    the first place is kept: file and row.  The records are then read once
+    and copies at other places left out.  Only where places are unknown,
+    since the records are not Parquet files, or where the list of repeated
+    records is too long to broadcast, are values shuffled.
     """
     keys = ["partition", "offset"]
-    repeated = records.groupBy(*keys).count().where("count > 1").select(*keys)
-    found = repeated.count()
-    if found == 0:
-        return records
-    if found > most_broadcast:
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        placed = records.select("*", place.alias("_place"))
+    except AnalysisException:
         return records.dropDuplicates(keys)
-    listed = F.broadcast(repeated)
-    return records.join(listed, keys, "left_anti").unionByName(records.join(listed, keys, "left_semi").dropDuplicates(keys))
+    repeated = placed.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    repeated = materialize(repeated, "repeated-records")
+    if repeated.count() > most_broadcast:
+        return records.dropDuplicates(keys)
+    r = F.broadcast(repeated.toDF("_p", "_o", "_first"))
+    surplus = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o")) & (F.col("_place") != F.col("_first"))
+    return placed.join(r, surplus, "left_anti").drop("_place")
 
 
 def frames_from_decoded(decoded: DataFrame, with_frame: bool = False) -> DataFrame:

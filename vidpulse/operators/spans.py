@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from vidpulse.functions.exprs import floor_div, micros
 from vidpulse.operators import sequence as seq
 from vidpulse.operators.frames import scalar
-from vidpulse.operators.viewers import peak_concurrent_viewers
+from vidpulse.operators.viewers import NEVER_US, next_opening, peak_concurrent_viewers
 
 HOUR_US = 3_600_000_000
-MINUTE_US = 60_000_000
 FREEZE_US = 5_000_000
-#: Later than any time of a log.
-NEVER_US = 1 << 62
 
 
 def as_of(probes: DataFrame, at: str, states: DataFrame, out: str, inclusive: bool = True,
@@ -170,21 +167,10 @@ def chat_video_sync(chat: DataFrame, frames: DataFrame) -> DataFrame:
 def global_viewer_gate(frames: DataFrame, presence: DataFrame) -> DataFrame:
     """When each frame is taken if frames wait while nobody watches any stream.
 
-    The gate is open at an instant if some membership that began by then
-    ends later; else it opens with the next membership.  All streams share
-    the gate, so the work is cut into minutes, not into streams.
+    All streams share the gate, so their memberships are merged into the few
+    spans in which it is open, and each frame is held against those.
     """
-    every = F.lit("").alias("stream_id")
-    watched = presence.filter(F.col("left_at").isNull() | (F.col("left_at") > F.col("joined_at")))
-    joined = micros("joined_at")
-    until = watched.select(every, joined.alias("at_us"), F.coalesce(micros("left_at"), F.lit(NEVER_US)).alias("state"))
-    # Backwards in time the next membership is the last one.
-    starts = watched.select(every, (-joined).alias("at_us"), (-joined).alias("state"))
-    received = micros("received_at")
-    waiting = frames.select(every, "partition", "offset", F.col("stream_id").alias("stream"), "received_at",
-                            received.alias("at"), (-received).alias("back"))
-    waiting = as_of(waiting, "at", until, "open_until", block_us=MINUTE_US)
-    waiting = as_of(waiting, "back", starts, "next_start", block_us=MINUTE_US)
-    taken = F.when(F.col("open_until") > F.col("at"), F.col("at")).otherwise(-F.col("next_start"))
-    return waiting.select("partition", "offset", F.col("stream").alias("stream_id"), "received_at",
-                          F.timestamp_micros(taken).alias("taken_at"), ((taken - F.col("at")) / F.lit(1000.0)).alias("waited_ms"))
+    columns = ["partition", "offset", "stream_id", "received_at"]
+    taken = next_opening(frames.select(*columns), "received_at", presence, "taken")
+    return taken.select(*columns, F.timestamp_micros("taken").alias("taken_at"),
+                        ((F.col("taken") - micros("received_at")) / F.lit(1000.0)).alias("waited_ms"))

@@ -23,6 +23,8 @@ from vidpulse.session import materialize
 SEQ_BLOCK = 1_000_000
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
+#: Later than any time of a log.
+NEVER_US = 1 << 62
 
 
 def _events(viewer_events: DataFrame) -> DataFrame:
@@ -111,13 +113,54 @@ def viewers_as_of(rows: DataFrame, presence: DataFrame) -> DataFrame:
     return counted.select("stream_id", "metrics_timestamp", "reported", F.col("viewers").cast("bigint"))
 
 
+def open_spans(presence: DataFrame) -> DataFrame:
+    """Disjoint spans ``start_us, end_us`` in which someone watches some stream; the last may have no end.
+
+    A membership opens a span if all that began before it have ended.
+    Memberships are compared in blocks of a minute, and only the few that
+    open a span are lined up as a whole.
+    """
+    watched = presence.filter(F.col("left_at").isNull() | (F.col("left_at") > F.col("joined_at")))
+    ends = (watched.select(micros("joined_at").alias("start_us"), F.coalesce(micros("left_at"), F.lit(NEVER_US)).alias("until"))
+            .groupBy("start_us").agg(F.max("until").alias("until")))
+    held = materialize(seq.running_agg(ends, [], ["start_us"], "until", floor_div(F.col("start_us"), MINUTE_US), "open_until", "max"), "watched")
+    before = seq.with_neighbour(held.select("start_us", "open_until"), [], ["start_us"], floor_div(F.col("start_us"), MINUTE_US), ["open_until"], "prev")
+    opening = before.filter(F.col("prev_open_until").isNull() | (F.col("start_us") > F.col("prev_open_until")))
+    latest = held.agg(F.max("until")).first()[0]
+    end = F.coalesce(F.lead("prev_open_until").over(Window.orderBy("start_us")), F.lit(latest).cast("bigint"))
+    return opening.select("start_us", end.alias("end_us"))
+
+
+def next_opening(items: DataFrame, time_col: str, presence: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the earliest time (microseconds) at or after ``time_col`` when anyone watches any stream, or null.
+
+    Each span answers for the time since the one before it.  Those answers,
+    cut into hours, are few and written as a table, so that Spark knows their
+    size when it chooses whether to broadcast them.
+    """
+    t = micros(time_col)
+    low, high = items.agg(F.min(t), F.max(t)).first()
+    if low is None:
+        return items.withColumn(out, F.lit(None).cast("bigint"))
+    since = F.coalesce(F.lag("end_us").over(Window.orderBy("start_us")), F.lit(low))
+    answers = open_spans(presence).select("start_us", "end_us", F.greatest(since, F.lit(low)).alias("since_us"))
+    last = F.least(F.col("end_us") - 1, F.lit(high))
+    hours = answers.filter(F.col("since_us") <= last).withColumn(
+        "_hour", F.explode(F.sequence(floor_div(F.col("since_us"), HOUR_US), floor_div(last, HOUR_US))))
+    hours = materialize(hours, "openings")
+    asked = items.withColumn("_t", t).withColumn("_hour", floor_div(F.col("_t"), HOUR_US))
+    found = asked.join(hours, (asked["_hour"] == hours["_hour"]) & (F.col("since_us") <= F.col("_t")) & (F.col("_t") < F.col("end_us")), "left")
+    return found.select(*items.columns, F.greatest("start_us", F.when(F.col("start_us").isNotNull(), F.col("_t"))).alias(out))
+
+
 def watched_frames(frames: DataFrame, presence: DataFrame, scope: str = "stream") -> DataFrame:
     """Frames that arrive while their stream, or with ``scope="any"`` any stream, has a viewer."""
-    probes = frames.select("stream_id", "partition", "offset", "received_at", F.col("stream_id").alias("_stream"))
+    columns = ["partition", "offset", "stream_id", "received_at"]
     if scope == "any":
-        probes, presence = (df.withColumn("stream_id", F.lit("")) for df in (probes, presence))
-    counted = active_at(probes, "received_at", presence, "_viewers")
-    return counted.filter(F.col("_viewers") > 0).select("partition", "offset", F.col("_stream").alias("stream_id"), "received_at")
+        opened = next_opening(frames.select(*columns), "received_at", presence, "_open")
+        return opened.filter(F.col("_open") == micros("received_at")).select(*columns)
+    counted = active_at(frames.select(*columns), "received_at", presence, "_viewers")
+    return counted.filter(F.col("_viewers") > 0).select(*columns)
 
 
 def delivery_volume(frames: DataFrame, presence: DataFrame) -> DataFrame:
