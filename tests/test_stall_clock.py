@@ -23,7 +23,7 @@ def test_processing_clock_alerts_a_silent_platform(spark):
                              "key": pa.array([b"s", b"s"]), "value": pa.array(values), "log_time": ts,
                              "received_at": ts, "processing_us": pa.array([None, None], pa.int64())}),
                    os.path.join(src, "part-0.parquet"))
-    q = live.run_stall_alerts(spark, src, base, trigger={"processingTime": "1 second"}, clock="processing")
+    queries = live.run_stall_alerts(spark, src, base, trigger={"processingTime": "1 second"}, clock="processing")
     try:
         deadline = time.time() + 60
         got = []
@@ -31,6 +31,7 @@ def test_processing_clock_alerts_a_silent_platform(spark):
             time.sleep(2)
             got = rows(live.read_batches(spark, f"{base}/alerts", live.ALERT_SCHEMA))
     finally:
-        q.stop()
+        for query in queries:
+            query.stop()
     assert [(g["stream_id"], g["stall_start"], g["alert_at"], g["cleared_at"]) for g in got] == \
         [("s", 2_000_000, 7_000_000, None)]

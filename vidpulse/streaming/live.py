@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from vidpulse.functions.exprs import round_half_up, ts_from_epoch_seconds
+from vidpulse.functions.exprs import floor_div, round_half_up, ts_from_epoch_seconds
 from vidpulse.functions.jsonrec import METRIC_STRUCT, chat_classified, lenient_metrics
 from vidpulse.operators import chat as ch
 from vidpulse.operators import frames as fr
@@ -75,15 +75,20 @@ def batch_folder(batch: DataFrame, path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{RUN_COL}={query_id(batch)}/{BATCH_COL}={batch_id}"
 
 
-def record_sink(path: str) -> Callable[[DataFrame, int], None]:
+def record_sink(path: str, *reduced: tuple[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
     """Like ``batch_sink``, for rows with ``partition`` and ``offset`` that are to be written once.
 
     Redelivered rows are recognised by what earlier batches wrote, at or
     above the batch's lowest offsets.  So a row may come at any time, and no
-    watermark drops it.
+    watermark drops it.  Each of ``reduced`` names another folder and how to
+    add up a batch's new rows for it.
     """
     keys = ["partition", "offset"]
-    write_batch = batch_sink(path)
+    outputs = [(batch_sink(path), lambda rows: rows), *((batch_sink(folder), reduce) for folder, reduce in reduced)]
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        for sink, reduce in outputs:
+            sink(reduce(rows), batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, batch_folder(batch, path, batch_id)
@@ -117,9 +122,12 @@ def run_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpo
     return q
 
 
-def read_sink_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_sink_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows a batch sink writes, as they land (its batch folders are not a column)."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -177,18 +185,18 @@ LIVE_TRIGGER = {"processingTime": "5 seconds"}
 REPLAY = {"availableNow": True}
 
 
-def run_live_health(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None):
+def run_live_health(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> list:
     """The live health job: emits changed windows every 5 s (update mode).
 
     One query writes each metric record once to a log beside the checkpoint,
-    the other, which is returned, windows that log.
+    the other windows that log.  Both are returned: watch both.
     """
     log = f"{checkpoint}-log"
     ensure_folder(spark, log)
-    run_query(build_metric_log(read_stream(spark, source, "metric_records")), record_sink(log),
-              f"{checkpoint}-records", "append", trigger or LIVE_TRIGGER)
+    records = run_query(build_metric_log(read_stream(spark, source, "metric_records")), record_sink(log),
+                        f"{checkpoint}-records", "append", trigger or LIVE_TRIGGER)
     stream = build_live_health(read_sink_stream(spark, log, METRIC_LOG))
-    return run_query(stream, batch_sink(sink), checkpoint, "update", trigger or LIVE_TRIGGER)
+    return [records, run_query(stream, batch_sink(sink), checkpoint, "update", trigger or LIVE_TRIGGER)]
 
 
 def live_stream_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +372,26 @@ def live_viewer_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_memberships(read_batches(spark, f"{base}/out", PRESENCE_SCHEMA))
 
 
+# ---- each frame once, without its picture ---------------------------------------
+
+FRAME_LOG = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("received_at", TimestampType()),
+    StructField("is_frame", IntegerType()), StructField("stream_id", StringType()), StructField("latency_ms", DoubleType()),
+    StructField("frame_bytes", LongType()), StructField("processing_us", LongType()),
+])
+
+
+def build_frame_log(records: DataFrame) -> DataFrame:
+    """Every video record with its receive time, without pictures; ``is_frame`` is 0 for those the ingest cannot use."""
+    columns = ["partition", "offset", "value", "received_at", "processing_us"]
+    decoded = decode_chunks(records.select(*columns), mode="first", with_frame=False)
+    sent_at = F.coalesce(F.timestamp_micros("sent_us"), F.col("received_at"))
+    return decoded.select("partition", "offset", "received_at", F.col("reject_reason").isNull().cast("int").alias("is_frame"),
+                          F.col("element_stream_id").alias("stream_id"),
+                          ((F.unix_micros("received_at") - F.unix_micros(sent_at)) / 1000.0).alias("latency_ms"),
+                          F.col("element_frame_bytes").alias("frame_bytes"), "processing_us")
+
+
 # ---- live stall alerts ----------------------------------------------------------
 
 ALERT_SCHEMA = StructType([
@@ -391,9 +419,9 @@ def _stall_alerts(threshold_us: int, clock: str = "event"):
     -1 that it began, else when it ended.
     """
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        times = [[int(t), int(t), 0] for pdf in pdfs for t in pdf["_t"]]
         if key[0] is None:
             return
+        times = [[int(a), int(b), 0] for pdf in pdfs for a, b in zip(pdf["first_us"], pdf["last_us"])]
         spans: list[list[int]] = []
         for first, last, told in sorted((json.loads(state.get[0]) if state.exists else []) + times):
             if not spans or first - spans[-1][1] > threshold_us:
@@ -437,28 +465,40 @@ def _alert_frame(out: list[tuple]) -> pd.DataFrame:
                         columns=["stream_id", "stall_start", "alert_at", "cleared_at"])
 
 
-def build_stall_alerts(records: DataFrame, marks: DataFrame | None = None, threshold_us: int = 5_000_000,
+FRAME_SPANS = StructType([
+    StructField("stream_id", StringType()), StructField("received_at", TimestampType()),
+    StructField("first_us", LongType()), StructField("last_us", LongType()),
+])
+
+
+def frame_spans(frame_log: DataFrame) -> DataFrame:
+    """First and last frame of each stream and second: all that a search for longer gaps needs."""
+    t = F.unix_micros("received_at")
+    spans = frame_log.where("is_frame = 1 and stream_id is not null").groupBy("stream_id", floor_div(t, 1_000_000).alias("second")).agg(
+        F.max("received_at").alias("received_at"), F.min(t).alias("first_us"), F.max(t).alias("last_us"))
+    return spans.select(*FRAME_SPANS.names)
+
+
+def build_stall_alerts(spans: DataFrame, marks: DataFrame | None = None, threshold_us: int = 5_000_000,
                        clock: str = "event", delay: str = "10 seconds") -> DataFrame:
     """Alert when a stream has been silent past the threshold; clear on its next frame.
 
-    ``clock="event"`` raises an alert once frames ``delay`` after the deadline
-    have been read, of any stream, or ``marks`` say so: a frame that comes up
-    to ``delay`` behind others raises no false alert.  An alert is reported
-    again when it is cleared.  ``clock="processing"`` raises it after the
-    threshold of wall clock without a frame, so a platform where every stream
-    is silent is still alerted; the alert row carries the same event-time fields.
+    ``spans`` come from ``frame_spans``.  ``clock="event"`` raises an alert
+    once frames ``delay`` after the deadline have been read, of any stream,
+    or ``marks`` say so: a frame that comes up to ``delay`` behind others
+    raises no false alert.  An alert is reported again when it is cleared.
+    ``clock="processing"`` raises it after the threshold of wall clock
+    without a frame, so a platform where every stream is silent is still
+    alerted; the alert row carries the same event-time fields.
     """
-    decoded = decode_chunks(records.select("partition", "offset", "value", "log_time", "received_at",
-                                           "processing_us"), mode="first", with_frame=False)
-    frames = fr.frames_from_decoded(decoded).select("stream_id", "received_at")
     if marks is not None:
-        frames = frames.unionByName(marks.select(F.col("t").alias("received_at")), allowMissingColumns=True)
+        spans = spans.unionByName(marks.select(F.col("t").alias("received_at")), allowMissingColumns=True)
     if clock == "event":
-        frames = frames.withWatermark("received_at", delay)
+        spans = spans.withWatermark("received_at", delay)
         timeout = GroupStateTimeout.EventTimeTimeout
     else:
         timeout = GroupStateTimeout.ProcessingTimeTimeout
-    return frames.withColumn("_t", F.unix_micros("received_at")).groupBy("stream_id").applyInPandasWithState(
+    return spans.groupBy("stream_id").applyInPandasWithState(
         _stall_alerts(threshold_us, clock), ALERT_SCHEMA, ALERT_STATE, "append", timeout)
 
 
@@ -471,23 +511,27 @@ def _newest_event_us(query, delay_s: int) -> int | None:
 
 
 def run_stall_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
-                     clock: str = "event", close: bool = False, files_per_trigger: int | None = None):
+                     clock: str = "event", close: bool = False, files_per_trigger: int | None = None) -> list:
     """The stall alerter over a video log folder, with its checkpoint and sink.
 
-    With ``close`` the log has ended: its last ten seconds are judged too.
+    One query logs each frame once and adds up its spans, the other watches
+    those; both are returned.  With ``close`` the log has ended: its last ten seconds are judged too.
     """
-    ensure_folder(spark, f"{base}/marks")
+    for folder in ("frames", "spans", "marks"):
+        ensure_folder(spark, f"{base}/{folder}")
+    log = run_query(build_frame_log(read_stream(spark, source, "video_records", files_per_trigger)),
+                    record_sink(f"{base}/frames", (f"{base}/spans", lambda rows: one_file(frame_spans(rows)))), f"{base}/checkpoint-frames", "append", trigger)
 
     def run():
-        marks = read_sink_stream(spark, f"{base}/marks", MARK_SCHEMA)
-        stream = build_stall_alerts(read_stream(spark, source, "video_records", files_per_trigger), marks, clock=clock)
+        stream = build_stall_alerts(read_sink_stream(spark, f"{base}/spans", FRAME_SPANS, files_per_trigger),
+                                    read_sink_stream(spark, f"{base}/marks", MARK_SCHEMA), clock=clock)
         return run_query(stream, batch_sink(f"{base}/alerts"), f"{base}/checkpoint", "append", trigger)
 
     query = run()
     if close and (newest := _newest_event_us(query, 10)):
         mark_read(spark, f"{base}/marks", newest + 10_000_000, "frames")
         query = run()
-    return query
+    return [log, query]
 
 
 def live_stall_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,22 +549,6 @@ THROUGHPUT_SCHEMA = StructType([
 ])
 
 
-FRAME_LOG = StructType([
-    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("received_at", TimestampType()),
-    StructField("is_frame", IntegerType()), StructField("stream_id", StringType()), StructField("latency_ms", DoubleType()),
-])
-
-
-def build_frame_log(records: DataFrame) -> DataFrame:
-    """Every video record with its receive time, without pictures; ``is_frame`` is 0 for those the ingest cannot use."""
-    columns = ["partition", "offset", "value", "received_at", "processing_us"]
-    decoded = decode_chunks(records.select(*columns), mode="first", with_frame=False)
-    sent_at = F.coalesce(F.timestamp_micros("sent_us"), F.col("received_at"))
-    return decoded.select("partition", "offset", "received_at", F.col("reject_reason").isNull().cast("int").alias("is_frame"),
-                          F.col("element_stream_id").alias("stream_id"),
-                          ((F.unix_micros("received_at") - F.unix_micros(sent_at)) / 1000.0).alias("latency_ms"))
-
-
 def build_live_throughput(frame_log: DataFrame, delay: str = "10 seconds", period: str = "5 seconds",
                           period_seconds: float = 5.0) -> DataFrame:
     """Frames, rate and last latency per stream and receive period, re-emitted as each period changes.
@@ -635,12 +663,14 @@ def resume_video_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- live interval metrics -------------------------------------------------------
 
-LIVE_INPUT = StructType([
-    StructField("stream_id", StringType()), StructField("kind", StringType()), StructField("t", TimestampType()),
-    StructField("t_us", LongType()), StructField("offset", LongType()), StructField("partition", IntegerType()),
-    StructField("latency_ms", DoubleType()), StructField("processing_us", LongType()),
-    StructField("frame_bytes", LongType()), StructField("delta", LongType()),
+#: What one batch holds of a stream and interval: frames, or changes of its audience.
+FRAME_SLOTS = StructType([
+    StructField("stream_id", StringType()), StructField("slot", LongType()), StructField("t", TimestampType()),
+    StructField("first_us", LongType()), StructField("frames", LongType()), StructField("latency_ms", DoubleType()),
+    StructField("processing_us", LongType()), StructField("processed", LongType()), StructField("frame_bytes", LongType()),
+    StructField("recent", StringType()),
 ])
+VIEWER_SLOTS = StructType([*FRAME_SLOTS.fields[:4], StructField("delta", LongType())])
 INTERVAL_SCHEMA = StructType([
     StructField("stream_id", StringType()), StructField("tick", TimestampType()),
     StructField("interval_sec", DoubleType()), StructField("frame_count", IntegerType()),
@@ -661,78 +691,97 @@ def _stdev(values: list[float]) -> float | None:
     return float(np.std(values, ddof=1)) if len(values) >= 2 else None
 
 
-def _emit_ready(st: dict, sid: str, watermark_us: int, interval_us: int, samples: int) -> list[tuple]:
-    """Close every tick at or before the watermark; counters reset, latencies carry over."""
-    origin = st["origin"] if st["origin"] is not None else st["first_t"]
-    frames = sorted(st["frames"], key=lambda f: (f[0], f[1], f[2]))
+def _slot(time: F.Column, interval_us: int) -> F.Column:
+    """End of the interval that holds ``time``."""
+    return ((floor_div(time, interval_us) + 1) * interval_us).alias("slot")
 
-    def tick_of(t):
-        tick = (t // interval_us + 1) * interval_us
-        return tick + interval_us if tick - origin <= 100_000 else tick
 
-    out, keep, group, current = [], [], [], None
+def one_file(sums: DataFrame) -> DataFrame:
+    """Sums of one batch as one file, so that who streams them never sees the end of a batch before its beginning.
 
-    def close(tick, fs):
-        lat = st["lat"]
-        for f in fs:
-            lat.append(f[3])
-            del lat[:-samples]
-        n = len(fs)
-        span = (tick - (st["last"] if st["last"] is not None else origin)) / 1e6
-        procs = [f[4] for f in fs if f[4] is not None]
-        viewers = st["base"] + sum(d for t, d in st["views"] if t < tick)
-        sd = _stdev(lat)
-        out.append((sid, pd.Timestamp(tick, unit="us", tz="UTC"), _half_up(span, 3), n, _half_up(n / span, 2),
-                    _half_up(sum(f[3] for f in fs) / n, 2),
-                    _half_up(sum(procs) / len(procs) / 1000.0, 3) if procs else None,
-                    _half_up(sum(f[5] for f in fs) / n / 1024.0, 2), int(viewers), fs[-1][1], fs[-1][2],
-                    _half_up(sd, 2) if sd is not None else None))
-        st["last"] = tick
-        st["origin"] = origin
-
-    for f in frames:
-        tick = tick_of(f[0])
-        if st["last"] is not None and tick <= st["last"]:
-            continue
+    They are a row per stream and interval, however many frames there were.
+    """
+    return sums.repartition(1)
+
+
+def frame_slots(frame_log: DataFrame, interval_us: int = 5_000_000, samples: int = 30) -> DataFrame:
+    """Frames added up by stream and interval, with the newest latencies, which the jitter measure needs one by one.
+
+    An interval holds no more frames of a stream than its producer can send.
+    """
+    t = F.unix_micros("received_at")
+    newest = F.sort_array(F.collect_list(F.array(t, "offset", "partition", "latency_ms")), asc=False)
+    return frame_log.where("is_frame = 1 and stream_id is not null").groupBy("stream_id", _slot(t, interval_us)).agg(
+        F.max("received_at").alias("t"), F.min(t).alias("first_us"), F.count("*").alias("frames"), F.sum("latency_ms").alias("latency_ms"),
+        F.sum("processing_us").alias("processing_us"), F.count("processing_us").alias("processed"),
+        F.sum("frame_bytes").alias("frame_bytes"), F.to_json(F.slice(newest, 1, samples)).alias("recent"))
+
+
+def viewer_slots(deltas: DataFrame, interval_us: int = 5_000_000) -> DataFrame:
+    """Joins less leaves by stream and interval; a leave alone does not start a stream's clock."""
+    t = F.unix_micros("event_time")
+    return deltas.groupBy("stream_id", _slot(t, interval_us)).agg(
+        F.max("event_time").alias("t"), F.min(F.when(F.col("delta") >= 0, t)).alias("first_us"), F.sum("delta").alias("delta"))
+
+
+def _add_slot(slots: dict, r, samples: int) -> None:
+    """Add a row of ``frame_slots`` to what is known of its interval; a stream's late frames come in rows of their own."""
+    known = slots.setdefault(str(int(r.slot)), [0, 0.0, 0, 0, 0, []])
+    added = (int(r.frames), float(r.latency_ms), 0 if pd.isna(r.processing_us) else int(r.processing_us), int(r.processed),
+             0 if pd.isna(r.frame_bytes) else int(r.frame_bytes))
+    known[:5] = [a + b for a, b in zip(known, added)]
+    known[5] = sorted(known[5] + json.loads(r.recent), reverse=True)[:samples]
+
+
+def _emit_ready(st: dict, sid: str, watermark_us: int, interval_us: int, samples: int) -> list[tuple]:
+    """Close every tick at or before the watermark; counters reset, latencies carry over."""
+    origin = st["origin"] if st["origin"] is not None else st["first_t"]
+    ticks: dict[int, list[str]] = {}
+    for slot in sorted(st["slots"], key=int):
+        # A stream's first tick comes too soon if it began just before it: those frames join the next one.
+        ticks.setdefault(int(slot) + (interval_us if int(slot) - origin <= 100_000 else 0), []).append(slot)
+    out = []
+    for tick, slots in sorted(ticks.items()):
         if tick > watermark_us:
-            keep.append(f)
+            st["next"] = tick
+            break
+        sums = [st["slots"].pop(slot) for slot in slots]
+        if st["last"] is not None and tick <= st["last"]:
             continue
-        if current is not None and tick != current:
-            close(current, group)
-            group = []
-        current = tick
-        group.append(f)
-    if group:
-        close(current, group)
-    st["frames"] = keep
-    st["base"] += sum(d for t, d in st["views"] if t < watermark_us)
-    st["views"] = [v for v in st["views"] if v[0] >= watermark_us]
-    st["next"] = min((tick_of(f[0]) for f in keep), default=None)
+        n, latency, processing, processed, size = (sum(s[i] for s in sums) for i in range(5))
+        newest = sorted((r for s in sums for r in s[5]), reverse=True)[:samples]
+        st["lat"] = [*st["lat"], *(r[3] for r in reversed(newest))][-samples:]
+        span = (tick - (st["last"] if st["last"] is not None else origin)) / 1e6
+        viewers = st["base"] + sum(d for slot, d in st["views"].items() if int(slot) <= tick)
+        sd = _stdev(st["lat"])
+        out.append((sid, pd.Timestamp(tick, unit="us", tz="UTC"), _half_up(span, 3), n, _half_up(n / span, 2), _half_up(latency / n, 2),
+                    _half_up(processing / processed / 1000.0, 3) if processed else None, _half_up(size / n / 1024.0, 2),
+                    int(viewers), int(newest[0][1]), int(newest[0][2]), _half_up(sd, 2) if sd is not None else None))
+        st["last"], st["origin"] = tick, origin
+    else:
+        st["next"] = None
+    passed = [slot for slot in st["views"] if int(slot) <= watermark_us]
+    st["base"] += sum(st["views"].pop(slot) for slot in passed)
     return out
 
 
 def _interval_state(interval_us: int, samples: int):
+    """Per stream: sums of the intervals that the watermark has not passed, the last latencies, and the audience."""
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         sid = key[0]
         if sid is None:
             return
         st = json.loads(state.get[0]) if state.exists else {
-            "origin": None, "first_t": None, "last": None, "lat": [], "frames": [], "views": [], "base": 0}
+            "origin": None, "first_t": None, "last": None, "lat": [], "slots": {}, "views": {}, "base": 0}
         if not state.hasTimedOut:
-            pending = {(f[2], f[1]) for f in st["frames"]}
-            for pdf in pdfs:
-                for r in pdf.itertuples(index=False):
-                    if r.kind == "frame":
-                        if (int(r.partition), int(r.offset)) in pending:
-                            continue
-                        pending.add((int(r.partition), int(r.offset)))
-                        proc = None if pd.isna(r.processing_us) else int(r.processing_us)
-                        st["frames"].append([int(r.t_us), int(r.offset), int(r.partition), float(r.latency_ms),
-                                             proc, int(r.frame_bytes)])
-                    else:
-                        st["views"].append([int(r.t_us), int(r.delta)])
-                    if r.kind == "frame" or int(r.delta) >= 0:
-                        st["first_t"] = int(r.t_us) if st["first_t"] is None else min(st["first_t"], int(r.t_us))
+            for r in (r for pdf in pdfs for r in pdf.itertuples(index=False)):
+                if pd.isna(r.delta):
+                    _add_slot(st["slots"], r, samples)
+                else:
+                    slot = str(int(r.slot))
+                    st["views"][slot] = st["views"].get(slot, 0) + int(r.delta)
+                if not pd.isna(r.first_us):
+                    st["first_t"] = int(r.first_us) if st["first_t"] is None else min(st["first_t"], int(r.first_us))
         wm_ms = state.getCurrentWatermarkMs()
         out = _emit_ready(st, sid, wm_ms * 1000 if wm_ms > 0 else -(2 ** 62), interval_us, samples)
         state.update((json.dumps(st),))
@@ -744,27 +793,16 @@ def _interval_state(interval_us: int, samples: int):
     return fn
 
 
-def build_live_intervals(frames_records: DataFrame, deltas: DataFrame, marks: DataFrame,
+def build_live_intervals(frames: DataFrame, viewers: DataFrame, marks: DataFrame,
                          delay: str = "10 seconds", interval_us: int = 5_000_000, samples: int = 30) -> DataFrame:
-    """Per-stream keyed state over frames and viewer deltas; a record per tick once both logs have passed it.
+    """Per-stream state over ``frame_slots`` and ``viewer_slots``; a record per tick once both logs have passed it.
 
     Each log has a watermark of its own and the lower one counts, so either
     may be read ahead.  ``marks`` move on a log that is quiet (``mark_read``).
     """
-    decoded = decode_chunks(frames_records.select("partition", "offset", "value", "log_time", "received_at",
-                                                  "processing_us"), mode="first", with_frame=False)
-    f = fr.frames_from_decoded(decoded).select(
-        "stream_id", F.lit("frame").alias("kind"), F.col("received_at").alias("t"),
-        F.unix_micros("received_at").alias("t_us"), "offset", "partition", "latency_ms", "processing_us",
-        "frame_bytes", F.lit(None).cast("bigint").alias("delta"))
-    v = deltas.select(
-        "stream_id", F.lit("viewer").alias("kind"), F.col("event_time").alias("t"),
-        F.unix_micros("event_time").alias("t_us"), F.col("seq").alias("offset"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("double").alias("latency_ms"),
-        F.lit(None).cast("bigint").alias("processing_us"), F.lit(None).cast("bigint").alias("frame_bytes"), "delta")
     read = lambda log: marks.where(F.col("log") == log).select("t")
-    both = [rows.unionByName(read(log), allowMissingColumns=True).withWatermark("t", delay) for rows, log in ((f, "frames"), (v, "viewers"))]
-    return both[0].unionByName(both[1]).groupBy("stream_id").applyInPandasWithState(
+    both = [rows.unionByName(read(log), allowMissingColumns=True).withWatermark("t", delay) for rows, log in ((frames, "frames"), (viewers, "viewers"))]
+    return both[0].unionByName(both[1], allowMissingColumns=True).groupBy("stream_id").applyInPandasWithState(
         _interval_state(interval_us, samples), INTERVAL_SCHEMA, INTERVAL_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
@@ -784,20 +822,23 @@ def intervals_sink(path: str, publish_path: str | None = None) -> Callable[[Data
 
 def run_live_intervals(spark: SparkSession, video_source: str, viewer_source: str, base: str, close: bool = False,
                        trigger: dict | None = None, publish_path: str | None = None, files_per_trigger: int | None = None) -> None:
-    """The consumer's live metrics: session state resolves disconnects, stream state emits ticks.
+    """The consumer's live metrics: sessions resolve disconnects, both logs are added up by interval, stream state emits ticks.
 
     Records go to ``<base>/intervals``; with ``publish_path`` they are also
     published as JSON metric records keyed by stream, nulls written.  With
     ``close`` both logs have ended and every remaining tick is emitted.
     """
-    for folder in ("deltas", "marks", "intervals"):
+    for folder in ("frames", "frame-slots", "viewer-slots", "marks", "intervals"):
         ensure_folder(spark, f"{base}/{folder}")
+    audience = batch_sink(f"{base}/viewer-slots")
     run_query(build_session_deltas(read_stream(spark, viewer_source, "viewer_events", files_per_trigger)),
-              batch_sink(f"{base}/deltas"), f"{base}/checkpoint-sessions", "append", trigger)
+              lambda batch, batch_id: audience(one_file(viewer_slots(batch)), batch_id), f"{base}/checkpoint-sessions", "append", trigger)
+    run_query(build_frame_log(read_stream(spark, video_source, "video_records", files_per_trigger)),
+              record_sink(f"{base}/frames", (f"{base}/frame-slots", lambda rows: one_file(frame_slots(rows)))), f"{base}/checkpoint-frames", "append", trigger)
 
     def run():
-        stream = build_live_intervals(read_stream(spark, video_source, "video_records", files_per_trigger),
-                                      read_sink_stream(spark, f"{base}/deltas", DELTA_SCHEMA),
+        stream = build_live_intervals(read_sink_stream(spark, f"{base}/frame-slots", FRAME_SLOTS, files_per_trigger),
+                                      read_sink_stream(spark, f"{base}/viewer-slots", VIEWER_SLOTS, files_per_trigger),
                                       read_sink_stream(spark, f"{base}/marks", MARK_SCHEMA))
         run_query(stream, intervals_sink(f"{base}/intervals", publish_path), f"{base}/checkpoint-intervals", "append", trigger)
 
