@@ -93,3 +93,9 @@ def test_equal_scores_prefer_lower_numbers():
             expected = sorted((-s, d) for d, s in enumerate(scores.round(9)) if s > 0 and s >= least)[:7]
             best, found = search.best_documents(noisy, 7, least)
             assert list(zip((-found).tolist(), best.tolist())) == expected
+
+
+def test_queries_that_find_nothing(spark):
+    table = spark.createDataFrame([(1, "one two"), (2, "three four"), (3, ""), (4, None)], "doc_id long, text string")
+    assert search.similar_documents(table, table).count() == 0
+    assert search.similar_documents(table, table.where("doc_id > 9")).count() == 0

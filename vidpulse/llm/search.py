@@ -21,7 +21,8 @@ from vidpulse.session import materialize
 K1, B = 1.2, 0.75
 SHARD_ROWS = 8192
 ROUND_GROWTH = 4
-QUERIES_AT_ONCE = 20_000
+#: Words of queries that go to the shards at once.
+QUERY_WORDS_AT_ONCE = 10_000_000
 QUERIES_PER_PRODUCT = 128
 #: Words in more than this share of a shard's documents are scored by matrix product, others by their postings.
 FREQUENT = 0.08
@@ -193,8 +194,8 @@ def similar_documents(docs: DataFrame, asking: DataFrame, k: int = 10) -> DataFr
     the best of the shards are the best of all.  Shards are searched in
     rounds that grow: each returns only what reaches a query's k-th best score
     of the rounds before, so a query's results don't multiply with the shards.
-    Ties go to the smaller id.  Queries go to the shards 20,000 at a time,
-    whatever their number.  Rows without an id are neither asked for nor
+    Ties go to the smaller id.  Queries go to the shards in parts of at most
+    about ten million words, whatever their number.  Rows without an id are neither asked for nor
     found; a document whose words nobody else has, or none, finds nothing.
     """
     spark = docs.sparkSession
@@ -205,20 +206,22 @@ def similar_documents(docs: DataFrame, asking: DataFrame, k: int = 10) -> DataFr
     average = max(1.0, (totals.get(None) or 0) / documents)
     queries = materialize(query_words(asking.where("doc_id is not null"), frequencies.where("word <> ''"), documents)
                           .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(1 << 20))), "queries")
-    parts = max(1, math.ceil(queries.count() / QUERIES_AT_ONCE * 1.1))
-    results = []
+    parts = math.ceil((queries.agg(F.sum(F.size("words"))).first()[0] or 0) / QUERY_WORDS_AT_ONCE * 1.1)
+    merged = spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     for part in range(parts):
         asked = Queries(queries.where(F.col("part") % parts == part))
+        if not len(asked.ids):
+            continue
         sent = spark.sparkContext.broadcast(asked)
         least, best = np.zeros(len(asked.ids)), None
         for shards in _rounds(docs, documents):
             if best is not None:
                 reached = best.where(F.col("rank") == k).select("query_id", "score").toArrow().to_pandas()
                 least = reached.set_index("query_id")["score"].reindex(asked.ids).fillna(0.0).to_numpy()
-            found = shards.mapInPandas(_search_shards(sent, spark.sparkContext.broadcast(least), average, k), "query_id long, doc_id long, score double")
+            reach = spark.sparkContext.broadcast(least)
+            found = shards.mapInPandas(_search_shards(sent, reach, average, k), "query_id long, doc_id long, score double")
             best = materialize(_best(found if best is None else found.union(best.drop("rank")), k), "best-found")
-        results.append(best)
-    merged = results[0]
-    for more in results[1:]:
-        merged = merged.union(more)
-    return merged.select("query_id", "rank", "doc_id", "score")
+            reach.destroy()
+        sent.destroy()
+        merged = merged.union(best.select("query_id", "rank", "doc_id", "score"))
+    return merged

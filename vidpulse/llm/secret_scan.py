@@ -28,6 +28,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRINGS = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+_NAMES = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 _CODES = np.full(256, EDGE)
 _CODES[list(LETTERS.encode())] = np.arange(len(LETTERS))
 
@@ -69,17 +70,18 @@ class RandomStrings:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``text, random``: values that fixed patterns prove to be secrets, and the texts around them."""
+    """``text, random``: values that fixed patterns prove to be secrets, and the words and names in the texts around them."""
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for text in frame["text"].dropna():
-                at = 0
+                at, between = 0, []
                 for start, _, end in sorted(pattern_spans(text)):
                     if start >= at:
-                        rows += [(text[at:start], 0), (re.split(r"[\x20:=\"']", text[start:end])[-1], 1)]
+                        between.append(text[at:start])
+                        rows.append((re.split(r"[\x20:=\"']", text[start:end])[-1], 1))
                         at = end
-                rows.append((text[at:], 0))
+                rows += [(name, 0) for part in [*between, text[at:]] for name in _NAMES.findall(part)]
             yield pd.DataFrame(rows, columns=["text", "random"])
 
     return docs.select("text").mapInPandas(samples, "text string, random int")
@@ -98,11 +100,19 @@ def generated_samples(count: int = 4000, length: int = 40, seed: int = 11) -> np
 
 
 def train_random_strings(samples: DataFrame) -> RandomStrings:
-    """Fit both models to all ``text, random`` samples."""
+    """Fit both models to all ``text, random`` samples.
+
+    Samples from texts weigh as much as made ones, however many there are, so
+    the models do not drift as a corpus grows.
+    """
     def pairs(rows: pd.DataFrame) -> np.ndarray:
         return np.stack([letter_pairs(rows["text"][rows["random"] == label].tolist()) for label in (0, 1)])
 
-    ordinary, random = partition_sums(samples, pairs, (2, EDGE + 1, EDGE + 1)) + generated_samples()
+    made = generated_samples()
+    found = partition_sums(samples, pairs, made.shape)
+    found[:, EDGE, :] = found[:, :, EDGE] = 0  # edges are not counted, and there is one more for each task
+    weight = made[:, :EDGE, :EDGE].sum(axis=(1, 2)) / np.maximum(found.sum(axis=(1, 2)), 1)
+    ordinary, random = made + found * weight[:, None, None]
     return RandomStrings(random, ordinary)
 
 
