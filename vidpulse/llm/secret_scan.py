@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.batches import partition_sums
+from vidpulse.llm.batches import partition_sums, rows_per_batch
 
 KINDS = ["assign", "access", "hex", "random"]
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
@@ -70,7 +70,7 @@ class RandomStrings:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``text, random``: values that fixed patterns prove to be secrets, and the words and names in the texts around them."""
+    """``text, random``: values that fixed patterns prove to be secrets, and, a line each, the words and names around them."""
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
@@ -81,7 +81,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
                         between.append(text[at:start])
                         rows.append((re.split(r"[\x20:=\"']", text[start:end])[-1], 1))
                         at = end
-                rows += [(name, 0) for part in [*between, text[at:]] for name in _NAMES.findall(part)]
+                rows.append(("\n".join(name for part in [*between, text[at:]] for name in _NAMES.findall(part)), 0))
             yield pd.DataFrame(rows, columns=["text", "random"])
 
     return docs.select("text").mapInPandas(samples, "text string, random int")
@@ -124,7 +124,8 @@ def scan_secrets(docs: DataFrame, least_ratio: float = 40.0) -> DataFrame:
     log-likelihood ratio is at least ``least_ratio`` nats, fixed patterns or
     not.  Null and empty texts have no spans; repeated rows have equal ones.
     """
-    model = train_random_strings(labelled_samples(docs))
+    with rows_per_batch(docs.sparkSession, 1024):  # whole texts, and all their words once more
+        model = train_random_strings(labelled_samples(docs))
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(texts: pd.Series) -> pd.Series:
