@@ -34,9 +34,13 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: in
     return reader.parquet(path)
 
 
-def read_record_stream(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest") -> DataFrame:
+def read_record_stream(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest",
+                       records_per_trigger: int = 1_000_000) -> DataFrame:
     """Subscribe to a Kafka topic and yield key, value, partition, offset and log time.
 
+    A batch takes at most ``records_per_trigger`` records, so a job that
+    catches up after a stop does so in steps of a known size.
+
     Lost offsets (retention, compaction) are tolerated rather than failing
     the query.  Needs the Kafka connector on the classpath.
     """
@@ -45,6 +49,7 @@ def read_record_stream(spark: SparkSession, bootstrap: str, topic: str, start: s
         .option("kafka.bootstrap.servers", bootstrap)
         .option("subscribe", topic)
         .option("startingOffsets", start)
+        .option("maxOffsetsPerTrigger", records_per_trigger)
         .option("failOnDataLoss", "false")
         .load()
     )
