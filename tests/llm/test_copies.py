@@ -100,6 +100,28 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_a_passage_is_found_in_lines_of_any_length(spark):
+    words = PROSE.split()
+    passage = f"{' '.join(words[:18]).capitalize()}. Yes! {' '.join(words[18:]).capitalize()}. {' '.join(words[5:25]).capitalize()}."
+    own = {2: ("Nobody else has ever written this opening sentence here.", "It closes with eight words of its own."),
+           3: ("A much longer way to begin a line, which no other document shares with it at all.", "And this one ends in another way, too.")}
+    rows = [(1, f"Before it all began there was only this.\n{passage}", "a")] + [(i, f"{a} {passage} {b}\nlast line {i}x of it", "a") for i, (a, b) in own.items()]
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert left[1] == rows[0][1]
+    assert left[2] == f"{' '.join(own[2])}\nlast line 2x of it" and left[3] == " ".join(own[3])
+
+
+def test_pieces_of_a_line_give_the_line():
+    for text in ("", " ", PROSE, "One. Two. Three.", f"{PROSE}. Yes. {PROSE}!  No", f"{PROSE}.\t{PROSE}. "):
+        assert "".join(line_templates.sentences(text)) == text
+
+
+def test_rows_of_numbers_are_compared_as_they_are(spark):
+    rows = [(1, "42\n3 4 5\nBerlin 12 13 14", "a"), (2, "17\n3 4 5\nBerlin 12 13 15", "a")]
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert left == {1: rows[0][1], 2: "17\nBerlin 12 13 15"}
+
+
 def test_recurring_lines_of_rows_without_an_id_of_their_own(spark):
     rows = [(1, "seen before\nfirst text"), (None, "seen before\nsecond text"), (None, "only in here\nthird text"), (None, "fourth text\nthird text"),
             (5, "seen before\nfifth text"), (5, "also only here\nsixth text")]

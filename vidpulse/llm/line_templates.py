@@ -1,4 +1,4 @@
-"""Line dedup: lines are parsed into templates, and a template stays in one document only."""
+"""Line dedup: lines and their sentences are parsed into templates, and a template stays in one document only."""
 
 from __future__ import annotations
 
@@ -16,45 +16,95 @@ from vidpulse.session import materialize
 DEPTH = 3
 REGIONS = 5
 REGION_TOKENS = 2
+SENTENCE_TOKENS = 8
 FIELD = "<*>"
 
 _DIGIT = re.compile(r"\d").search
+_SENTENCE_END = re.compile(r"[.!?]\s+").finditer
+
+
+def _tokens(text: str) -> tuple[list[str], bool]:
+    """Tokens with fields marked, and whether they make a template.
+
+    Tokens with digits (numbers, dates, ids, addresses) are fields.  Where they are more than half, as in a
+    table of numbers, they are what the line says: it keeps its own tokens.
+    """
+    tokens = text.split()
+    if not _DIGIT(text):
+        return tokens, True
+    marked = [FIELD if _DIGIT(token) else token for token in tokens]
+    return (marked, True) if 2 * marked.count(FIELD) <= len(marked) else (tokens, False)
+
+
+def _hash(template: str) -> int:
+    return xxhash.xxh64_intdigest(template.encode("utf-8", "replace")) - (1 << 63)
 
 
 def line_templates(line: str) -> list[int]:
     """The templates a line belongs to, as hashes; none for a blank line.
 
     The tree has a fixed depth: the number of tokens, then the first three.
-    Tokens with digits (numbers, dates, ids, addresses) are fields everywhere.  Below that path a template is
-    the rest of the line, or the rest with one fifth of the line left open:
-    lines of ten or more tokens that differ within one such region share it.
+    Below that path a template is the rest of the line.  Lines of ten or more
+    tokens have one for each fifth of the line, which it leaves open: lines
+    that are equal, or differ within one such region, share it.
     """
-    tokens = line.split()
-    if _DIGIT(line):
-        tokens = [FIELD if _DIGIT(token) else token for token in tokens]
+    tokens, open_to_fields = _tokens(line)
     if not tokens:
         return []
     path = f"{len(tokens)}\n{' '.join(tokens[:DEPTH])}\n"
-    found = [path + " ".join(tokens[DEPTH:])]
-    if len(tokens) >= REGIONS * REGION_TOKENS:
-        bounds = [len(tokens) * i // REGIONS for i in range(REGIONS + 1)]
-        for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if end > DEPTH:
-                start = max(start, DEPTH)
-                found.append(f"{path}{i}\n{' '.join(tokens[DEPTH:start])}\n{' '.join(tokens[end:])}")
-    return [xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) - (1 << 63) for t in found]
+    if len(tokens) < REGIONS * REGION_TOKENS or not open_to_fields:
+        return [_hash(path + " ".join(tokens[DEPTH:]))]
+    bounds = [len(tokens) * i // REGIONS for i in range(REGIONS + 1)]
+    return [_hash(f"{path}{i}\n{' '.join(tokens[DEPTH:max(start, DEPTH)])}\n{' '.join(tokens[end:])}")
+            for i, (start, end) in enumerate(zip(bounds, bounds[1:])) if end > DEPTH]
+
+
+def sentences(line: str) -> list[str]:
+    """``line`` in pieces, each up to the end of a sentence of eight or more tokens; shorter sentences go with the next.
+
+    What is left after the last such end goes with the piece before it.  A
+    passage so has the same pieces in whatever line it stands.
+    """
+    bounds, start = [0], 0
+    for found in _SENTENCE_END(line):
+        if len(line[start:found.end()].split()) >= SENTENCE_TOKENS:
+            bounds.append(found.end())
+        start = found.end()
+    if len(bounds) > 1 and len(line[bounds[-1]:].split()) < SENTENCE_TOKENS:
+        bounds.pop()
+    return [line[i:j] for i, j in zip(bounds, [*bounds[1:], len(line)])]
+
+
+def _places(text: str) -> Iterator[tuple[int, str, list[tuple[int, str]]]]:
+    """Each line's number and text, and its sentences, numbered through the text from -1 down, if it has several."""
+    last = 0
+    for at, line in enumerate(text.split("\n")):
+        parts = sentences(line)
+        if len(parts) == 1:
+            yield at, line, []
+        else:
+            yield at, line, [(last - i, part) for i, part in enumerate(parts, 1)]
+            last -= len(parts)
+
+
+def _text_templates(text: str) -> Iterator[tuple[int, int]]:
+    """``place, template`` of all lines, and of the sentences of lines that have several."""
+    for at, line, parts in _places(text):
+        yield from ((at, template) for template in line_templates(line))
+        for place, part in parts:
+            yield place, _hash("\n" + " ".join(_tokens(part)[0]))
 
 
 def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, versions, places, templates = [], [], [], []
         for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text"))):
-            for at, line in enumerate((text or "").split("\n")):
-                found = line_templates(line)
-                templates += found
-                places += [at] * len(found)
-                ids += [doc_id] * len(found)
-                versions += [version] * len(found)
+            before = len(places)
+            for place, template in _text_templates(text or ""):
+                places.append(place)
+                templates.append(template)
+            ids += [doc_id] * (len(places) - before)
+            versions += [version] * (len(places) - before)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(places, pa.int32()), pa.array(templates, pa.int64())],
                                          ["doc_id", "version", "line", "template"])
 
@@ -65,7 +115,7 @@ def _version(docs: DataFrame) -> Column:
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, lines``: the places of lines whose template an earlier document has."""
+    """``doc_id, version, lines``: the places of lines and sentences whose template an earlier document has."""
     ids = docs.select(F.col("doc_id").cast("long"), _version(docs).alias("version"), "text")
     found = materialize(ids.mapInArrow(_template_rows, "doc_id long, version long, line int, template long"), "line-templates")
     without_id = F.when(F.col("doc_id").isNull(), F.col("version"))
@@ -80,15 +130,25 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 def _without(text: str | None, dropped) -> str | None:
     if text is None or dropped is None:
         return text
-    out = set(dropped)
-    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in out)
+    out, kept = set(dropped), []
+    for at, line, parts in _places(text):
+        if at in out:
+            continue
+        left = [part for place, part in parts if place not in out]
+        if len(left) == len(parts):
+            kept.append(line)
+        elif left:
+            kept.append("".join(left).rstrip())
+    return "\n".join(kept)
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each line template left in the document with the smallest id that has it.
 
+    Of a line that is new as a whole, sentences that an earlier document has
+    are left out, so that a passage is found in whatever line it stands.
     All rows and columns stay; only ``text`` changes, and is empty if every
-    line was met elsewhere.  Within a document repeated lines stay.  Rows that
+    line was met elsewhere.  An empty table stays empty.  Within a document repeated lines stay.  Rows that
     repeat an id are one document, each with lines of its own.  Rows without
     an id count after all others, each different text as a document.  Null
     and empty texts stay as they are.
