@@ -21,6 +21,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files and folders right inside ``path``."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [entry.getPath().toString() for entry in hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder (on any Hadoop file system) so a file stream can start on it empty."""
     jvm = spark._jvm

@@ -10,8 +10,9 @@ batch id, so a query with a new checkpoint adds to what earlier ones stored:
 
 "New" is decided against every earlier batch (and any rows stored before the
 writer existed), never against the batch's own folder, so a batch retried
-after a failure rewrites exactly the same files.  Tables are read with
-``recursiveFileLookup`` so old flat files and batch folders read as one.
+after a failure rewrites exactly the same files.  Small batch folders are
+merged as they add up; ``read_table_files`` reads old flat files, batches and
+merged folders as one table.
 """
 
 from __future__ import annotations
@@ -26,25 +27,19 @@ from vidpulse.functions.jsonrec import chat_classified, strict_metrics
 from vidpulse.operators import chat as ch
 from vidpulse.operators import metrics as mt
 from vidpulse.schemas import CHAT_MESSAGES, STREAM_METRICS
+from vidpulse.sources.batch_folders import BATCH, BatchFolders, current_folders, read_folders
 from vidpulse.sources.sinks import table_exists
 from vidpulse.sources.tables import read_stream
 from vidpulse.streaming.live import query_id, run_query
 
-BATCH = "_batch"
-
-
 def read_table_files(spark: SparkSession, path: str, schema: StructType,
                      defaults: dict[str, object] | None = None, without_batch: str | None = None) -> DataFrame:
     """All rows of a writer's table, old flat files and batch folders alike."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-          .withColumn("_file", F.col("_metadata.file_path")))
-    if without_batch is not None:
-        df = df.filter(~F.col("_file").contains(f"/{BATCH}={without_batch}/"))
+    own = f"/{BATCH}={without_batch}"
+    df = read_folders(spark, [p for p in current_folders(spark, path) if not p.endswith(own)], schema)
     for name, value in (defaults or {}).items():
         df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(schema[name].dataType)))
-    return df.drop("_file")
+    return df
 
 
 def ensure_writer_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -53,10 +48,6 @@ def ensure_writer_table(spark: SparkSession, path: str, schema: StructType) -> N
         spark.createDataFrame([], schema).write.parquet(f"{path}/{BATCH}=init")
 
 
-def _overwrite(df: DataFrame, path: str, batch_id: str) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-
 LEDGER = StructType.fromJson({"type": "struct", "fields": [
     {"name": "partition", "type": "integer", "nullable": True, "metadata": {}},
     {"name": "offset", "type": "long", "nullable": True, "metadata": {}}]})
@@ -65,6 +56,10 @@ QUARANTINE = StructType.fromJson({"type": "struct", "fields": [
     {"name": "offset", "type": "long", "nullable": True, "metadata": {}},
     {"name": "log_time", "type": "timestamp", "nullable": True, "metadata": {}},
     {"name": "reason", "type": "string", "nullable": True, "metadata": {}}]})
+STATS = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
+    {"name": "processed", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "errors", "type": "long", "nullable": True, "metadata": {}}]})
 
 
 def _offset_ranges(batch: DataFrame, partition_col: str, offset_col: str) -> F.Column | None:
@@ -104,11 +99,14 @@ def writer_sink(spark: SparkSession, base: str, to_rows: Callable[[DataFrame], D
     ``stored_filter`` narrows the stored rows checked for existing keys to
     those the batch's rows could collide with.
     """
-    ledger, quarantine, stats = f"{base}/ledger", f"{base}/quarantine", f"{base}/stats"
+    stored_rows = BatchFolders(table, table_schema)
+    ledger, quarantine, stats = (BatchFolders(f"{base}/{name}", schema) for name, schema in
+                                 (("ledger", LEDGER), ("quarantine", QUARANTINE), ("stats", STATS)))
 
     def write(batch: DataFrame, number: int) -> None:
-        batch_id = f"{query_id(batch)}-{number}"
-        fresh = _new_records(spark, batch, ledger, batch_id).persist()
+        query = query_id(batch)
+        batch_id = f"{query}-{number}"
+        fresh = _new_records(spark, batch, ledger.path, batch_id).persist()
         candidates = to_rows(fresh.filter(F.col("reject_reason").isNull())).persist()
         try:
             stored = read_table_files(spark, table, table_schema, defaults, without_batch=batch_id)
@@ -116,11 +114,11 @@ def writer_sink(spark: SparkSession, base: str, to_rows: Callable[[DataFrame], D
             if cond is not None:
                 stored = stored.filter(cond)
             rows = candidates.join(stored.select(*keys), keys, "left_anti")
-            _overwrite(rows.select(*[f.name for f in table_schema.fields]), table, batch_id)
-            _overwrite(fresh.filter(F.col("reject_reason").isNotNull()).select(
-                "partition", "offset", "log_time", F.col("reject_reason").alias("reason")), quarantine, batch_id)
-            _overwrite(_minute_counts(fresh), stats, batch_id)
-            _overwrite(fresh.select("partition", "offset"), ledger, batch_id)
+            stored_rows.write(rows.select(*[f.name for f in table_schema.fields]), query, number)
+            quarantine.write(fresh.filter(F.col("reject_reason").isNotNull()).select(
+                "partition", "offset", "log_time", F.col("reject_reason").alias("reason")), query, number)
+            stats.write(_minute_counts(fresh), query, number)
+            ledger.write(fresh.select("partition", "offset"), query, number)
         finally:
             candidates.unpersist()
             fresh.unpersist()
@@ -130,11 +128,7 @@ def writer_sink(spark: SparkSession, base: str, to_rows: Callable[[DataFrame], D
 
 def writer_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute processed and error counts over every batch so far."""
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "processed", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "errors", "type": "long", "nullable": True, "metadata": {}}]})
-    s = read_table_files(spark, f"{base}/stats", schema)
+    s = read_table_files(spark, f"{base}/stats", STATS)
     return s.groupBy("window_start").agg(F.sum("processed").alias("processed"), F.sum("errors").alias("errors"))
 
 
