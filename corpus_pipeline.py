@@ -7,10 +7,12 @@ the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.llm import bpe, line_templates, mixing, simhash, toxicity
-from vidpulse.session import materialize
+from vidpulse.session import finish
 from vidpulse.sources.tables import table_path
 
 
@@ -49,8 +51,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``; each one's result is written before the next reads it."""
+    """All stages over ``documents``; each one's result is written before the next reads it, and its other copies removed."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = finish(spark, partial(stage, spark, docs, tables_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, tables_dir)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vidpulse",
@@ -59,10 +62,34 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    if (copies := _copies.get()) is not None:
+        copies.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finish(spark: SparkSession, build: Callable[[], DataFrame], name: str = "result") -> DataFrame:
+    """Write what ``build`` returns, like ``materialize``, and remove the copies that were made on the way to it.
+
+    For steps of a long job: each leaves its result in the shared folder and
+    nothing else.  ``build`` must not hand out other tables that read its copies.
+    """
+    copies: list[str] = []
+    outer = _copies.set(copies)
+    try:
+        result = build()
+        path = work_dir(spark, name)
+        result.write.parquet(path)
+    finally:
+        _copies.reset(outer)
+        for copy in copies:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(copy)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    if (around := _copies.get()) is not None:
+        around.append(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
