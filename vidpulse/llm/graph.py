@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.union(edges.select("component", "node")).toDF("u", "v")
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("node"), F.col("low").alias("up"))
+        # Many neighbours of a node share their smallest one: one row is enough, and none of them crowds a task.
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("node"), F.col("low").alias("up")).distinct()
         nearest = large.groupBy("node").agg(F.min("up").alias("low"))
         small = large.join(nearest, "node").where("up <> low").select("up", "low")
         edges = materialize(small.union(nearest).toDF("node", "component").distinct(), "links")
