@@ -4,10 +4,11 @@ A plain ``Window.partitionBy(stream_id)`` sends a whole stream to one task;
 the busiest stream of a platform can hold a large share of all frames.
 These helpers split each key's ordered rows into *blocks* -- a coarse
 bucket of the ordering (an hour of receive time, a range of offsets or
-sequence numbers) -- so window work runs per ``(key, block)``.  Only one
-small row per block crosses block boundaries: block totals for running
-sums, the first or last row for neighbours, and a fixed halo of rows for
-sliding frames.  Every result equals the single-partition window.
+sequence numbers) -- so window work runs per ``(key, block)``.  What a block
+needs from the others travels as one extra row among its own: the opening
+balance of a running sum, or the neighbour across the boundary.  Sliding
+frames get a fixed halo of rows.  The rows are so shuffled once, and every
+result equals the single-partition window.
 """
 
 from __future__ import annotations
@@ -18,24 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLK = "_blk"
+_EXTRA = "_extra"
 
 
 def _names(cols: Sequence[str]) -> list[str]:
     return list(cols)
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Null-safe join of ``left`` with ``right`` whose key columns are prefixed ``_r_``."""
-    cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
-    out = left.join(right, cond, how)
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def _renamed(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in df.columns if c not in keys])
-
-
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str,
                 block: Column, out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out`` = running sum of ``value`` per ``keys`` in ``order``.
@@ -48,43 +38,37 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 def running_agg(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str,
                 block: Column, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
-    """Running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``, computed per block.
-
-    Each block gets the aggregate of all earlier blocks (a window over one
-    row per block) and combines it with its own running window.
-    """
-    keys = _names(keys)
-    val = F.col(value) if isinstance(value, str) else value
-    agg = F.sum if how == "sum" else F.max
-    base = df.withColumn(_BLK, block).withColumn("_v", val)
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    totals = base.groupBy(*keys, _BLK).agg(agg("_v").alias("_btot"))
-    w_blk = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    if how == "sum":
-        local = base.withColumn("_local", F.coalesce(agg("_v").over(w_local), F.lit(0)))
-        bases = totals.select(*keys, _BLK, F.coalesce(agg("_btot").over(w_blk), F.lit(0)).alias("_base"))
-        combine = F.col("_base") + F.col("_local")
-    else:
-        local = base.withColumn("_local", agg("_v").over(w_local))
-        bases = totals.select(*keys, _BLK, agg("_btot").over(w_blk).alias("_base"))
-        combine = F.greatest(F.col("_base"), F.col("_local"))
-    joined = _join_on(local, _renamed(bases, keys + [_BLK]), keys + [_BLK])
-    return joined.withColumn(out, combine).drop("_v", "_local", "_base", _BLK)
+    """Running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``, computed per block."""
+    return _running(df, keys, order, {out: F.col(value) if isinstance(value, str) else value}, block, how, inclusive)
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column],
                  block: Column) -> DataFrame:
     """Add a running sum per ``keys`` in ``order`` for each of ``values``, all from one window."""
+    return _running(df, keys, order, values, block, "sum", True)
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column],
+             block: Column, how: str, inclusive: bool) -> DataFrame:
+    """Running aggregates; each block starts with a row that holds the aggregates of all earlier blocks."""
     keys = _names(keys)
-    base = df.withColumn(_BLK, block)
-    w_local = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_blk = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    totals = base.groupBy(*keys, _BLK).agg(*(F.sum(v).alias(f"_{n}") for n, v in values.items()))
-    bases = totals.select(*keys, _BLK, *(F.coalesce(F.sum(f"_{n}").over(w_blk), F.lit(0)).alias(f"_base_{n}") for n in values))
-    local = base.select("*", *(F.coalesce(F.sum(v).over(w_local), F.lit(0)).alias(f"_local_{n}") for n, v in values.items()))
-    joined = _join_on(local, _renamed(bases, keys + [_BLK]), keys + [_BLK])
-    return joined.select(*df.columns, *((F.col(f"_base_{n}") + F.col(f"_local_{n}")).alias(n) for n in values))
+    agg = F.sum if how == "sum" else F.max
+    base = df.withColumns({_BLK: block} | {f"_v_{n}": v for n, v in values.items()})
+    totals = base.groupBy(*keys, _BLK).agg(*(agg(f"_v_{n}").alias(f"_v_{n}") for n in values))
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    opening = totals.select(*keys, _BLK, *(agg(f"_v_{n}").over(earlier).alias(f"_v_{n}") for n in values))
+    w = (Window.partitionBy(*keys, _BLK).orderBy(F.desc(_EXTRA), *order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
+    running = {n: agg(f"_v_{n}").over(w) for n in values}
+    if how == "sum":
+        running = {n: F.coalesce(total, F.lit(0)) for n, total in running.items()}
+    return (_with_extra(base, opening).withColumns(running).where(~F.col(_EXTRA))
+            .drop(_EXTRA, _BLK, *(f"_v_{n}" for n in values)))
+
+
+def _with_extra(rows: DataFrame, extra: DataFrame) -> DataFrame:
+    """``rows`` and the ``extra`` rows of their blocks, which ``_extra`` marks."""
+    return rows.withColumn(_EXTRA, F.lit(False)).unionByName(extra.withColumn(_EXTRA, F.lit(True)), allowMissingColumns=True)
 
 
 def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
@@ -103,24 +87,18 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     keys = _names(keys)
     cols = _names(cols)
     prefix = prefix or f"{direction}_"
+    shift, pick, place = (F.lead, F.min, F.asc) if direction == "next" else (F.lag, F.max, F.desc)
     base = df.withColumn(_BLK, block)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*order)
-    shift = F.lead if direction == "next" else F.lag
-    local = base.withColumn("_has", shift(F.lit(True)).over(w))
-    for c in cols:
-        local = local.withColumn(f"{prefix}{c}", shift(F.col(c)).over(w))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    edge = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in cols])
-    pick = F.min if direction == "next" else F.max
+    edge = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], F.struct(*cols).alias("row"))
     ends = base.groupBy(*keys, _BLK).agg(pick(edge).alias("_edge"))
-    w_blk = Window.partitionBy(*keys).orderBy(_BLK)
-    ends = ends.select(*keys, _BLK, shift(F.col("_edge")).over(w_blk).alias("_nb"))
-    joined = _join_on(local, _renamed(ends, keys + [_BLK]), keys + [_BLK], "left")
-    for c in cols:
-        joined = joined.withColumn(
-            f"{prefix}{c}", F.when(F.col("_has").isNull(), F.col("_nb")[c]).otherwise(F.col(f"{prefix}{c}")))
-    has = F.col("_has").isNotNull() | F.col("_nb").isNotNull()
-    return joined.withColumn(f"has_{direction}", has).drop("_has", "_nb", _BLK)
+    beyond = ends.select(*keys, _BLK, shift("_edge").over(Window.partitionBy(*keys).orderBy(_BLK)).alias("_edge"))
+    beyond = beyond.where(F.col("_edge").isNotNull()).select(
+        *keys, _BLK, *[F.col("_edge")["row"][c].alias(c) for c in cols if c not in keys])
+    w = Window.partitionBy(*keys, _BLK).orderBy(place(_EXTRA), *order)
+    found = {f"{prefix}{c}": shift(c).over(w) for c in cols}
+    found[f"has_{direction}"] = shift(F.lit(True)).over(w).isNotNull()
+    return _with_extra(base, beyond).withColumns(found).where(~F.col(_EXTRA)).drop(_EXTRA, _BLK)
 
 
 def rolling_rows(df: DataFrame, keys: Sequence[str], idx: str, rows: int, aggs: dict[str, Column],
