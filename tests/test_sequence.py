@@ -92,3 +92,11 @@ def test_running_max_any_block(spark, rows, block):
         for t, i, v in g:
             assert got[i] == best
             best = v if best is None else max(best, v)
+
+
+def test_rows_are_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("id % 3 as k", "id as t", "cast(id as string) as payload")
+    block = F.floor(F.col("t") / 100)
+    for df in (seq.running_sum(rows, ["k"], ["t"], F.lit(1), block, "n"), seq.with_neighbour(rows, ["k"], ["t"], block, ["t"])):
+        plan = df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" not in plan
