@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from vidpulse.schemas import TABLES
 
+BYTES_PER_TRIGGER = 64 * 1024 ** 3
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where table ``name`` lives in a tables folder."""
@@ -23,15 +26,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """File-stream read of a log folder with the schema of table ``name``.
+def limited(reader: DataStreamReader, files_per_trigger: int | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataStreamReader:
+    """Limit a file stream's batches: by files if that number is given, else by bytes (but at least one file)."""
+    if files_per_trigger:
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger)
+
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None,
+                bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """File-stream read of a log folder with the schema of table ``name``, in batches of a limited size.
 
     A Kafka topic has the same columns; ``read_record_stream`` reads one.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return limited(spark.readStream.schema(TABLES[name]), files_per_trigger, bytes_per_trigger).parquet(path)
 
 
 def read_record_stream(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest",

@@ -38,7 +38,7 @@ from vidpulse.schemas import FRAMES
 from vidpulse.session import work_dir
 from vidpulse.sources.codec import decode_chunks
 from vidpulse.sources.sinks import ensure_folder, table_exists
-from vidpulse.sources.tables import read_stream
+from vidpulse.sources.tables import limited, read_stream
 
 BATCH_COL = "_batch"
 RUN_COL = "_run"
@@ -124,10 +124,7 @@ def run_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpo
 
 def read_sink_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows a batch sink writes, as they land (its batch folders are not a column)."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return limited(spark.readStream.schema(schema).option("recursiveFileLookup", "true"), files_per_trigger).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
