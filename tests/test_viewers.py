@@ -97,6 +97,16 @@ def test_interval_metrics_worked_example(spark):
     assert len(got) == 3
 
 
+def test_deliveries_of_an_item_lie_together(spark):
+    start = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+    items = spark.createDataFrame([(i, "s", start + dt.timedelta(seconds=i)) for i in range(50)], "id int, stream_id string, at timestamp")
+    presence = spark.createDataFrame([("s", f"viewer{i}", start, None) for i in range(40)],
+                                     "stream_id string, sid string, joined_at timestamp, left_at timestamp")
+    ids = [r.id for r in vw.deliveries(items, "at", presence).collect()]
+    assert len(ids) == 50 * 40
+    assert sum(a != b for a, b in zip(ids, ids[1:])) == 49
+
+
 def test_chat_deliveries_match_brute_force(spark, tables):
     from vidpulse.operators import chat as ch
 

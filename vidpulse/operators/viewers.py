@@ -187,7 +187,9 @@ def deliveries(items: DataFrame, time_col: str, presence: DataFrame, bucket_us:
     Memberships are clipped to the time range of their stream's items and
     expanded into ``bucket_us`` time buckets, then equi-joined with items on
     (stream, bucket) and range-tested (``joined_at <= t < left_at``).  The
-    output is items times viewers, which no plan can avoid.
+    output is items times viewers, which no plan can avoid.  A merge join
+    returns all rows of an item together, so that written results hold its
+    text about once instead of once per viewer.
     """
     f = items.withColumn("_t", micros(time_col))
     span = f.groupBy("stream_id").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
@@ -199,7 +201,7 @@ def deliveries(items: DataFrame, time_col: str, presence: DataFrame, bucket_us:
         "_b", F.explode(F.sequence(floor_div(lo, bucket_us), floor_div(hi, bucket_us))))
     fb = f.withColumn("_b", floor_div(F.col("_t"), bucket_us))
     m = m.select(F.col("stream_id").alias("_s"), "sid", "_j", "_l", F.col("_b").alias("_mb"))
-    j = fb.join(m, (fb["stream_id"] == m["_s"]) & (fb["_b"] == m["_mb"]))
+    j = fb.join(m.hint("merge"), (fb["stream_id"] == m["_s"]) & (fb["_b"] == m["_mb"]))
     j = j.filter((F.col("_j") <= F.col("_t")) & (F.col("_l").isNull() | (F.col("_t") < F.col("_l"))))
     return j.drop("_s", "_j", "_l", "_mb", "_b", "_t")
 
