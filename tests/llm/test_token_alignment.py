@@ -2,12 +2,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import PROSE, documents, odd_rows
+from vidpulse import session
 from vidpulse.llm import token_alignment
 from vidpulse.llm.bpe import byte_letters
 
@@ -72,6 +75,22 @@ def test_equals_brute_force(spark, monkeypatch, lane, at_once):
     assert found == sorted(brute_force(rows), key=order)
 
 
+def test_tasks_hold_one_batch_at_a_time(spark, monkeypatch):
+    kept = {}
+
+    def materialize(df, name, **options):
+        kept[name] = session.materialize(df, name, **options)
+        return kept[name]
+
+    monkeypatch.setattr(token_alignment, "materialize", materialize)
+    monkeypatch.setattr(token_alignment, "TEXT_AT_ONCE", 500)
+    table = spark.createDataFrame([(i, PROSE * 20) for i in range(20)], "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_tokens(table).count() == 20
+    files = [pq.ParquetFile(name.removeprefix("file:")).metadata for name in map(unquote, kept["aligned"].inputFiles())]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert len(groups) > 1 and set(groups) == {1}
+
+
 def test_odd_rows(spark):
     found = token_alignment.align_tokens(documents(spark, odd_rows())).collect()
     assert len(found) == len(odd_rows())

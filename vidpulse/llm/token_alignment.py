@@ -23,7 +23,7 @@ from vidpulse.session import materialize
 #: How byte-level vocabularies split a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text that become one row of linked pairs.
-TEXT_AT_ONCE = 8_000_000
+TEXT_AT_ONCE = 2_000_000
 #: Tokens for one place in the state vector; longer documents take several.
 LANE = 512
 
@@ -169,23 +169,18 @@ def _pair_counts(batches: DataFrame) -> DataFrame:
     return counted.join(F.broadcast(most), "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
 
 
-def _sums(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the links whose pair is the best for its second id, and the sum of the counts of all links."""
-    for batch in frames:
-        for row in range(len(batch)):
-            docs, place, times, counts = (batch.column(c)[row].values for c in ("docs", "place", "times", "counts"))
-            total, best = np.zeros(len(place) + 1, np.int64), np.zeros(len(place) + 1, np.int64)
-            if len(place):
-                at = counts.field("place").to_numpy()
-                of_pair, is_best = np.zeros(len(at), np.int64), np.zeros(len(at), bool)
-                of_pair[at] = counts.field("total").to_numpy()
-                is_best[at] = counts.field("best").to_numpy(zero_copy_only=False)
-                place, times = place.to_numpy(), times.to_numpy().astype(np.int64)
-                total[1:], best[1:] = np.cumsum(of_pair[place] * times), np.cumsum(is_best[place] * times)
-            ends = np.concatenate([[0], np.cumsum(docs.field("entries").to_numpy())])
-            fields = [docs.field(c) for c in ("doc_id", *FIGURES, "groups_sha256")]
-            yield pa.RecordBatch.from_arrays([*fields[:-1], pa.array(np.diff(best[ends])), pa.array(np.diff(total[ends])), fields[-1]],
-                                             ["doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256"])
+def _sums(batch: pa.Table, counts: pa.Table) -> pa.Table:
+    """Per document of a batch, the links whose pair is the best for its second id, and the sum of the counts of all links."""
+    docs, place, times = (batch[c].combine_chunks().flatten() for c in ("docs", "place", "times"))
+    at = counts["place"].to_numpy()
+    of_pair, is_best = np.zeros(len(at), np.int64), np.zeros(len(at), bool)
+    of_pair[at], is_best[at] = counts["total"].to_numpy(), counts["best"].to_numpy()
+    place, times = place.to_numpy(), times.to_numpy().astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(docs.field("entries").to_numpy())])
+    per_doc = lambda values: pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[ends]).astype(np.int64))
+    columns = {c: docs.field(c) for c in ("doc_id", *FIGURES)}
+    return pa.table(columns | {"n_best": per_doc(is_best[place] * times), "count_sum": per_doc(of_pair[place] * times),
+                               "groups_sha256": docs.field("groups_sha256")})
 
 
 def describe_tokenizers(folder: str | None = None) -> str:
@@ -212,9 +207,9 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     gets back their counts over all documents by a join on the pair.
     """
     with rows_per_batch(docs.sparkSession, 256):
-        batches = materialize(_aligned_batches(docs, describe_tokenizers(folder)), "aligned")
+        batches = materialize(_aligned_batches(docs, describe_tokenizers(folder)), "aligned", group_rows=1)
     listed = batches.select("batch", F.posexplode("pairs").alias("place", "pair"))
-    counts = listed.join(_pair_counts(batches), "pair").groupBy("batch").agg(F.collect_list(F.struct("place", "total", "best")).alias("counts"))
+    counts = listed.join(_pair_counts(batches), "pair").select(F.col("batch").alias("of"), "place", "total", "best")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in [*FIGURES, 'n_best', 'count_sum'])}, groups_sha256 string"
-    with rows_per_batch(docs.sparkSession, 1):  # a row is a whole batch of documents
-        return materialize(batches.select("batch", "docs", "place", "times").join(counts, "batch", "left").drop("batch").mapInArrow(_sums, schema), "alignment")
+    both = batches.select("batch", "docs", "place", "times").groupBy("batch").cogroup(counts.groupBy("of"))
+    return materialize(both.applyInArrow(_sums, schema), "alignment")

@@ -52,19 +52,21 @@ def _checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", group_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where a job reads one derived table several times (decoded frames,
     presence), so the expensive steps run once.  One write job; the read is
     a plain scan with column pruning, and a lost executor re-reads files
-    instead of recomputing the lineage.
+    instead of recomputing the lineage.  Tasks hold a row group at a time, so
+    tables with rows of many megabytes limit its ``group_rows``.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
     if (copies := _copies.get()) is not None:
         copies.append(path)
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
