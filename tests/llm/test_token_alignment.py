@@ -83,9 +83,9 @@ def test_tasks_hold_one_batch_at_a_time(spark, monkeypatch):
         return kept[name]
 
     monkeypatch.setattr(token_alignment, "materialize", materialize)
-    monkeypatch.setattr(token_alignment, "TEXT_AT_ONCE", 500)
-    table = spark.createDataFrame([(i, PROSE * 20) for i in range(20)], "doc_id long, text string").coalesce(1)
-    assert token_alignment.align_tokens(table).count() == 20
+    text = PROSE * (token_alignment.TEXT_AT_ONCE // len(PROSE) + 1)
+    table = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_tokens(table).count() == 2
     files = [pq.ParquetFile(name.removeprefix("file:")).metadata for name in map(unquote, kept["aligned"].inputFiles())]
     groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
     assert len(groups) > 1 and set(groups) == {1}
